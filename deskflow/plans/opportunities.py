@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.columns import clamp_uint64, hours_between
 from deskflow.operators.windows import top_per_group
+from deskflow.plans.hedges import SUCCESSFUL_HEDGES_SQL, successful_hedges
 from deskflow.session import job_dir
 from deskflow.sources.incremental import copy_increment
 from deskflow.sources.tables import read_table
@@ -242,8 +243,6 @@ def run_heartbeat_alerts(spark: SparkSession, root: str, as_of: datetime | None
 
 
 def run_opportunity_funnel(spark: SparkSession, root: str) -> DataFrame:
-    from deskflow.plans.hedges import successful_hedges
-
     hedges = successful_hedges(read_table(spark, root, "http_dumps")).where(F.col("kind") == "trade")
     return opportunity_funnel(run_arb_opportunities(spark, root), hedges)
 
@@ -323,7 +322,7 @@ FROM p WHERE hours_since IS NULL OR hours_since >= limit_hours
 
 OPPORTUNITY_FUNNEL_SQL = f"""
 WITH o AS ({ARB_OPPORTUNITIES_SQL}),
-h AS (SELECT DISTINCT tx_hash FROM (__HEDGES__) WHERE kind = 'trade'),
+h AS (SELECT DISTINCT tx_hash FROM ({SUCCESSFUL_HEDGES_SQL}) WHERE kind = 'trade'),
 s AS (SELECT o.*, CAST(o."timestamp" AS DATE) AS day, starts_with(o.hash, '0x') AS sent, h.tx_hash IS NOT NULL AS hedged
       FROM o LEFT JOIN h ON h.tx_hash = o.hash),
 st(stage, stage_name) AS (VALUES (1, 'found'), (2, 'sent'), (3, 'mined'), (4, 'hedged')),
@@ -339,11 +338,3 @@ g AS (SELECT day, chain, stage, stage_name,
 SELECT day, chain, stage, stage_name, opportunities, volume_usd, 100.0 * opportunities / found AS pct_of_found FROM g
 """
 
-
-def _funnel_sql() -> str:
-    from deskflow.plans.hedges import SUCCESSFUL_HEDGES_SQL
-
-    return OPPORTUNITY_FUNNEL_SQL.replace("__HEDGES__", SUCCESSFUL_HEDGES_SQL)
-
-
-OPPORTUNITY_FUNNEL_SQL = _funnel_sql()
