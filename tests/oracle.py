@@ -25,7 +25,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 3}g}")
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits + 3}g}") if abs(v) >= 1 else round(v, digits + 3)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
