@@ -72,9 +72,12 @@ def hedge_latency(hedges: DataFrame, events: DataFrame, otc: DataFrame, arb_ops:
     pairs = trade.join(starts, "tx_hash").withColumn(
         "_gap", F.abs(F.unix_micros("tx_sent_at") - F.unix_micros("hedge_start"))
     )
+    # Remaining ties prefer answered hedges and known values: nulls sort last.
     best = top_per_group(pairs, ["tx_hash"], [
-        F.col("_gap"), F.col("tx_sent_at"), F.col("hedge_start"), F.col("finish"), F.col("event_instance"),
-        F.col("block_height"), F.col("tx_sent_ms"), F.col("setup"), F.col("chain"),
+        F.col(c).asc_nulls_last() for c in (
+            "_gap", "tx_sent_at", "hedge_start", "finish", "event_instance",
+            "block_height", "tx_sent_ms", "setup", "chain",
+        )
     ])
     best = best.withColumn("answer_ms", ms_between("hedge_start", "finish"))
 
