@@ -34,6 +34,7 @@ from deskflow.operators.joins import nearest_asof
 from deskflow.operators.windows import top_per_group
 from deskflow.plans.dex import STABLECOINS, oriented_legs, sandwich_swaps, swap_strategies, token_flows, trading_config
 from deskflow.plans.dex import eth_price_per_second
+from deskflow.plans.chain import block_last_public_tx
 from deskflow.plans.opportunities import arb_opportunities
 from deskflow.sources.tables import read_table
 
@@ -59,6 +60,8 @@ INVERTED_VENUE_PAIRS = (
     "WBTCETH", "DAIETH", "USDTETH", "USDCETH", "USDCWBTC", "USDTWBTC", "ETHNEXO", "ETHRLC", "ETHAAVE",
     "ETHMATIC", "ETHAPE", "ETHLDO",
 )
+# Block-level events a host logs when a new block reaches it.
+BLOCK_EVENTS = ("NetworkDelay", "ParseHash", "ParseDone")
 ALGO_FEE_RATE = 0.0002
 MAX_SLIPPAGE_BPS = 100.0
 LOSS_ALERT_USD = -10.0
@@ -194,43 +197,63 @@ def rival_swaps(classified: DataFrame, txs: DataFrame, arb_ops: DataFrame, build
     )
 
 
+# Orders the legs of one transaction into a route: the leg whose input no
+# other leg produced comes first, then each next leg takes the previous output;
+# legs that do not chain follow in pool order.
+_CHAIN_LEGS = """
+aggregate(
+  filter(sequence(1, size(l)), i -> i > 1),
+  array(coalesce(try_element_at(filter(l, a -> NOT array_contains(transform(l, b -> b.symbol_out), a.symbol_in)), 1),
+                 try_element_at(l, 1))),
+  (acc, i) -> concat(acc, array(coalesce(
+      try_element_at(filter(l, a -> a.symbol_in = element_at(acc, -1).symbol_out AND NOT array_contains(acc, a)), 1),
+      try_element_at(filter(l, a -> NOT array_contains(acc, a)), 1)))))
+"""
+
+
 def swap_paths(arb_ops: DataFrame, swaps: DataFrame) -> DataFrame:
-    """Two-hop route ``A -> B -> C`` of each sent opportunity, with pools and amounts per hop.
+    """Route of each sent opportunity: one row per hop of its transaction, in route order.
 
-    Hops come from the legs of the opportunity's transaction: a leg whose
-    output token is the next leg's input token. When a transaction offers
-    several routes the greatest route text wins.
+    The legs of a transaction are gathered per hash (a handful of rows) and
+    chained by tokens with SQL array functions, so the work stays in the JVM
+    and scales with the number of transactions. ``path`` spells the route,
+    e.g. ``USDC -> WETH -> WBTC``; ``hops`` is the number of legs.
     """
     ops = arb_ops.where(F.col("hash").startswith("0x")).select("x", F.col("hash").alias("tx_hash")).distinct()
     legs = oriented_legs(swaps.distinct()).select(
-        "tx_hash", F.lower("pool_id").alias("pool_id"), "symbol_in", "symbol_out", "amount_in", "amount_out",
-    )
-    first = legs.select([F.col(c).alias(f"h1_{c}") if c != "tx_hash" else F.col(c) for c in legs.columns])
-    second = legs.select([F.col(c).alias(f"h2_{c}") if c != "tx_hash" else F.col(c) for c in legs.columns])
-    hops = first.join(second, (first["tx_hash"] == second["tx_hash"]) & (F.col("h1_symbol_out") == F.col("h2_symbol_in"))
-                      & (F.col("h1_pool_id") != F.col("h2_pool_id"))).drop(second["tx_hash"])
-    route = F.concat_ws(" -> ", "h1_symbol_in", "h1_symbol_out", "h2_symbol_out")
-    hops = hops.withColumn("path", route)
-    best = top_per_group(hops, ["tx_hash"], [F.col("path").desc(), F.col("h1_pool_id"), F.col("h2_pool_id"),
-                                              F.col("h1_amount_in"), F.col("h2_amount_out")])
-    j = ops.join(best, "tx_hash")
+        "tx_hash",
+        F.struct(F.lower("pool_id").alias("pool_id"), "symbol_in", "symbol_out", "amount_in", "amount_out").alias("leg"),
+    ).join(ops.select("tx_hash").distinct(), "tx_hash", "left_semi")
+    per_tx = legs.groupBy("tx_hash").agg(F.array_sort(F.collect_list("leg")).alias("l"))
+    per_tx = per_tx.select("tx_hash", F.expr(_CHAIN_LEGS).alias("route"))
+    per_tx = per_tx.withColumns({
+        "hops": F.size("route"),
+        "path": F.concat_ws(" -> ", F.concat(F.array(F.col("route")[0]["symbol_in"]), F.transform("route", lambda h: h["symbol_out"]))),
+    })
+    j = ops.join(per_tx, "tx_hash").select("x", "tx_hash", "path", "hops", F.posexplode("route").alias("hop", "leg"))
     return j.select(
-        "x", "tx_hash", "path",
-        F.col("h1_symbol_in").alias("token_a"), F.col("h1_symbol_out").alias("token_b"), F.col("h2_symbol_out").alias("token_c"),
-        F.col("h1_pool_id").alias("pool_1"), F.col("h2_pool_id").alias("pool_2"),
-        F.col("h1_amount_in").alias("amount_in_1"), F.col("h1_amount_out").alias("amount_out_1"),
-        F.col("h2_amount_in").alias("amount_in_2"), F.col("h2_amount_out").alias("amount_out_2"),
+        "x", "tx_hash", "path", "hops", (F.col("hop") + 1).alias("hop"), F.col("leg.pool_id").alias("pool_id"),
+        F.col("leg.symbol_in").alias("token_in"), F.col("leg.symbol_out").alias("token_out"),
+        F.col("leg.amount_in").alias("amount_in"), F.col("leg.amount_out").alias("amount_out"),
     )
 
 
-def block_arrivals(arb_ops: DataFrame) -> DataFrame:
-    """First time each host worked on each block, from the opportunity feeds.
+def opportunity_routes(paths: DataFrame) -> DataFrame:
+    """One row per opportunity with a multi-hop route: ``x`` and its ``path``."""
+    return paths.where(F.col("hops") > 1).select("x", "path").dropDuplicates(["x"])
+
+
+def block_arrivals(metric_records: DataFrame) -> DataFrame:
+    """First time each bot host had each block, from the hosts' block-level timing events.
 
-    An opportunity found in block N shows that its host had the block by
-    then; the earliest such time per (setup, chain, host, block) is the
-    block's arrival at that host.
+    A host logs a network delay, a parsed hash and a finished parse for each
+    block it receives; the earliest of them per (chain, host, block) is the
+    block's arrival there. ``host`` is the short host name.
     """
-    return arb_ops.groupBy("setup", "chain", "host", "block_number").agg(F.min("timestamp").alias("arrived_at"))
+    blocks = metric_records.where((F.col("tx_hash") == "") & F.col("event").isin(*BLOCK_EVENTS))
+    return blocks.groupBy("chain", F.col("instance").alias("host"), F.col("block_height").alias("block_number")).agg(
+        F.min("time_app").alias("arrived_at")
+    )
 
 
 def _venue_fees(otc: DataFrame) -> DataFrame:
@@ -243,8 +266,8 @@ def _venue_fees(otc: DataFrame) -> DataFrame:
     hedge = F.when(inverted, F.try_divide(F.lit(1.0), price)).otherwise(price)
     return o.groupBy(F.col("user_comment").alias("tx_hash")).agg(
         F.max(F.when(deal.like("%-r-3%") | deal.like("%-r-1%"), hedge)).alias("hedge_cex_price"),
-        F.coalesce(F.sum(F.when(deal.like("%_mb%"), price * F.col("size"))), F.lit(0.0)).alias("bribe"),
-        F.coalesce(F.sum(F.when(deal.like("%_mf%"), price * F.col("size"))), F.lit(0.0)).alias("base_fee"),
+        F.coalesce(F.sum(F.when(deal.like("%_mb%"), price * F.col("size"))), F.lit(0.0)).alias("venue_bribe"),
+        F.coalesce(F.sum(F.when(deal.like("%_mf%"), price * F.col("size"))), F.lit(0.0)).alias("venue_base_fee"),
     )
 
 
@@ -273,7 +296,7 @@ def deals(opps: DataFrame, classified: DataFrame, txs: DataFrame, otc: DataFrame
     """
     sent = opps.where(F.col("hash").startswith("0x"))
     best = top_per_group(sent, ["hash"], [F.col("bribe_usd").desc_nulls_last(), F.col("x"), F.col("timestamp")])
-    best = best.join(paths.select("x", "path"), "x", "left")
+    best = best.join(opportunity_routes(paths), "x", "left")
     mined_hashes = sent.select(F.col("hash").alias("tx_hash")).distinct()
     ours = classified.join(mined_hashes, "tx_hash", "left_semi")
     tok_q = F.col("tokens_out")[0]
@@ -298,8 +321,10 @@ def deals(opps: DataFrame, classified: DataFrame, txs: DataFrame, otc: DataFrame
     fees = _venue_fees(otc).join(mined_hashes, "tx_hash", "left_semi")
     both = legs.join(fees, "tx_hash", "full")
     j = both.join(best.withColumnRenamed("hash", "tx_hash"), "tx_hash", "left")
-    first_arrival = arrivals.groupBy("host", "block_number").agg(F.min("arrived_at").alias("arrived_at"))
-    j = j.join(first_arrival, ["host", "block_number"], "left")
+    first_arrival = arrivals.groupBy(F.col("host").alias("_short_host"), "block_number").agg(
+        F.min("arrived_at").alias("arrived_at"))
+    j = j.withColumn("_short_host", F.substring_index("host", ".", 1))
+    j = j.join(first_arrival, ["_short_host", "block_number"], "left").drop("_short_host")
     eth, btc = F.col("price_eth_usd"), F.col("price_btc_usd")
     mq, mb = F.col("_main.symbol_quote"), F.col("_main.symbol_base")
     algo_fee = (
@@ -320,7 +345,7 @@ def deals(opps: DataFrame, classified: DataFrame, txs: DataFrame, otc: DataFrame
         (F.unix_micros("timestamp") - F.unix_micros("arrived_at")).cast("double").alias("_d"),
         F.when(F.col("mined"), "mined").otherwise("mempool").alias("trade_strategy"),
         "gross_profit", "size_usd", algo_fee.alias("algo_fee"),
-        F.coalesce("base_fee", F.lit(0.0)).alias("base_fee"), F.coalesce("bribe", F.lit(0.0)).alias("bribe"),
+        F.coalesce("venue_base_fee", F.lit(0.0)).alias("base_fee"), F.coalesce("venue_bribe", F.lit(0.0)).alias("bribe"),
         "dex_price_with_slippage", "dex_side", F.col("price_dex").alias("dex_price"), F.col("price_cex").alias("cex_price"),
         "slippage",
         F.when(fallback | with_slip.isNull() | (F.col("dex_price_with_slippage") == 0), F.col("gross_profit"))
@@ -333,3 +358,405 @@ def deals(opps: DataFrame, classified: DataFrame, txs: DataFrame, otc: DataFrame
     out = out.withColumn("block_diff_sec", F.floor(F.col("_d") / 1_000_000).cast("bigint")).drop("_d")
     out = out.withColumnRenamed("tx_block", "block_number")
     return out.where(F.col("chain").isNotNull() & (F.col("chain") != ""))
+
+
+def builder_block_flags(txs: DataFrame, builders: Sequence[str] = BUILDERS) -> DataFrame:
+    """Per block: whether a listed builder or the miner's own payout made it (the bot can land there)."""
+    listed = [b.lower() for b in builders]
+    made = (F.lower("miner") == F.lower("sender")) | F.lower("miner").isin(*listed)
+    return txs.groupBy("block_number").agg(F.bool_or(made).alias("fb_block"))
+
+
+def _size_class(strategy: Column, flag: Column) -> Column:
+    return F.when(strategy == "graph", "between").when(flag == "less size", "less").when(
+        flag == "more size", "more").otherwise("between")
+
+
+_VOLUME_KEY = ["date_hour", "blockchain", "pair", "dex_size", "instance", "strategy", "trade_path", "graph_mark"]
+_VOLUME_MEASURES = [
+    "dex_volume", "arb_volume", "tradable_volume", "ops_count", "traded_volume", "gross_profit",
+    "gross_profit_with_slippage", "gross_profit_with_hedge_prices", "algo_fee", "base_fee", "bribe",
+    "base_fee_failed", "deals", "txs",
+]
+
+
+def trading_volumes(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, paths: DataFrame,
+                    fb_blocks: DataFrame) -> DataFrame:
+    """Hourly DEX, opportunity, tradable and traded volumes on one key.
+
+    Three partial aggregates (DEX volume on the bot's enabled pools, the
+    top-ranked opportunities, the deals) are stacked with zeros for the
+    measures they lack and summed on the common key, so no measure is
+    repeated by a join. DEX rows carry an empty instance, strategy and path.
+    Tradable volume counts Ethereum opportunities whose next block was made
+    by a builder the bot can land in (or is not loaded yet); on other chains
+    every opportunity is tradable.
+    """
+    zero = {m: F.lit(0.0) for m in _VOLUME_MEASURES}
+
+    def stacked(df: DataFrame, measures: dict) -> DataFrame:
+        cols = {**zero, **measures}
+        return df.select(*_VOLUME_KEY, *[cols[m].cast("double").alias(m) for m in _VOLUME_MEASURES])
+
+    dex = rivals.where(F.col("our_pools") & (F.col("flag") != "trading disabled")).groupBy(
+        F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
+        F.col("pair_type").alias("pair"), _size_class(F.col("strategy"), F.col("flag")).alias("dex_size"),
+        (F.col("strategy") == "graph").alias("graph_mark"),
+    ).agg(F.coalesce(F.sum("amountUSD"), F.lit(0.0)).alias("v")).withColumns({
+        "instance": F.lit(""), "strategy": F.lit(""), "trade_path": F.lit(""),
+    })
+    top = opps.where(F.col("tx_rank") == 1).join(opportunity_routes(paths), "x", "left")
+    top = top.join(fb_blocks.select((F.col("block_number") - 1).alias("block_number"), "fb_block"), "block_number", "left")
+    tradable = (F.col("chain") != "ETH") | F.coalesce("fb_block", F.lit(True))
+    ops = top.groupBy(
+        F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
+        F.col("pair_class").alias("pair"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
+        F.when(F.col("mined"), "mined").otherwise("mempool").alias("strategy"),
+        F.coalesce("path", "pair").alias("trade_path"), F.col("path").isNotNull().alias("graph_mark"),
+    ).agg(
+        F.sum("size_usd").alias("arb"), F.sum(F.when(tradable, F.col("size_usd"))).alias("tradable"),
+        F.count("hash").alias("n"),
+    )
+    ok = ~F.col("tx_failed")
+
+    def s(c, cond=ok):
+        return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0.0))
+
+    traded = deal_rows.groupBy(
+        F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
+        F.col("pair_type").alias("pair"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
+        F.col("trade_strategy").alias("strategy"), F.col("path").alias("trade_path"), F.col("is_graph").alias("graph_mark"),
+    ).agg(
+        s("size_usd").alias("traded_volume"), s("gross_profit").alias("gross_profit"),
+        s("gross_profit_with_slippage").alias("gross_profit_with_slippage"),
+        s("gross_profit_with_hedge_prices").alias("gross_profit_with_hedge_prices"),
+        s("algo_fee").alias("algo_fee"), s("base_fee").alias("base_fee"), s("bribe").alias("bribe"),
+        s("base_fee", F.col("tx_failed")).alias("base_fee_failed"),
+        F.count(F.when(ok, F.col("tx_hash"))).alias("deals"), F.count("tx_hash").alias("txs"),
+    )
+    parts = stacked(dex, {"dex_volume": F.col("v")}).unionByName(
+        stacked(ops, {"arb_volume": F.col("arb"), "tradable_volume": F.coalesce("tradable", F.lit(0.0)),
+                      "ops_count": F.col("n")})
+    ).unionByName(stacked(traded, {m: F.col(m) for m in _VOLUME_MEASURES[4:]}))
+    out = parts.groupBy(*_VOLUME_KEY).agg(*[F.sum(m).alias(m) for m in _VOLUME_MEASURES])
+    return out.withColumns({c: F.col(c).cast("bigint") for c in ("ops_count", "deals", "txs")})
+
+
+def pnl_report(volumes: DataFrame) -> DataFrame:
+    """Daily and hourly P&L per chain and instance, with chain and period subtotals.
+
+    ``grain`` is 'day' or 'hour'; subtotal rows have a null instance (chain
+    subtotal) or a null chain and instance (period total). Net figures
+    subtract base fee and bribe; the ``net_failed`` figures also subtract the
+    base fee burnt by failed transactions.
+    """
+    def at(grain: str, period: Column) -> DataFrame:
+        v = volumes.withColumn("period_start", period)
+        g = v.rollup("period_start", "blockchain", "instance").agg(
+            F.sum(F.when(F.col("dex_size") == "between", F.col("dex_volume"))).alias("dex_volume"),
+            *[F.sum(m).alias(m) for m in _VOLUME_MEASURES[1:]],
+        )
+        return g.where(F.col("period_start").isNotNull()).withColumn("grain", F.lit(grain))
+
+    r = at("day", F.date_trunc("day", "date_hour")).unionByName(at("hour", F.col("date_hour")))
+    fees = F.col("base_fee") + F.col("bribe")
+    failed = F.col("base_fee_failed") + F.col("base_fee")
+    return r.select(
+        "grain", "period_start", "blockchain", "instance", *[F.col(c) for c in ["dex_volume"] + _VOLUME_MEASURES[1:]],
+        (F.col("gross_profit") - fees).alias("net"),
+        (F.col("gross_profit_with_slippage") - fees).alias("net_with_slippage"),
+        (F.col("gross_profit_with_hedge_prices") - fees).alias("net_with_hedge_prices"),
+        (F.col("gross_profit") - failed).alias("net_failed"),
+        (F.col("gross_profit_with_slippage") - failed).alias("net_failed_with_slippage"),
+        (F.col("gross_profit_with_hedge_prices") - failed).alias("net_failed_with_hedge_prices"),
+    )
+
+
+def loss_alerts(deal_rows: DataFrame, threshold_usd: float = LOSS_ALERT_USD) -> DataFrame:
+    """Sent transactions whose net result after slippage is at most ``threshold_usd``.
+
+    A failed transaction earns nothing, so its net is minus what it paid.
+    """
+    gross = F.when(F.col("tx_failed"), F.lit(0.0)).otherwise(F.col("gross_profit_with_slippage"))
+    d = deal_rows.withColumns({
+        "net": F.when(F.col("tx_failed"), F.lit(0.0)).otherwise(F.col("gross_profit")) - F.col("bribe") - F.col("base_fee"),
+        "net_with_slippage": gross - F.col("bribe") - F.col("base_fee"),
+    })
+    return d.where(F.col("net_with_slippage") <= threshold_usd).select(
+        "tx_hash", "timestamp", "chain", "host", "pair", "tx_failed", "size_usd", "gross_profit",
+        "gross_profit_with_slippage", "slippage", "bribe", "base_fee", "net", "net_with_slippage",
+    )
+
+
+def conversion_alert(volumes: DataFrame, as_of: datetime, chain: str = "ETH", hours: int = 7,
+                     share_pct: float = CONVERSION_SHARE * 100) -> DataFrame:
+    """One row when traded volume is below ``share_pct`` % of in-size DEX volume, else none.
+
+    The window is the ``hours`` closed hours before the hour of ``as_of``.
+    """
+    end = as_of.replace(minute=0, second=0, microsecond=0)
+    start = end - timedelta(hours=hours)
+    v = volumes.where((F.col("blockchain") == chain) & (F.col("date_hour") >= F.lit(start)) & (F.col("date_hour") < F.lit(end)))
+    totals = v.agg(
+        F.coalesce(F.sum(F.when(F.col("dex_size") == "between", F.col("dex_volume"))), F.lit(0.0)).alias("dex_volume"),
+        F.coalesce(F.sum("arb_volume"), F.lit(0.0)).alias("arb_volume"),
+        F.coalesce(F.sum("traded_volume"), F.lit(0.0)).alias("traded_volume"),
+    )
+
+    def pct(a, b):
+        return F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0)) * 100.0
+
+    out = totals.select(
+        F.lit(start).alias("window_start"), F.lit(end).alias("window_end"), F.lit(chain).alias("blockchain"),
+        "dex_volume", "arb_volume", "traded_volume",
+        pct("traded_volume", "dex_volume").alias("traded_dex_conv"),
+        pct("traded_volume", "arb_volume").alias("traded_arb_conv"),
+        pct("arb_volume", "dex_volume").alias("arb_dex_conv"),
+    )
+    return out.where(F.col("traded_dex_conv") < share_pct)
+
+
+def _dex_key(name: Column) -> Column:
+    """DEX name without chain suffix and underscores, lower-case: 'uniswap_v3_ETH' -> 'uniswapv3'."""
+    return F.lower(F.regexp_replace(F.regexp_replace(name, "_(ETH|BSC|ARB)$", ""), "_", ""))
+
+
+# Loss reasons of an untraded opportunity, in the order they are tested.
+LOSS_REASONS = (
+    "our_failed_deal", "our_deal", "more_than_1swap", "<rival flag>", "not_fb_block", "private_block",
+    "not_our_market", "late_in_block", "not_txs_data", "bad_dex_price", "overpaid_base_fee", "bad_cex_price",
+    "start_of_the_block", "not_optimal_bribe", "no rival", "on_research",
+)
+# Rival flags that are not themselves a reason for the loss.
+BENIGN_RIVAL_FLAGS = ("", "no price", "less size", "our_deal", "backrun", "more_than_1swap")
+
+
+def main_rivals(rivals: DataFrame) -> DataFrame:
+    """The largest rival swap per (DEX, block, pair) on Ethereum and Arbitrum."""
+    r = rivals.where(F.col("chain").isin("ETH", "ARB")).withColumn("dex_key", _dex_key(F.col("internal_dex_name")))
+    r = r.withColumn("dex_key", F.regexp_replace("dex_key", "[0-9]+$", ""))
+    return top_per_group(r, ["dex_key", "block_number", "pair"], [F.col("amountUSD").desc_nulls_last(), F.col("tx_hash")])
+
+
+def opportunity_outcomes(opps: DataFrame, rivals: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame,
+                         last_public: DataFrame) -> DataFrame:
+    """Per Ethereum and Arbitrum opportunity: traded or the first loss reason that applies.
+
+    The rival is the largest swap on the same DEX and pair in the next block.
+    Reasons are tested in ``LOSS_REASONS`` order; a rival flag that names a
+    loss (trading disabled, size above the limit, a block the bot cannot land
+    in) is passed through in fourth place. Every opportunity keeps its row.
+    """
+    b, q = (F.regexp_replace(F.col(c), "^ETH$", "WETH") for c in ("symbol_base", "symbol_quote"))
+    o = opps.where(F.col("chain").isin("ETH", "ARB")).withColumns({
+        "pair": F.concat(b, q), "dex_key": F.lower(F.regexp_replace("source_dex", "_", "")),
+        "_next": F.col("block_number") + 1,
+    })
+    r = main_rivals(rivals).select(
+        F.col("dex_key"), F.col("block_number").alias("_next"), "pair", F.col("tx_hash").alias("rival_hash"),
+        F.col("bribe_usd").alias("rival_bribe_usd"), F.col("base_fee_usd").alias("rival_base_fee"),
+        F.col("dex_price").alias("rival_dex_price"), F.col("amountUSD").alias("rival_size_usd"),
+        F.col("flag").alias("rival_flag"), F.col("strategy").alias("rival_strategy"), "rival_cex_price_0bps",
+    )
+    d = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed").dropDuplicates(["hash"])
+    fb = fb_blocks.select(F.col("block_number").alias("_next"), "fb_block")
+    lp = last_public.select(F.col("block_number").alias("_next"), "is_private",
+                            (F.col("last_public_tx_at") + F.expr("interval 1 second")).alias("last_tx_at"))
+    j = o.join(r, ["dex_key", "_next", "pair"], "left").join(d, "hash", "left").join(fb, "_next", "left").join(lp, "_next", "left")
+    eth = F.col("chain") == "ETH"
+    has_rival = F.col("rival_hash").isNotNull()
+    ours = F.col("bribe_usd") + F.col("base_fee_usd")
+    theirs = F.col("rival_bribe_usd") + F.col("rival_base_fee")
+    buying = F.col("is_dex_buying") == 1
+    known_last = F.col("last_tx_at").isNotNull()
+    reason = (
+        F.when(F.col("tx_failed"), "our_failed_deal")
+        .when(F.col("tx_failed").isNotNull(), "our_deal")
+        .when(has_rival & (ours < theirs) & (F.col("rival_flag") == "more_than_1swap"), "more_than_1swap")
+        .when(has_rival & ~F.col("rival_flag").isin(*BENIGN_RIVAL_FLAGS), F.col("rival_flag"))
+        .when(eth & ~F.coalesce("fb_block", F.lit(True)), "not_fb_block")
+        .when(eth & F.coalesce("is_private", F.lit(False)), "private_block")
+        .when(has_rival & ((~buying & (F.col("price_cex") > F.col("rival_cex_price_0bps")))
+                           | (buying & (F.col("price_cex") < F.col("rival_cex_price_0bps")))), "not_our_market")
+        .when(known_last & (F.col("timestamp") > F.col("last_tx_at")), "late_in_block")
+        .when(eth & (F.col("fb_block").isNull() | (has_rival & (theirs == 0))), "not_txs_data")
+        .when(has_rival & (ours < theirs) & ((~buying & (F.col("price_dex") < F.col("rival_dex_price")))
+                                             | (buying & (F.col("price_dex") > F.col("rival_dex_price")))), "bad_dex_price")
+        .when(has_rival & (F.col("rival_bribe_usd") > F.col("bribe_usd")) & (F.col("base_fee_usd") > F.col("rival_base_fee"))
+              & (F.col("base_fee_usd") - F.col("rival_base_fee") > F.col("rival_bribe_usd") - F.col("bribe_usd")),
+              "overpaid_base_fee")
+        .when(has_rival & (((F.col("rival_size_usd") > F.col("size_usd") + 10_000) & (F.col("rival_bribe_usd") > F.col("bribe_usd")))
+                           | ((F.col("size_usd") > F.col("rival_size_usd")) & (theirs > ours))), "bad_cex_price")
+        .when(has_rival & known_last & (F.col("timestamp") + F.expr("interval 7 seconds") < F.col("last_tx_at"))
+              & (F.col("bribe_usd") < F.col("rival_bribe_usd")), "start_of_the_block")
+        .when(has_rival & (ours < theirs) & (F.col("gross_profit") - theirs >= F.col("size_usd") * 2 / 10_000),
+              "not_optimal_bribe")
+        .when(~has_rival, "no rival")
+        .otherwise("on_research")
+    )
+    return j.select(
+        "x", "hash", "timestamp", "chain", "setup", "host", "block_number", "pair", "pair_class", "source_dex",
+        "is_dex_buying", "size_usd", "gross_profit", "bribe_usd", "base_fee_usd", "price_cex", "price_dex",
+        "rival_hash", "rival_size_usd", "rival_bribe_usd", "rival_base_fee", "rival_dex_price", "rival_cex_price_0bps",
+        "rival_flag", "rival_strategy", "last_tx_at",
+        F.coalesce(~F.col("tx_failed"), F.lit(False)).alias("traded"),
+        reason.alias("outcome"),
+    )
+
+
+def loss_breakdown(outcomes: DataFrame) -> DataFrame:
+    """Lost opportunities per day, chain and reason: count, opportunity volume and rival volume."""
+    lost = outcomes.where(F.col("outcome") != "our_deal")
+    return lost.groupBy(F.to_date("timestamp").alias("day"), "chain", F.col("outcome").alias("reason")).agg(
+        F.count(F.lit(1)).alias("opportunities"),
+        F.coalesce(F.sum("size_usd"), F.lit(0.0)).alias("volume_usd"),
+        F.coalesce(F.sum("rival_size_usd"), F.lit(0.0)).alias("rival_volume_usd"),
+    )
+
+
+# Pairs without a usable CEX price at the venue.
+NO_CEX_PRICE = ("%DAI%", "%PEPE%")
+FUNNEL_STAGES = (
+    "dex_swaps", "our_config", "cex_price", "fb_block", "opportunity", "sent", "traded", "profitable",
+)
+
+
+def trading_funnel(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame) -> DataFrame:
+    """Per day and chain, main DEX swaps on the bot's pools through eight stages.
+
+    A swap is the largest per (block, pool, side, pair). It passes on when it
+    is within the configured limits, has a CEX price, lands in a builder
+    block, met an opportunity of the bot in the block before on the same
+    DEX, pair and side, was answered by a sent transaction, was traded and
+    made a positive net. Each stage keeps only swaps that passed all before.
+    """
+    r = rivals.where(F.col("our_pools") & F.col("chain").isin("ETH", "ARB")).withColumn(
+        "dex_key", F.regexp_replace(_dex_key(F.col("internal_dex_name")), "[0-9]+$", ""))
+    r = top_per_group(r, ["block_number", "pool_id", "dex_side", "pair"], [F.col("amountUSD").desc_nulls_last(), F.col("tx_hash")])
+    b, q = (F.regexp_replace(F.col(c), "^ETH$", "WETH") for c in ("symbol_base", "symbol_quote"))
+    o = opps.where(F.col("chain").isin("ETH", "ARB")).select(
+        (F.col("block_number") + 1).alias("block_number"), F.concat(b, q).alias("pair"),
+        F.when(F.col("is_dex_buying") == 0, "S").otherwise("B").alias("dex_side"),
+        F.lower(F.regexp_replace("source_dex", "_", "")).alias("dex_key"), "x", "hash", "bribe_usd",
+    )
+    key = ["block_number", "pair", "dex_side", "dex_key"]
+    o = top_per_group(o, key, [F.col("hash").startswith("0x").desc(), F.col("bribe_usd").desc_nulls_last(), F.col("x")])
+    net = F.col("gross_profit_with_slippage") - F.col("bribe") - F.col("base_fee")
+    d = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed", net.alias("net")).dropDuplicates(["hash"])
+    fb = fb_blocks.select("block_number", "fb_block")
+    j = r.join(o, key, "left").join(d, "hash", "left").join(fb, "block_number", "left")
+    stages = [
+        F.lit(True),
+        ~F.col("flag").isin("less size", "more size", "trading disabled"),
+        ~(F.col("pair").like(NO_CEX_PRICE[0]) | F.col("pair").like(NO_CEX_PRICE[1])),
+        (F.col("chain") != "ETH") | F.coalesce("fb_block", F.lit(False)),
+        F.col("x").isNotNull(),
+        F.coalesce(F.col("hash").startswith("0x"), F.lit(False)),
+        F.coalesce(~F.col("tx_failed"), F.lit(False)),
+        F.coalesce(F.col("net") > 0, F.lit(False)),
+    ]
+    passed, cols = F.lit(True), {}
+    for i, cond in enumerate(stages):
+        passed = passed & cond
+        cols[f"_s{i}"] = passed
+    j = j.withColumns(cols)
+    g = j.groupBy(F.to_date("timestamp").alias("day"), "chain").agg(
+        *[F.count(F.when(F.col(f"_s{i}"), F.lit(1))).alias(f"n{i}") for i in range(len(stages))],
+        *[F.coalesce(F.sum(F.when(F.col(f"_s{i}"), F.col("amountUSD"))), F.lit(0.0)).alias(f"v{i}") for i in range(len(stages))],
+    )
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("stage"), F.lit(name).alias("stage_name"), F.col(f"n{i}").alias("swaps"),
+                 F.col(f"v{i}").alias("volume_usd"))
+        for i, name in enumerate(FUNNEL_STAGES)
+    ]))
+    out = g.select("day", "chain", "n0", rows)
+    return out.select("day", "chain", "stage", "stage_name", "swaps", "volume_usd",
+                      F.try_divide(F.col("swaps") * 100.0, F.col("n0")).alias("pct_of_dex"))
+
+
+class TradingInputs:
+    """The shared intermediate frames of the trading marts, built once per run."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.arb_ops = read_table(spark, root, "arb_ops")
+        self.swaps = read_table(spark, root, "swaps")
+        self.txs = read_table(spark, root, "txs")
+        self.otc = read_table(spark, root, "otc")
+        self.config = trading_config(read_table(spark, root, "config_docs"))
+        self.metric_records = read_table(spark, root, "metric_records")
+        self.mempool_log = read_table(spark, root, "mempool_log")
+
+    def opps(self) -> DataFrame:
+        return arb_opportunities(self.arb_ops)
+
+    def classified(self) -> DataFrame:
+        return classify_swaps(self.swaps, self.config)
+
+    def rivals(self) -> DataFrame:
+        return rival_swaps(self.classified(), self.txs, self.arb_ops)
+
+    def paths(self) -> DataFrame:
+        return swap_paths(self.arb_ops, self.swaps)
+
+    def deals(self) -> DataFrame:
+        return deals(self.opps(), self.classified(), self.txs, self.otc, self.paths(), block_arrivals(self.metric_records))
+
+    def fb_blocks(self) -> DataFrame:
+        return builder_block_flags(self.txs)
+
+    def volumes(self) -> DataFrame:
+        return trading_volumes(self.rivals(), self.opps(), self.deals(), self.paths(), self.fb_blocks())
+
+    def outcomes(self) -> DataFrame:
+        return opportunity_outcomes(self.opps(), self.rivals(), self.deals(), self.fb_blocks(),
+                                    block_last_public_tx(self.txs, self.mempool_log))
+
+
+def run_swap_paths(spark: SparkSession, root: str) -> DataFrame:
+    return TradingInputs(spark, root).paths()
+
+
+def run_block_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return block_arrivals(read_table(spark, root, "metric_records"))
+
+
+def run_rival_swaps(spark: SparkSession, root: str) -> DataFrame:
+    return TradingInputs(spark, root).rivals()
+
+
+def run_deals(spark: SparkSession, root: str) -> DataFrame:
+    return TradingInputs(spark, root).deals()
+
+
+def run_trading_volumes(spark: SparkSession, root: str) -> DataFrame:
+    return TradingInputs(spark, root).volumes()
+
+
+def run_pnl_report(spark: SparkSession, root: str) -> DataFrame:
+    return pnl_report(run_trading_volumes(spark, root))
+
+
+def run_loss_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return loss_alerts(run_deals(spark, root))
+
+
+def run_conversion_alert(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """The alert as of ``as_of``; by default one hour after the newest swap hour."""
+    inputs = TradingInputs(spark, root)
+    if as_of is None:
+        newest = inputs.swaps.agg(F.max("block_timestamp").alias("m")).first()["m"]
+        as_of = (newest or datetime(1970, 1, 1)) + timedelta(hours=1)
+    return conversion_alert(inputs.volumes(), as_of)
+
+
+def run_opportunity_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return TradingInputs(spark, root).outcomes()
+
+
+def run_loss_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return loss_breakdown(run_opportunity_outcomes(spark, root))
+
+
+def run_trading_funnel(spark: SparkSession, root: str) -> DataFrame:
+    inputs = TradingInputs(spark, root)
+    return trading_funnel(inputs.rivals(), inputs.opps(), inputs.deals(), inputs.fb_blocks())
