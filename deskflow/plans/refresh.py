@@ -11,7 +11,7 @@ resumes with the next one.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def refresh_trading_hour(spark: SparkSession, root: str, target_root: str, hour:
         build(name).withColumn("hour", F.lit(tag)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(f"{target_root}/{name}")
         rows = stored(name).count()
-        spark.createDataFrame([(name, rows, datetime.utcnow())], "model string, rows long, done_at timestamp").coalesce(
+        spark.createDataFrame([(name, rows, datetime.now(timezone.utc))], "model string, rows long, done_at timestamp").coalesce(
             1).write.mode("overwrite").parquet(marker)
     return spark.read.parquet(f"{target_root}/_done/*/hour={tag}").withColumn("hour", F.lit(tag))
 

@@ -560,8 +560,11 @@ def opportunity_outcomes(opps: DataFrame, rivals: DataFrame, deal_rows: DataFram
     )
     d = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed").dropDuplicates(["hash"])
     fb = fb_blocks.select(F.col("block_number").alias("_next"), "fb_block")
-    lp = last_public.select(F.col("block_number").alias("_next"), "is_private",
-                            (F.col("last_public_tx_at") + F.expr("interval 1 second")).alias("last_tx_at"))
+    # One row per block even when a block's rows disagree on its time.
+    lp = last_public.groupBy(F.col("block_number").alias("_next")).agg(
+        F.bool_and("is_private").alias("is_private"),
+        (F.max("last_public_tx_at") + F.expr("interval 1 second")).alias("last_tx_at"),
+    )
     j = o.join(r, ["dex_key", "_next", "pair"], "left").join(d, "hash", "left").join(fb, "_next", "left").join(lp, "_next", "left")
     eth = F.col("chain") == "ETH"
     has_rival = F.col("rival_hash").isNotNull()
@@ -699,7 +702,8 @@ class TradingInputs:
         return swap_paths(self.arb_ops, self.swaps)
 
     def deals(self) -> DataFrame:
-        return deals(self.opps(), self.classified(), self.txs, self.otc, self.paths(), block_arrivals(self.metric_records))
+        every_chain = classify_swaps(self.swaps, self.config, chains=("ETH", "BSC", "ARB"))
+        return deals(self.opps(), every_chain, self.txs, self.otc, self.paths(), block_arrivals(self.metric_records))
 
     def fb_blocks(self) -> DataFrame:
         return builder_block_flags(self.txs)
