@@ -688,25 +688,35 @@ class TradingInputs:
         self.config = trading_config(read_table(spark, root, "config_docs"))
         self.metric_records = read_table(spark, root, "metric_records")
         self.mempool_log = read_table(spark, root, "mempool_log")
+        self._frames: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        """Each intermediate is built once, so every mart that uses it shares one plan subtree
+        (and Spark reuses its shuffles)."""
+        if name not in self._frames:
+            self._frames[name] = build()
+        return self._frames[name]
 
     def opps(self) -> DataFrame:
-        return arb_opportunities(self.arb_ops)
+        return self._once("opps", lambda: arb_opportunities(self.arb_ops))
 
     def classified(self) -> DataFrame:
-        return classify_swaps(self.swaps, self.config)
+        """Swap legs of every chain, classified once for the rivals and the deals."""
+        return self._once("classified", lambda: classify_swaps(self.swaps, self.config, chains=("ETH", "BSC", "ARB")))
 
     def rivals(self) -> DataFrame:
-        return rival_swaps(self.classified(), self.txs, self.arb_ops)
+        return self._once("rivals", lambda: rival_swaps(
+            self.classified().where(F.col("chain").isin("ETH", "ARB")), self.txs, self.arb_ops))
 
     def paths(self) -> DataFrame:
-        return swap_paths(self.arb_ops, self.swaps)
+        return self._once("paths", lambda: swap_paths(self.arb_ops, self.swaps))
 
     def deals(self) -> DataFrame:
-        every_chain = classify_swaps(self.swaps, self.config, chains=("ETH", "BSC", "ARB"))
-        return deals(self.opps(), every_chain, self.txs, self.otc, self.paths(), block_arrivals(self.metric_records))
+        return self._once("deals", lambda: deals(
+            self.opps(), self.classified(), self.txs, self.otc, self.paths(), block_arrivals(self.metric_records)))
 
     def fb_blocks(self) -> DataFrame:
-        return builder_block_flags(self.txs)
+        return self._once("fb_blocks", lambda: builder_block_flags(self.txs))
 
     def volumes(self) -> DataFrame:
         return trading_volumes(self.rivals(), self.opps(), self.deals(), self.paths(), self.fb_blocks())
