@@ -51,26 +51,24 @@ def nearest_asof(
     """For each left row, the right row nearest in time within the same ``by`` group.
 
     Both directions are searched; at equal distance the earlier right row
-    wins. ``by`` should hold a time bucket (an hour, a day) so window
-    partitions stay bounded. Left rows with no right row in their group get
-    nulls. The result has the left columns plus ``values`` and ``right_ts``.
+    wins. ``by`` should hold a time bucket (an hour, a day). The search runs
+    on the distinct (group, time) keys of the left side, not on its rows, so
+    a window partition holds at most one row per distinct left time plus
+    the right rows of the group, however many left rows share a time; the
+    answer is joined back to the left rows on (group, time). Left rows with
+    no right row in their group get nulls. The result has the left columns
+    plus ``values`` and ``right_ts``.
     """
-    lcols = left.columns
-    tagged_l = left.select(
-        *[F.col(c) for c in lcols],
-        F.col(left_ts).alias("_t"),
-        F.lit(1).alias("_side"),
+    keys = left.select(*[F.col(b) for b in by], F.col(left_ts).alias("_t")).distinct()
+    tagged_l = keys.select(
+        *[F.col(b) for b in by], "_t", F.lit(1).alias("_side"),
         *[F.lit(None).cast(right.schema[v].dataType).alias(f"_r_{v}") for v in values],
         F.lit(None).cast("timestamp").alias("_r_ts"),
     )
     tagged_r = right.select(
-        *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols if c not in by],
-        *[F.col(b) for b in by],
-        F.col(right_ts).alias("_t"),
-        F.lit(0).alias("_side"),
-        *[F.col(v).alias(f"_r_{v}") for v in values],
-        F.col(right_ts).alias("_r_ts"),
-    ).select(tagged_l.columns)
+        *[F.col(b) for b in by], F.col(right_ts).alias("_t"), F.lit(0).alias("_side"),
+        *[F.col(v).alias(f"_r_{v}") for v in values], F.col(right_ts).alias("_r_ts"),
+    )
     u = tagged_l.unionByName(tagged_r)
     payload = F.struct(F.col("_r_ts").alias("ts"), *[F.col(f"_r_{v}").alias(v) for v in values])
     u = u.withColumn("_payload", F.when(F.col("_side") == 0, payload))
@@ -87,12 +85,15 @@ def nearest_asof(
         .when(prev_gap <= next_gap, F.col("_prev"))
         .otherwise(F.col("_next"))
     )
-    u = u.withColumn("_pick", pick)
-    return u.select(
-        *[F.col(c) for c in lcols],
-        *[F.col(f"_pick.{v}").alias(v) for v in values],
-        F.col("_pick.ts").alias(right_ts),
+    picked = u.select(
+        *[F.col(b).alias(f"_k_{b}") for b in by], F.col("_t").alias("_k_t"),
+        *[pick[v].alias(v) for v in values], pick["ts"].alias(right_ts),
     )
+    cond = F.col(left_ts).eqNullSafe(F.col("_k_t"))
+    for b in by:
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_k_{b}"))
+    joined = left.join(picked, cond, "left")
+    return joined.select(*[left[c] for c in left.columns], *[F.col(v) for v in values], F.col(right_ts))
 
 
 def backward_asof(
