@@ -446,44 +446,55 @@ def pnl_report(volumes: DataFrame) -> DataFrame:
     """Daily and hourly P&L per chain and instance, with chain and period subtotals.
 
     ``grain`` is 'day' or 'hour'; subtotal rows have a null instance (chain
-    subtotal) or a null chain and instance (period total). Net figures
-    subtract base fee and bribe; the ``net_failed`` figures also subtract the
-    base fee burnt by failed transactions.
+    subtotal) or a null chain and instance (period total). Net is gross less
+    base fee and bribe; on BSC and Arbitrum, where the bot pays no bribe, the
+    fees burnt by failed transactions take the bribe's place. Nets are
+    computed per volume row and then summed, so every subtotal is the sum of
+    its rows. Shares are percentages of in-size DEX volume (volumes) or of
+    opportunities (deals, transactions); net bps are per traded volume. A zero
+    denominator gives 0.
     """
+    third_fee = F.when(F.col("blockchain").isin("BSC", "ARB"), F.col("base_fee_failed")).otherwise(F.col("bribe"))
+    gross = {"net": "gross_profit", "net_with_slippage": "gross_profit_with_slippage",
+             "net_with_hedge_prices": "gross_profit_with_hedge_prices"}
+    v0 = volumes.withColumns({k: F.col(g) - F.col("base_fee") - third_fee for k, g in gross.items()})
+    summed = _VOLUME_MEASURES[1:] + list(gross)
+
     def at(grain: str, period: Column) -> DataFrame:
-        v = volumes.withColumn("period_start", period)
+        v = v0.withColumn("period_start", period)
         g = v.rollup("period_start", "blockchain", "instance").agg(
-            F.sum(F.when(F.col("dex_size") == "between", F.col("dex_volume"))).alias("dex_volume"),
-            *[F.sum(m).alias(m) for m in _VOLUME_MEASURES[1:]],
+            F.coalesce(F.sum(F.when(F.col("dex_size") == "between", F.col("dex_volume"))), F.lit(0.0)).alias("dex_volume"),
+            *[F.sum(m).alias(m) for m in summed],
         )
         return g.where(F.col("period_start").isNotNull()).withColumn("grain", F.lit(grain))
 
+    def pct(num: str, den: str, scale: float = 100.0) -> Column:
+        return F.coalesce(F.try_divide(F.col(num) * scale, F.col(den)), F.lit(0.0))
+
     r = at("day", F.date_trunc("day", "date_hour")).unionByName(at("hour", F.col("date_hour")))
-    fees = F.col("base_fee") + F.col("bribe")
-    failed = F.col("base_fee_failed") + F.col("base_fee")
     return r.select(
-        "grain", "period_start", "blockchain", "instance", *[F.col(c) for c in ["dex_volume"] + _VOLUME_MEASURES[1:]],
-        (F.col("gross_profit") - fees).alias("net"),
-        (F.col("gross_profit_with_slippage") - fees).alias("net_with_slippage"),
-        (F.col("gross_profit_with_hedge_prices") - fees).alias("net_with_hedge_prices"),
-        (F.col("gross_profit") - failed).alias("net_failed"),
-        (F.col("gross_profit_with_slippage") - failed).alias("net_failed_with_slippage"),
-        (F.col("gross_profit_with_hedge_prices") - failed).alias("net_failed_with_hedge_prices"),
+        "grain", "period_start", "blockchain", "instance", *[F.col(c) for c in ["dex_volume"] + summed],
+        pct("arb_volume", "dex_volume").alias("arb_volume_pct"),
+        pct("tradable_volume", "dex_volume").alias("tradable_volume_pct"),
+        pct("traded_volume", "dex_volume").alias("traded_volume_pct"),
+        pct("deals", "ops_count").alias("deals_pct"), pct("txs", "ops_count").alias("txs_pct"),
+        *[pct(k, "traded_volume", 10_000.0).alias(f"{k}_bps") for k in gross],
     )
 
 
 def loss_alerts(deal_rows: DataFrame, threshold_usd: float = LOSS_ALERT_USD) -> DataFrame:
-    """Sent transactions whose net result after slippage is at most ``threshold_usd``.
+    """Successful deals whose net after slippage is at most ``threshold_usd``.
 
-    A failed transaction earns nothing, so its net is minus what it paid.
+    Gross profit with slippage, bribe and base fee are each rounded to cents
+    (half to even) before the net is taken.
     """
-    gross = F.when(F.col("tx_failed"), F.lit(0.0)).otherwise(F.col("gross_profit_with_slippage"))
-    d = deal_rows.withColumns({
-        "net": F.when(F.col("tx_failed"), F.lit(0.0)).otherwise(F.col("gross_profit")) - F.col("bribe") - F.col("base_fee"),
-        "net_with_slippage": gross - F.col("bribe") - F.col("base_fee"),
+    cents = {c: round_half_even(F.col(c), 2) for c in ("gross_profit", "gross_profit_with_slippage", "bribe", "base_fee")}
+    d = deal_rows.where(~F.col("tx_failed")).withColumns(cents).withColumns({
+        "net": F.col("gross_profit") - F.col("bribe") - F.col("base_fee"),
+        "net_with_slippage": F.col("gross_profit_with_slippage") - F.col("bribe") - F.col("base_fee"),
     })
     return d.where(F.col("net_with_slippage") <= threshold_usd).select(
-        "tx_hash", "timestamp", "chain", "host", "pair", "tx_failed", "size_usd", "gross_profit",
+        "tx_hash", "timestamp", "chain", "host", "pair", "size_usd", "gross_profit",
         "gross_profit_with_slippage", "slippage", "bribe", "base_fee", "net", "net_with_slippage",
     )
 

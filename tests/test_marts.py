@@ -113,12 +113,22 @@ def test_pnl_subtotals_add_up(marts):
     total = p.where(F.col("blockchain").isNull()).select("period_start", F.col("net").alias("t"))
     for row in leaf.join(total, "period_start").collect():
         assert _close(row["s"], row["t"])
+    # Net by hand: gross less base fee less the bribe (ETH) or the failed fees (BSC, Arbitrum).
+    vp = v.toPandas()
+    third = vp["base_fee_failed"].where(vp["blockchain"].isin(["BSC", "ARB"]), vp["bribe"])
+    assert _close(float((vp["gross_profit"] - vp["base_fee"] - third).sum()),
+                  p.where(F.col("blockchain").isNull()).agg(F.sum("net")).first()[0])
 
 
 def test_loss_alerts_match_brute_force(marts):
-    d = marts["deals"].toPandas()
-    gross = d["gross_profit_with_slippage"].where(~d["tx_failed"], 0.0)
-    expect = set(d.loc[gross - d["bribe"] - d["base_fee"] <= -10.0, "tx_hash"])
+    d = marts["deals"].where(~F.col("tx_failed")).toPandas()
+    # Python's round() is half to even, like the job's rounding to cents.
+    def cents(x):
+        return round(x * 100) / 100
+
+    net = [cents(g) - cents(b) - cents(f) for g, b, f in
+           zip(d["gross_profit_with_slippage"], d["bribe"], d["base_fee"])]
+    expect = {h for h, n in zip(d["tx_hash"], net) if n <= -10.0}
     got = {r["tx_hash"] for r in trading.loss_alerts(marts["deals"]).collect()}
     assert got == expect
 
