@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.columns import round_half_even
@@ -608,24 +608,44 @@ def opportunity_outcomes(opps: DataFrame, rivals: DataFrame, deal_rows: DataFram
         .when(~has_rival, "no rival")
         .otherwise("on_research")
     )
+    j = j.withColumn("outcome", reason)
+    # One opportunity stands for its (block, pair, side, DEX): our mined deal,
+    # else the best one not late in the block, else the best; best = highest bribe.
+    rep = Window.partitionBy("block_number", "pair", "is_dex_buying", "dex_key").orderBy(
+        (F.col("outcome") == "our_deal").desc(), (F.col("outcome") != "late_in_block").desc(),
+        F.col("bribe_usd").desc_nulls_last(), "x", "hash", "host", "setup", "timestamp",
+    )
+    j = j.withColumn("representative", F.row_number().over(rep) == 1)
     return j.select(
         "x", "hash", "timestamp", "chain", "setup", "host", "block_number", "pair", "pair_class", "source_dex",
         "is_dex_buying", "size_usd", "gross_profit", "bribe_usd", "base_fee_usd", "price_cex", "price_dex",
         "rival_hash", "rival_size_usd", "rival_bribe_usd", "rival_base_fee", "rival_dex_price", "rival_cex_price_0bps",
         "rival_flag", "rival_strategy", "last_tx_at",
-        F.coalesce(~F.col("tx_failed"), F.lit(False)).alias("traded"),
-        reason.alias("outcome"),
+        F.coalesce(~F.col("tx_failed"), F.lit(False)).alias("traded"), "outcome", "representative",
     )
 
 
 def loss_breakdown(outcomes: DataFrame) -> DataFrame:
-    """Lost opportunities per day, chain and reason: count, opportunity volume and rival volume."""
-    lost = outcomes.where(F.col("outcome") != "our_deal")
-    return lost.groupBy(F.to_date("timestamp").alias("day"), "chain", F.col("outcome").alias("reason")).agg(
+    """Per day, chain and loss reason: opportunities, their volume, rival volume and share.
+
+    Each (block, pair, side, DEX) counts once, through its representative
+    opportunity. ``share_pct`` is the reason's part of the day's and chain's
+    volume; a ``total`` row per day and chain carries the whole.
+    """
+    rep = outcomes.where(F.col("representative"))
+    keys = [F.to_date("timestamp").alias("day"), "chain"]
+    measures = [
         F.count(F.lit(1)).alias("opportunities"),
         F.coalesce(F.sum("size_usd"), F.lit(0.0)).alias("volume_usd"),
         F.coalesce(F.sum("rival_size_usd"), F.lit(0.0)).alias("rival_volume_usd"),
-    )
+    ]
+    per_reason = rep.groupBy(*keys, F.col("outcome").alias("reason")).agg(*measures)
+    totals = per_reason.groupBy("day", "chain").agg(
+        F.lit("total").alias("reason"), *[F.sum(c).alias(c) for c in ("opportunities", "volume_usd", "rival_volume_usd")])
+    both = per_reason.unionByName(totals.withColumn("opportunities", F.col("opportunities").cast("bigint")))
+    day_total = totals.select("day", "chain", F.col("volume_usd").alias("_all"))
+    return both.join(day_total, ["day", "chain"]).withColumn(
+        "share_pct", F.coalesce(F.try_divide(F.col("volume_usd") * 100.0, F.col("_all")), F.lit(0.0))).drop("_all")
 
 
 # Pairs without a usable CEX price at the venue.

@@ -141,6 +141,8 @@ def test_outcomes_keep_every_opportunity(marts):
     reasons = {r[0] for r in out.select("outcome").distinct().collect()}
     allowed = set(trading.LOSS_REASONS) | {"trading disabled", "more size", "not_fb_block"}
     assert reasons <= allowed
+    groups = out.select("block_number", "pair", "is_dex_buying", "source_dex").distinct().count()
+    assert out.where("representative").count() == groups
     traded = out.where("traded").select("hash").distinct().count()
     assert traded == marts["deals"].where(~F.col("tx_failed")).join(
         out.select(F.col("hash").alias("tx_hash")), "tx_hash", "left_semi").count()
