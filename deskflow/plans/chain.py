@@ -101,9 +101,11 @@ def settled_block_batch(txs: DataFrame, cursor: int, cap: int = 500, hold_back:
     The top-``cap`` is an ordered limit, which Spark runs as a per-partition
     top-k followed by a merge, not a global sort.
     """
-    top = txs.agg(F.max("block_number").alias("_top"))
-    cand = txs.select("block_number", "tx_hash").crossJoin(F.broadcast(top)).where(
-        (F.col("block_number") > cursor) & (F.col("block_number") <= F.col("_top") - hold_back)
+    top = txs.agg(F.max("block_number")).first()[0]
+    if top is None:
+        top = cursor
+    cand = txs.select("block_number", "tx_hash").where(
+        (F.col("block_number") > cursor) & (F.col("block_number") <= F.lit(top - hold_back))
     )
     counts = cand.groupBy("block_number").agg(F.count_distinct("tx_hash").alias("tx_count"))
     return counts.orderBy("block_number").limit(cap)

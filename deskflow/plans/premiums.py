@@ -139,20 +139,20 @@ def premium_alerts(hourly: DataFrame, rules: DataFrame) -> DataFrame:
 def missing_quote_days(quotes: DataFrame, start: date | None = None, end: date | None = None, chunk: int = 10) -> DataFrame:
     """Days on which a book had no quote, numbered into chunks of ``chunk`` for backfill.
 
-    The calendar is generated per book with ``sequence`` (no cross join); the
-    present days are removed with an anti-join on (book, day).
+    The calendar is generated per book with ``sequence`` between the first
+    and last day (two scalars read once); the present days are removed with
+    an anti-join on (book, day).
     """
     q = quotes.select(F.substring("ticker", 1, 7).alias("book"), F.to_date("timestamp").alias("day"))
-    bounds = q.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    if start is not None:
-        bounds = bounds.withColumn("_lo", F.lit(start))
-    if end is not None:
-        bounds = bounds.withColumn("_hi", F.lit(end))
+    if start is None or end is None:
+        # Two scalars, fetched once; the calendar is then built on the executors.
+        lo, hi = q.agg(F.min("day"), F.max("day")).first()
+        start = start if start is not None else lo
+        end = end if end is not None else hi
     books = q.select("book").distinct()
-    # ``bounds`` is a single row, so this join only attaches two scalars.
-    calendar = books.crossJoin(F.broadcast(bounds)).select(
-        "book", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("day")
-    )
+    if start is None or end is None:
+        return books.select("book", F.lit(None).cast("date").alias("day"), F.lit(0).alias("chunk")).limit(0)
+    calendar = books.select("book", F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("day"))
     present = q.distinct()
     missing = calendar.join(present, ["book", "day"], "left_anti")
     w = Window.partitionBy("book").orderBy("day")
