@@ -227,6 +227,11 @@ def run_fee_latency(spark: SparkSession, root: str, kind: str = "fee") -> DataFr
     return fee_latency(run_successful_hedges(spark, root), run_trade_events(spark, root), read_table(spark, root, "arb_ops"), kind)
 
 
+def run_bribe_latency(spark: SparkSession, root: str) -> DataFrame:
+    """The same latency chain for bribe payments at the venue."""
+    return run_fee_latency(spark, root, kind="bribe")
+
+
 def run_hedge_mix(spark: SparkSession, root: str) -> DataFrame:
     return hedge_mix(read_table(spark, root, "otc"))
 
@@ -316,6 +321,9 @@ FROM h JOIN e ON e.tx_hash = h.tx_hash AND e.rn = 1 LEFT JOIN a ON a.hash = h.tx
 WHERE (epoch_us(h.start) - epoch_us(e.time_app)) / 1000.0 > 0
 """
 
+BRIBE_LATENCY_SQL = FEE_LATENCY_SQL.replace("'%_mf-0%'", "'%_mb-0%'")
+
+
 HEDGE_MIX_SQL = """
 WITH o AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM otc
            WHERE user_deal_id LIKE '%-r-3%' OR user_deal_id LIKE '%-r1back%' OR user_deal_id LIKE '%-r-1%'),
