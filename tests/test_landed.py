@@ -24,7 +24,7 @@ def test_pages_unwrap_items(spark, tmp_path):
     assert rows[1]["_embedded"]["tags"][0]["name"] == "vip"
 
 
-def test_page_schema_nests_the_envelope():
+def test_page_schema_nests_the_envelope(spark):
     s = page_schema("a.b", "x int")
     assert s.simpleString() == "struct<a:struct<b:array<struct<x:int>>>>"
 
