@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.columns import clamp_uint64, hours_between
+from deskflow.operators.aggregates import funnel
 from deskflow.operators.windows import top_per_group
 from deskflow.plans.hedges import SUCCESSFUL_HEDGES_SQL, successful_hedges
 from deskflow.session import job_dir
@@ -177,29 +178,15 @@ def heartbeat_alerts(opps: DataFrame, host_rules: DataFrame, pair_rules: DataFra
 def opportunity_funnel(opps: DataFrame, trade_hedges: DataFrame) -> DataFrame:
     """Found, sent, mined and hedged opportunities per day and chain.
 
-    The hedged hashes are reduced to distinct values before the semi-join;
-    all four stages come out of one conditional aggregate.
+    The hedged hashes are reduced to distinct values before the join; each
+    stage keeps the opportunities that passed the stages before it.
     """
     hedged = trade_hedges.select(F.col("tx_hash").alias("hash")).distinct().withColumn("_hedged", F.lit(True))
     o = opps.join(hedged, "hash", "left").withColumn("day", F.to_date("timestamp"))
     sent = F.col("hash").startswith("0x")
-    mined = sent & F.col("mined")
-    hedged_c = mined & F.col("_hedged").isNotNull()
-    stages = [(1, "found", F.lit(True)), (2, "sent", sent), (3, "mined", mined), (4, "hedged", hedged_c)]
-    aggs = []
-    for i, _, cond in stages:
-        aggs.append(F.count_distinct(F.when(cond, F.col("x"))).alias(f"n{i}"))
-        aggs.append(F.coalesce(F.sum(F.when(cond, F.col("size_usd"))), F.lit(0.0)).alias(f"v{i}"))
-    g = o.groupBy("day", "chain").agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(i).alias("stage"), F.lit(name).alias("stage_name"), F.col(f"n{i}").alias("opportunities"), F.col(f"v{i}").alias("volume_usd"))
-        for i, name, _ in stages
-    ]))
-    out = g.select("day", "chain", "n1", rows)
-    return out.select(
-        "day", "chain", "stage", "stage_name", "opportunities", "volume_usd",
-        F.try_divide(F.col("opportunities") * 100.0, F.col("n1")).alias("pct_of_found"),
-    )
+    stages = [("found", F.lit(True)), ("sent", sent), ("mined", F.col("mined")), ("hedged", F.col("_hedged").isNotNull())]
+    return funnel(o, ["day", "chain"], stages, "size_usd", distinct="x", count_name="opportunities",
+                  volume_name="volume_usd", pct_name="pct_of_found")
 
 
 def _max_timestamp(df: DataFrame, column: str):

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskflow.functions.columns import round_half_even
+from deskflow.operators.aggregates import funnel
 from deskflow.operators.broadcast import broadcast_if_small
 from deskflow.operators.joins import nearest_asof
 from deskflow.operators.windows import top_per_group
@@ -685,27 +686,12 @@ def trading_funnel(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_
         ~(F.col("pair").like(NO_CEX_PRICE[0]) | F.col("pair").like(NO_CEX_PRICE[1])),
         (F.col("chain") != "ETH") | F.coalesce("fb_block", F.lit(False)),
         F.col("x").isNotNull(),
-        F.coalesce(F.col("hash").startswith("0x"), F.lit(False)),
-        F.coalesce(~F.col("tx_failed"), F.lit(False)),
-        F.coalesce(F.col("net") > 0, F.lit(False)),
+        F.col("hash").startswith("0x"),
+        ~F.col("tx_failed"),
+        F.col("net") > 0,
     ]
-    passed, cols = F.lit(True), {}
-    for i, cond in enumerate(stages):
-        passed = passed & cond
-        cols[f"_s{i}"] = passed
-    j = j.withColumns(cols)
-    g = j.groupBy(F.to_date("timestamp").alias("day"), "chain").agg(
-        *[F.count(F.when(F.col(f"_s{i}"), F.lit(1))).alias(f"n{i}") for i in range(len(stages))],
-        *[F.coalesce(F.sum(F.when(F.col(f"_s{i}"), F.col("amountUSD"))), F.lit(0.0)).alias(f"v{i}") for i in range(len(stages))],
-    )
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("stage"), F.lit(name).alias("stage_name"), F.col(f"n{i}").alias("swaps"),
-                 F.col(f"v{i}").alias("volume_usd"))
-        for i, name in enumerate(FUNNEL_STAGES)
-    ]))
-    out = g.select("day", "chain", "n0", rows)
-    return out.select("day", "chain", "stage", "stage_name", "swaps", "volume_usd",
-                      F.try_divide(F.col("swaps") * 100.0, F.col("n0")).alias("pct_of_dex"))
+    return funnel(j.withColumn("day", F.to_date("timestamp")), ["day", "chain"], list(zip(FUNNEL_STAGES, stages)),
+                  "amountUSD", count_name="swaps", volume_name="volume_usd", pct_name="pct_of_dex")
 
 
 class TradingInputs:
