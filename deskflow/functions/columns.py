@@ -58,6 +58,21 @@ def first_like(c: str | Column, cases: Sequence[tuple[str, str]]) -> Column:
     return expr
 
 
+def classify(rules: Sequence[tuple[Column, str | Column]], default: str | Column | None = None) -> Column:
+    """The label of the first (condition, label) whose condition holds, else ``default``.
+
+    A CASE WHEN chain: a null condition counts as false, so rules are tested
+    in order exactly as written.
+    """
+    def lit(v):
+        return v if isinstance(v, Column) else F.lit(v)
+
+    expr = None
+    for cond, label in rules:
+        expr = F.when(cond, lit(label)) if expr is None else expr.when(cond, lit(label))
+    return expr if default is None else expr.otherwise(lit(default))
+
+
 def wrap_native_symbols(pair_symbols: Iterable[str | Column]) -> list[Column]:
     """Map whole symbols ETH to WETH and BNB to WBNB; other symbols unchanged."""
     out = []

@@ -21,3 +21,16 @@ def top_per_group(df: DataFrame, by: Sequence[str | Column], order: Sequence[Col
 def rank_within(df: DataFrame, by: Sequence[str | Column], order: Sequence[Column], name: str) -> DataFrame:
     """Add ``row_number`` within ``by`` as column ``name``."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+
+
+def flag_preferred(df: DataFrame, by: Sequence[str | Column], tiers: Sequence[Column], order: Sequence[Column],
+                   name: str) -> DataFrame:
+    """Add boolean ``name``: true on one row per group, the first by ``tiers`` then ``order``.
+
+    Rows meeting the first tier come before the rest, then the second tier
+    decides, and so on; ``order`` (with a unique tie-breaker) picks among
+    rows equal on every tier. Every row is kept.
+    """
+    ranking = [F.coalesce(t, F.lit(False)).desc() for t in tiers] + list(order)
+    w = Window.partitionBy(*by).orderBy(*ranking)
+    return df.withColumn(name, F.row_number().over(w) == 1)

@@ -8,7 +8,6 @@ valued table adds USD size, gross profit, fees and a bribe rank per block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window

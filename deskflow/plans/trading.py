@@ -25,14 +25,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.functions.columns import round_half_even
+from deskflow.functions.columns import classify, round_half_even
 from deskflow.operators.aggregates import funnel
 from deskflow.operators.broadcast import broadcast_if_small
 from deskflow.operators.joins import nearest_asof
-from deskflow.operators.windows import top_per_group
+from deskflow.operators.windows import flag_preferred, top_per_group
 from deskflow.plans.dex import STABLECOINS, oriented_legs, sandwich_swaps, swap_strategies, token_flows, trading_config
 from deskflow.plans.dex import eth_price_per_second
 from deskflow.plans.chain import block_last_public_tx
@@ -584,39 +584,40 @@ def opportunity_outcomes(opps: DataFrame, rivals: DataFrame, deal_rows: DataFram
     theirs = F.col("rival_bribe_usd") + F.col("rival_base_fee")
     buying = F.col("is_dex_buying") == 1
     known_last = F.col("last_tx_at").isNotNull()
-    reason = (
-        F.when(F.col("tx_failed"), "our_failed_deal")
-        .when(F.col("tx_failed").isNotNull(), "our_deal")
-        .when(has_rival & (ours < theirs) & (F.col("rival_flag") == "more_than_1swap"), "more_than_1swap")
-        .when(has_rival & ~F.col("rival_flag").isin(*BENIGN_RIVAL_FLAGS), F.col("rival_flag"))
-        .when(eth & ~F.coalesce("fb_block", F.lit(True)), "not_fb_block")
-        .when(eth & F.coalesce("is_private", F.lit(False)), "private_block")
-        .when(has_rival & ((~buying & (F.col("price_cex") > F.col("rival_cex_price_0bps")))
-                           | (buying & (F.col("price_cex") < F.col("rival_cex_price_0bps")))), "not_our_market")
-        .when(known_last & (F.col("timestamp") > F.col("last_tx_at")), "late_in_block")
-        .when(eth & (F.col("fb_block").isNull() | (has_rival & (theirs == 0))), "not_txs_data")
-        .when(has_rival & (ours < theirs) & ((~buying & (F.col("price_dex") < F.col("rival_dex_price")))
-                                             | (buying & (F.col("price_dex") > F.col("rival_dex_price")))), "bad_dex_price")
-        .when(has_rival & (F.col("rival_bribe_usd") > F.col("bribe_usd")) & (F.col("base_fee_usd") > F.col("rival_base_fee"))
-              & (F.col("base_fee_usd") - F.col("rival_base_fee") > F.col("rival_bribe_usd") - F.col("bribe_usd")),
-              "overpaid_base_fee")
-        .when(has_rival & (((F.col("rival_size_usd") > F.col("size_usd") + 10_000) & (F.col("rival_bribe_usd") > F.col("bribe_usd")))
-                           | ((F.col("size_usd") > F.col("rival_size_usd")) & (theirs > ours))), "bad_cex_price")
-        .when(has_rival & known_last & (F.col("timestamp") + F.expr("interval 7 seconds") < F.col("last_tx_at"))
-              & (F.col("bribe_usd") < F.col("rival_bribe_usd")), "start_of_the_block")
-        .when(has_rival & (ours < theirs) & (F.col("gross_profit") - theirs >= F.col("size_usd") * 2 / 10_000),
-              "not_optimal_bribe")
-        .when(~has_rival, "no rival")
-        .otherwise("on_research")
-    )
+    loss_rules = [
+        (F.col("tx_failed"), "our_failed_deal"),
+        (F.col("tx_failed").isNotNull(), "our_deal"),
+        (has_rival & (ours < theirs) & (F.col("rival_flag") == "more_than_1swap"), "more_than_1swap"),
+        (has_rival & ~F.col("rival_flag").isin(*BENIGN_RIVAL_FLAGS), F.col("rival_flag")),
+        (eth & ~F.coalesce("fb_block", F.lit(True)), "not_fb_block"),
+        (eth & F.coalesce("is_private", F.lit(False)), "private_block"),
+        (has_rival & ((~buying & (F.col("price_cex") > F.col("rival_cex_price_0bps")))
+                      | (buying & (F.col("price_cex") < F.col("rival_cex_price_0bps")))), "not_our_market"),
+        (known_last & (F.col("timestamp") > F.col("last_tx_at")), "late_in_block"),
+        (eth & (F.col("fb_block").isNull() | (has_rival & (theirs == 0))), "not_txs_data"),
+        (has_rival & (ours < theirs) & ((~buying & (F.col("price_dex") < F.col("rival_dex_price")))
+                                        | (buying & (F.col("price_dex") > F.col("rival_dex_price")))), "bad_dex_price"),
+        (has_rival & (F.col("rival_bribe_usd") > F.col("bribe_usd")) & (F.col("base_fee_usd") > F.col("rival_base_fee"))
+         & (F.col("base_fee_usd") - F.col("rival_base_fee") > F.col("rival_bribe_usd") - F.col("bribe_usd")),
+         "overpaid_base_fee"),
+        (has_rival & (((F.col("rival_size_usd") > F.col("size_usd") + 10_000) & (F.col("rival_bribe_usd") > F.col("bribe_usd")))
+                      | ((F.col("size_usd") > F.col("rival_size_usd")) & (theirs > ours))), "bad_cex_price"),
+        (has_rival & known_last & (F.col("timestamp") + F.expr("interval 7 seconds") < F.col("last_tx_at"))
+         & (F.col("bribe_usd") < F.col("rival_bribe_usd")), "start_of_the_block"),
+        (has_rival & (ours < theirs) & (F.col("gross_profit") - theirs >= F.col("size_usd") * 2 / 10_000),
+         "not_optimal_bribe"),
+        (~has_rival, "no rival"),
+    ]
+    reason = classify(loss_rules, "on_research")
     j = j.withColumn("outcome", reason)
     # One opportunity stands for its (block, pair, side, DEX): our mined deal,
     # else the best one not late in the block, else the best; best = highest bribe.
-    rep = Window.partitionBy("block_number", "pair", "is_dex_buying", "dex_key").orderBy(
-        (F.col("outcome") == "our_deal").desc(), (F.col("outcome") != "late_in_block").desc(),
-        F.col("bribe_usd").desc_nulls_last(), "x", "hash", "host", "setup", "timestamp",
+    j = flag_preferred(
+        j, ["block_number", "pair", "is_dex_buying", "dex_key"],
+        [F.col("outcome") == "our_deal", F.col("outcome") != "late_in_block"],
+        [F.col("bribe_usd").desc_nulls_last(), F.col("x"), F.col("hash"), F.col("host"), F.col("setup"), F.col("timestamp")],
+        "representative",
     )
-    j = j.withColumn("representative", F.row_number().over(rep) == 1)
     return j.select(
         "x", "hash", "timestamp", "chain", "setup", "host", "block_number", "pair", "pair_class", "source_dex",
         "is_dex_buying", "size_usd", "gross_profit", "bribe_usd", "base_fee_usd", "price_cex", "price_dex",
