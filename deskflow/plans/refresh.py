@@ -1,6 +1,7 @@
 """Hourly rebuild of the trading marts for one closed hour, restartable.
 
-The marts are rebuilt in dependency order: rival swaps and deals first, then
+Only the hours around the one rebuilt are read from the sources (the time
+filters reach the Parquet scans). The marts are rebuilt in dependency order: rival swaps and deals first, then
 the hourly volumes and the opportunity outcomes, which read the stored rival
 and deal rows of that hour back. Each mart is a Parquet table partitioned by
 ``hour``; an hour's partition is replaced as a whole (dynamic partition
@@ -40,7 +41,7 @@ def refresh_trading_hour(spark: SparkSession, root: str, target_root: str, hour:
     start = hour.replace(minute=0, second=0, microsecond=0)
     end = start + timedelta(hours=1)
     tag = _tag(start)
-    inputs = TradingInputs(spark, root)
+    inputs = TradingInputs(spark, root, window=(start, end))
 
     def stored(name: str) -> DataFrame:
         # The schema comes from the plan (analysis only), so an hour without rows reads as empty.

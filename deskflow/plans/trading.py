@@ -695,17 +695,38 @@ def trading_funnel(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_
                   "amountUSD", count_name="swaps", volume_name="volume_usd", pct_name="pct_of_dex")
 
 
+# How far around a time window the sources are read, so that every row inside
+# the window still sees everything it depends on: swaps, opportunities,
+# transactions, sightings and timing events of the neighbouring hour, and
+# venue records (hedges, fees, later corrections) up to a day after.
+SOURCE_SLACK = timedelta(hours=1)
+VENUE_SLACK = timedelta(hours=24)
+
+
 class TradingInputs:
-    """The shared intermediate frames of the trading marts, built once per run."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.arb_ops = read_table(spark, root, "arb_ops")
-        self.swaps = read_table(spark, root, "swaps")
-        self.txs = read_table(spark, root, "txs")
-        self.otc = read_table(spark, root, "otc")
-        self.config = trading_config(read_table(spark, root, "config_docs"))
-        self.metric_records = read_table(spark, root, "metric_records")
-        self.mempool_log = read_table(spark, root, "mempool_log")
+    """The shared intermediate frames of the trading marts, built once per run.
+
+    With ``window=(start, end)`` every source is read only around that span;
+    the time filters reach the Parquet scans, so an hourly rebuild reads a
+    few hours of data however long the tables grow. Marts built from such
+    inputs are exact for rows inside the window.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, window: tuple[datetime, datetime] | None = None):
+        def read(name: str, ts: str | None = None, after: timedelta = SOURCE_SLACK) -> DataFrame:
+            df = read_table(spark, root, name)
+            if window is not None and ts is not None:
+                lo, hi = window
+                df = df.where((F.col(ts) >= F.lit(lo - SOURCE_SLACK)) & (F.col(ts) < F.lit(hi + after)))
+            return df
+
+        self.arb_ops = read("arb_ops", "timestamp")
+        self.swaps = read("swaps", "block_timestamp")
+        self.txs = read("txs", "block_timestamp")
+        self.otc = read("otc", "ts", VENUE_SLACK)
+        self.config = trading_config(read("config_docs"))
+        self.metric_records = read("metric_records", "time_app")
+        self.mempool_log = read("mempool_log", "received_at")
         self._frames: dict[str, DataFrame] = {}
 
     def _once(self, name: str, build) -> DataFrame:

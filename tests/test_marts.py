@@ -8,14 +8,14 @@ totals are conserved, and a hand-built route is ordered correctly.
 
 import math
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskflow.plans import blocks, refresh, sales, trading
 from tests.conftest import data_root
-from tests.oracle import duck
+from tests.oracle import duck, spark_rows
 
 ROOTS = [data_root("sf0.01"), os.path.join(os.environ["TEST_DATA_DIR"], "odd")]
 IDS = ["sf0.01", "odd"]
@@ -211,11 +211,25 @@ def test_lead_response_first_call_matches_brute_force(spark, root):
 
 def test_refresh_is_restartable(spark, tmp_path):
     root = data_root("sf0.01")
-    hour = refresh.last_closed_hour(spark.read.parquet(f"{root}/arb_ops.parquet"))
+    full = trading.TradingInputs(spark, root)
+    # The busiest hour for deals, so that every mart has rows to compare.
+    hour = full.deals().groupBy(F.date_trunc("hour", "timestamp").alias("h")).count().orderBy(
+        F.col("count").desc(), "h").first()["h"]
+    end = hour + timedelta(hours=1)
     target = str(tmp_path / "marts")
     first = {r["model"]: r["rows"] for r in refresh.refresh_trading_hour(spark, root, target, hour).collect()}
-    again = {r["model"]: (r["rows"], r["done_at"]) for r in refresh.refresh_trading_hour(spark, root, target, hour).collect()}
-    assert set(first) == set(refresh.MODELS) and {k: v[0] for k, v in again.items()} == first
-    end = hour.replace(minute=0) + (datetime(2000, 1, 1, 1) - datetime(2000, 1, 1))
-    rivals = trading.TradingInputs(spark, root).rivals().where((F.col("timestamp") >= hour) & (F.col("timestamp") < end))
-    assert first["rival_swaps"] == rivals.count()
+    again = {r["model"]: r["rows"] for r in refresh.refresh_trading_hour(spark, root, target, hour).collect()}
+    assert set(first) == set(refresh.MODELS) and again == first and first["deals"] > 0
+
+    # The hour's rows, built from the whole tables, equal what the windowed rebuild stored.
+    def in_hour(df):
+        return df.where((F.col("timestamp") >= hour) & (F.col("timestamp") < end))
+
+    def stored(name):
+        return spark.read.parquet(f"{target}/{name}").drop("hour")
+
+    assert first["rival_swaps"] == in_hour(full.rivals()).count()
+    deals = stored("deals")
+    assert sorted(spark_rows(deals)) == sorted(spark_rows(in_hour(full.deals()).select(deals.columns)))
+    outcomes = in_hour(full.outcomes()).select("x", "hash", "host", "outcome", "representative")
+    assert sorted(spark_rows(stored("opportunity_outcomes").select(outcomes.columns))) == sorted(spark_rows(outcomes))
