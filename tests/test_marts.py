@@ -233,3 +233,14 @@ def test_refresh_is_restartable(spark, tmp_path):
     assert sorted(spark_rows(deals)) == sorted(spark_rows(in_hour(full.deals()).select(deals.columns)))
     outcomes = in_hour(full.outcomes()).select("x", "hash", "host", "outcome", "representative")
     assert sorted(spark_rows(stored("opportunity_outcomes").select(outcomes.columns))) == sorted(spark_rows(outcomes))
+
+
+def test_status_path_orders_first_reach(spark):
+    # Made-up status changes of two leads; lead 1 returns to a status it had reached.
+    rows = [("e1", "status", "lead", 1, 100, 10), ("e2", "status", "lead", 1, 200, 20), ("e3", "status", "lead", 1, 300, 10),
+            ("e4", "status", "lead", 1, 400, 30), ("e5", "status", "lead", 2, 50, 20), ("e6", "message", "lead", 2, 60, None)]
+    split = spark.createDataFrame(rows, "id string, kind string, entity_type string, entity_id long, created_at long, "
+                                        "status_after long")
+    got = {r["lead_id"]: (r["status_path"], r["status_path_text"], r["status_changes"])
+           for r in sales.status_paths(split).collect()}
+    assert got == {1: ([10, 20, 30], "10 > 20 > 30", 4), 2: ([20], "20", 1)}
