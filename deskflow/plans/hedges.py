@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions.columns import first_like, like_any, ms_between, parse_double_text, round_half_even
+from deskflow.operators.joins import nearest_asof
 from deskflow.operators.windows import top_per_group
 from deskflow.sources.tables import read_table
 
@@ -69,7 +70,14 @@ def hedge_latency(hedges: DataFrame, events: DataFrame, otc: DataFrame, arb_ops:
         "tx_hash", "block_height", F.col("instance").alias("event_instance"),
         F.col("time_app").alias("tx_sent_at"), F.col("time_delta").alias("tx_sent_ms"),
     )
-    pairs = trade.join(starts, "tx_hash").withColumn(
+    start_order = [F.col(c).asc_nulls_last() for c in ("event_instance", "block_height", "tx_sent_ms")]
+    # Each request is matched to the HttpStart nearest in time within its
+    # transaction (an as-of search, not every request against every start);
+    # starts at one instant are first cut to the one the tie order prefers.
+    timed = top_per_group(starts.where(F.col("tx_sent_at").isNotNull()), ["tx_hash", "tx_sent_at"], start_order)
+    nearest = nearest_asof(trade.where(F.col("hedge_start").isNotNull()), timed, ["tx_hash"],
+                           "hedge_start", "tx_sent_at", ["block_height", "event_instance", "tx_sent_ms"])
+    pairs = nearest.where(F.col("tx_sent_at").isNotNull()).withColumn(
         "_gap", F.abs(F.unix_micros("tx_sent_at") - F.unix_micros("hedge_start"))
     )
     # Remaining ties prefer answered hedges and known values: nulls sort last.
@@ -78,7 +86,15 @@ def hedge_latency(hedges: DataFrame, events: DataFrame, otc: DataFrame, arb_ops:
             "_gap", "tx_sent_at", "hedge_start", "finish", "event_instance",
             "block_height", "tx_sent_ms", "setup", "chain",
         )
+    ]).drop("_gap")
+    # A transaction whose requests or starts all lack a time has no distance
+    # to rank by; its earliest start and earliest request still make its row.
+    untimed = trade.join(best.select("tx_hash"), "tx_hash", "left_anti")
+    first_start = top_per_group(starts, ["tx_hash"], [F.col("tx_sent_at").asc_nulls_last(), *start_order])
+    first_hedge = top_per_group(untimed, ["tx_hash"], [
+        F.col(c).asc_nulls_last() for c in ("hedge_start", "finish", "setup", "chain")
     ])
+    best = best.unionByName(first_hedge.join(first_start, "tx_hash"))
     best = best.withColumn("answer_ms", ms_between("hedge_start", "finish"))
 
     tx_keys = ["tx_hash", "block_height", "instance"]
