@@ -54,11 +54,17 @@ def successful_hedges(http_dumps: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(events: DataFrame, keys, name: str, value: str = "time_delta") -> DataFrame:
-    """Per key, ``value`` of the earliest event (ties: smallest value)."""
-    return events.groupBy(*keys).agg(
-        F.min(F.struct(F.col("time_app"), F.col(value).alias("v"))).getField("v").alias(name)
-    )
+def _earliest(events: DataFrame, keys, wanted: dict[str, tuple[str, str]]) -> DataFrame:
+    """Per key, for each ``name: (event, value)``, ``value`` of the earliest such event.
+
+    Ties on time go to the smallest value. All events share one scan and one
+    aggregation: each output is a conditional minimum over its own event.
+    """
+    names = sorted({ev for ev, _ in wanted.values()})
+    return events.where(F.col("event").isin(*names)).groupBy(*keys).agg(*[
+        F.min(F.when(F.col("event") == ev, F.struct(F.col("time_app"), F.col(value).alias("v")))).getField("v").alias(name)
+        for name, (ev, value) in wanted.items()
+    ])
 
 
 def hedge_latency(hedges: DataFrame, events: DataFrame, otc: DataFrame, arb_ops: DataFrame) -> DataFrame:
@@ -98,12 +104,14 @@ def hedge_latency(hedges: DataFrame, events: DataFrame, otc: DataFrame, arb_ops:
     best = best.withColumn("answer_ms", ms_between("hedge_start", "finish"))
 
     tx_keys = ["tx_hash", "block_height", "instance"]
-    found = _earliest(events.where(F.col("event") == "FoundTrade"), tx_keys, "trade_found_ms")
-    courier = _earliest(events.where(F.col("event") == "SendOtc"), tx_keys, "courier_ms")
+    per_tx = _earliest(events, tx_keys, {
+        "trade_found_ms": ("FoundTrade", "time_delta"), "courier_ms": ("SendOtc", "time_delta"),
+    })
     blk_keys = ["block_height", "instance"]
-    p_start = _earliest(events.where(F.col("event") == "ParseHash"), blk_keys, "parse_start_ms")
-    p_done = _earliest(events.where(F.col("event") == "ParseDone"), blk_keys, "parse_done_ms")
-    log_rx = _earliest(events.where(F.col("event") == "NetworkDelay"), blk_keys, "log_received_ms", value="value")
+    per_block = _earliest(events, blk_keys, {
+        "parse_start_ms": ("ParseHash", "time_delta"), "parse_done_ms": ("ParseDone", "time_delta"),
+        "log_received_ms": ("NetworkDelay", "value"),
+    })
 
     otc_rows = otc.where(like_any("user_deal_id", ["%-r-3%", "%-r1back%"]))
     latest_otc = top_per_group(
@@ -115,8 +123,7 @@ def hedge_latency(hedges: DataFrame, events: DataFrame, otc: DataFrame, arb_ops:
     hosts = arb_ops.groupBy(F.col("hash").alias("tx_hash")).agg(F.max("host").alias("bot_host"))
 
     out = best.withColumn("instance", F.col("event_instance"))
-    out = out.join(found, tx_keys, "left").join(courier, tx_keys, "left")
-    out = out.join(p_start, blk_keys, "left").join(p_done, blk_keys, "left").join(log_rx, blk_keys, "left")
+    out = out.join(per_tx, tx_keys, "left").join(per_block, blk_keys, "left")
     out = out.join(latest_otc, "tx_hash", "left").join(hosts, "tx_hash", "left")
     zero = F.lit(0.0)
     return out.select(
