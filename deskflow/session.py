@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,11 +64,5 @@ def _set_context_checkpoint(spark: SparkSession, path: str) -> None:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A new folder below the shared folder for one run of one job."""
-    base = os.path.join(shared_dir(spark), name)
-    if "://" in base and not base.startswith("file:"):
-        import uuid
-
-        return f"{base}/run-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=base)
+    """The path of a new folder below the shared folder for one run of one job; Spark makes it on the first write."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
