@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Texts whose words are held at once.
+_AT_ONCE = 500
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -25,11 +27,17 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     Words are separated by ASCII white space, A-Z are lower-cased. A text of fewer
     words is one shingle, a text without words or null has none.
     """
+    for start in range(0, len(texts), _AT_ONCE):
+        yield from _shingle_sets(texts.slice(start, _AT_ONCE), width)
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     filled = pc.greater(pc.binary_length(trimmed), 0).to_numpy(zero_copy_only=False)
     lists = pc.ascii_split_whitespace(trimmed)
     words = lists.flatten().dictionary_encode()
     if not len(words):
+        yield from [np.zeros(0, np.uint64)] * len(texts)
         return
     each = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
     h = each[words.indices.to_numpy()]

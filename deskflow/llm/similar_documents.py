@@ -40,7 +40,7 @@ MARK_BITS = 26
 #: At most so many shingles are marked as frequent, the most frequent ones first.
 MARKED = 1 << 20
 #: Shingles that a task gathers before it passes on their counts.
-GATHERED = 4_000_000
+GATHERED = 1_000_000
 
 
 def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
