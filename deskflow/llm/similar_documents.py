@@ -136,22 +136,29 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent: np.ndarray)
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents whose full sets are similar enough."""
+    """The stored ``pairs`` (a, b) of documents whose full sets are similar enough.
+
+    Sets of ``b`` go straight to where their partner's set is, so each moves once.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [s.view(np.int64) for s in shingle_sets(batch["text"], width)]
-            yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "h": pa.array(held, pa.list_(pa.int64()))})
+            yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "h": pa.array(held, pa.list_(pa.int64()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def held_by(side: str) -> DataFrame:
-        ids = sized(cut(pairs.select(F.col(side).alias("doc_id")).distinct()))
-        return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(sets, f"id {kind}, h array<long>").toDF(side, f"set_{side}")
+    def held_by(side: str, asked: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").alias(side), "text").join(sized(asked), side)
+        return texts.select("a", "b", "text").mapInArrow(sets, f"a {kind}, b {kind}, h array<long>")
 
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    enough = both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent
-    return pairs.join(held_by("a"), "a").join(held_by("b"), "b").where(enough).select("a", "b").distinct()
+    firsts = cut(pairs.select("a").distinct()).withColumn("b", F.col("a"))
+    both = F.size(F.array_intersect("x.h", "y.h"))
+    enough = both * 100 >= (F.size("x.h") + F.size("y.h") - both) * percent
+    return (
+        held_by("a", firsts).alias("x").join(held_by("b", pairs).alias("y"), F.col("x.a") == F.col("y.a"))
+        .where(enough).select("y.a", "y.b")
+    )
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -176,10 +183,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         need = (col(x, "n") + col(y, "n")) * percent / (100 + percent)
         return F.least(col(x, "n") - col(x, "at"), col(y, "n") - col(y, "at")) >= need - 1e-6
 
-    front = places.groupBy("h").agg(F.min("at").alias("at"))
-    hubs = (
-        places.join(front, ["h", "at"]).groupBy("h").agg(F.min("g").alias("g")).join(places, ["h", "g"]).select("h", "g", "n", "at")
-    )
+    front = places.groupBy("h").agg(F.min(F.struct("at", "g", "n")).alias("first"))
+    hubs = front.select("h", "first.g", "first.n", "first.at")
     starred = (
         hubs.alias("x").join(places.alias("y"), "h").where(F.col("x.g") != F.col("y.g")).where(can_be_similar("x", "y"))
         .select(F.col("x.g").alias("a"), F.col("y.g").alias("g")).distinct()
