@@ -13,8 +13,12 @@ for their members while candidates are sought.
    is compared with the others that hold it. In a family of near copies this
    joins most members with as many comparisons as members.
 4. Other pairs of groups that share a prefix shingle are compared only if their
-   sizes and the shingle's places allow enough overlap, and only where their
-   members aren't in one component yet.
+   sizes, the shingle's places and the parities of their sets allow enough
+   overlap, and only where their members aren't in one component yet.
+
+The parities are 64 bits, each telling whether the set holds an odd number of
+shingles of one class. Every bit in which two sets differ stands for a shingle that
+only one of them holds, which bounds what they can share.
 
 All comparisons are exact, of the full sets. Texts that are null or without words
 have no shingles and are similar to nothing. Rows that share an id count as one
@@ -109,7 +113,7 @@ def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size ``n``, 128 bits ``a`` and ``b`` that name the set, its prefix, and a hash of that."""
+    """Per document: set size ``n``, 128 bits ``a`` and ``b`` that name the set, its parities ``bits``, its prefix, and a hash of that."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,17 +125,18 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent: np.ndarray)
                 often = (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 prefix = np.concatenate([s[~often], s[often]])[: len(s) - -(-percent * len(s) // 100) + 1]
                 sizes.append(len(s))
-                names.append((s.sum(), mixed(s).sum(), mixed(prefix + np.arange(len(prefix), dtype=np.uint64)).sum()))
+                key = mixed(prefix + np.arange(len(prefix), dtype=np.uint64)).sum()
+                names.append((s.sum(), mixed(s).sum(), key, np.bitwise_xor.reduce(np.uint64(1) << (s & np.uint64(63)))))
                 prefixes.append(prefix.view(np.int64))
-            a, b, key = np.array(names, np.uint64).reshape(-1, 3).view(np.int64).T
+            a, b, key, bits = np.array(names, np.uint64).reshape(-1, 4).view(np.int64).T
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n": pa.array(sizes, pa.int64()), "a": pa.array(a), "b": pa.array(b),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64())), "key": pa.array(key),
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())), "key": pa.array(key), "bits": pa.array(bits),
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        signed, f"doc_id {kind}, n long, a long, b long, prefix array<long>, key long"
+        signed, f"doc_id {kind}, n long, a long, b long, prefix array<long>, key long, bits long"
     )
 
 
@@ -169,44 +174,53 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     signatures = cut(_signatures(docs, width, percent, _frequent(docs, width)))
     filled = signatures.where("n > 0 and doc_id is not null")
-    copies = cut(filled.groupBy("n", "a", "b", "key").agg(F.min("doc_id").alias("rep")))
+    copies = cut(filled.groupBy("n", "a", "b", "key").agg(F.min("doc_id").alias("rep"), F.any_value("bits").alias("bits")))
     groups = cut(filled.groupBy("n", "key").agg(F.min("doc_id").alias("g"), F.any_value("prefix").alias("prefix")))
-    members = cut(copies.join(groups.select("n", "key", "g"), ["n", "key"]).select("g", "rep"))
+    members = cut(copies.join(groups.select("n", "key", "g"), ["n", "key"]).select("g", "rep", "bits"))
 
     places = groups.select("g", "n", F.posexplode("prefix").alias("at", "h"))
     meeting = places.groupBy("h").agg(F.count("*").alias("groups")).where("groups > 1").select("h")
     places = cut(places.join(meeting, "h"))
 
+    def needed(sizes: Column) -> Column:
+        """The overlap that two sets of together ``sizes`` shingles must have."""
+        return sizes * percent / (100 + percent) - 1e-6
+
     def can_be_similar(x: str, y: str) -> Column:
         """Whether enough can overlap if the shingle is the first that both hold."""
         col = lambda side, name: F.col(f"{side}.{name}")
-        need = (col(x, "n") + col(y, "n")) * percent / (100 + percent)
-        return F.least(col(x, "n") - col(x, "at"), col(y, "n") - col(y, "at")) >= need - 1e-6
+        return F.least(col(x, "n") - col(x, "at"), col(y, "n") - col(y, "at")) >= needed(col(x, "n") + col(y, "n"))
 
     front = places.groupBy("h").agg(F.min(F.struct("at", "g", "n")).alias("first"))
     hubs = front.select("h", "first.g", "first.n", "first.at")
     starred = (
         hubs.alias("x").join(places.alias("y"), "h").where(F.col("x.g") != F.col("y.g")).where(can_be_similar("x", "y"))
         .select(F.col("x.g").alias("a"), F.col("y.g").alias("g")).distinct()
-        .join(members, "g").select("a", F.col("rep").alias("b"))
+        .join(members.drop("bits"), "g").select("a", F.col("rep").alias("b"))
         .union(members.where("g != rep").select("g", "rep"))
     )
     starred = cut(starred.distinct())
     links = cut(_verified(docs, starred, width, percent))
 
     joined = connected_components(links).withColumnRenamed("id", "rep")
-    members = cut(members.join(joined, "rep", "left").select("g", "rep", F.coalesce("component", "rep").alias("c")))
-    spread = members.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high"))
+    members = cut(members.join(joined, "rep", "left").select("g", "rep", F.coalesce("component", "rep").alias("c"), "bits"))
+    # Bits of "same" are equal in all members of a group, so that they hold for each.
+    spread = members.groupBy("g").agg(
+        F.min("c").alias("low"), F.max("c").alias("high"), F.bit_and("bits").alias("bits"),
+        F.bitwise_not(F.bit_and("bits").bitwiseXOR(F.bit_or("bits"))).alias("same"),
+    )
     spread_places = places.join(spread, "g")
     apart = (F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low"))
+    only_one = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits")).bitwiseAND(F.col("x.same")).bitwiseAND(F.col("y.same")))
+    sizes = F.col("x.n") + F.col("y.n")
     near = (
         spread_places.alias("x").join(spread_places.alias("y"), "h")
-        .where((F.col("x.g") < F.col("y.g")) & apart & can_be_similar("x", "y"))
+        .where((F.col("x.g") < F.col("y.g")) & apart & can_be_similar("x", "y") & ((sizes - only_one) / 2 >= needed(sizes)))
         .select(F.col("x.g").alias("x"), F.col("y.g").alias("y")).distinct()
         .union(spread.where("low != high").select("g", "g"))
     )
     rest = (
-        near.join(members.toDF("x", "a", "ca"), "x").join(members.toDF("y", "b", "cb"), "y")
+        near.join(members.drop("bits").toDF("x", "a", "ca"), "x").join(members.drop("bits").toDF("y", "b", "cb"), "y")
         .where("ca != cb and (x != y or a < b)").select("a", "b")
         .join(starred, ["a", "b"], "left_anti").join(starred.toDF("b", "a"), ["a", "b"], "left_anti")
     )
