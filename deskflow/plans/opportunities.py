@@ -32,6 +32,8 @@ LIQUID_PAIRS = (
     "WETHWBTC", "BTCUSDC", "WBTCUSDC", "WBTCUSDT", "BTCUSDT", "BTCDAI", "ETHUSDT", "ETHBTC",
     "ETHWBTC", "ETHUSDC", "ETHDAI", "BNBUSDT", "BNBUSDC",
 )
+# How far back each copy looks again for rows that were delivered late.
+COPY_OVERLAP = timedelta(hours=6)
 # DEX name given to Arbitrum rows that arrive without one.
 ARB_DEFAULT_DEX = "uniswap_V3_500"
 
@@ -58,7 +60,7 @@ def copy_arb_ops_increment(spark: SparkSession, arb_ops: DataFrame, target: str,
 
     return copy_increment(
         spark, arb_ops, target, cursor_col="inserted_at", shape=shape,
-        compare=ARB_OPS_COLUMNS, partition_col="day", upto=upto, overlap=timedelta(seconds=0),
+        compare=ARB_OPS_COLUMNS, partition_col="day", upto=upto, overlap=COPY_OVERLAP,
     )
 
 
