@@ -38,11 +38,13 @@ def block_last_public_tx(txs: DataFrame, mempool_log: DataFrame, node_limit: int
                          window_s: int = PUBLIC_WINDOW_S) -> DataFrame:
     """Per block, the latest first public sighting among its transactions.
 
+    A block that carries several times counts with the earliest.
+
     Sightings count from nodes below ``node_limit`` within ``window_s``
     seconds up to the block time. A block with none is private.
     """
-    blocks = txs.select("block_number", "block_timestamp").distinct()
-    block_txs = txs.select("block_number", "block_timestamp", F.col("tx_hash").alias("hash")).distinct()
+    blocks = txs.groupBy("block_number").agg(F.min("block_timestamp").alias("block_timestamp"))
+    block_txs = txs.select("block_number", F.col("tx_hash").alias("hash")).distinct().join(blocks, "block_number")
     seen = mempool_log.where(F.col("node_id") < node_limit).select("hash", "received_at").distinct()
     within = block_txs.join(seen, "hash").where(
         (F.col("received_at") >= F.col("block_timestamp") - F.expr(f"interval {window_s} seconds"))
@@ -66,7 +68,7 @@ def tx_inclusion_delay(txs: DataFrame, first_seen: DataFrame) -> DataFrame:
 
 def block_fee_summary(txs: DataFrame, mempool_log: DataFrame) -> DataFrame:
     """Per block: transaction mix, fees, burnt base fee, bribes and public visibility."""
-    t = txs.distinct()
+    t = txs.dropDuplicates(["block_number", "tx_hash"])
     seen = mempool_log.where(~is_epoch("received_at")).select(F.col("hash").alias("tx_hash")).distinct().withColumn(
         "_seen", F.lit(True)
     )
@@ -159,8 +161,8 @@ FROM mempool_log WHERE epoch_us(received_at) <> 0 GROUP BY hash
 """
 
 BLOCK_LAST_PUBLIC_TX_SQL = """
-WITH b AS (SELECT DISTINCT block_number, block_timestamp FROM txs),
-t AS (SELECT DISTINCT block_number, block_timestamp, tx_hash FROM txs),
+WITH b AS (SELECT block_number, min(block_timestamp) AS block_timestamp FROM txs GROUP BY block_number),
+t AS (SELECT DISTINCT block_number, b.block_timestamp, tx_hash FROM txs JOIN b USING (block_number)),
 f AS (SELECT t.block_number, t.tx_hash, min(m.received_at) AS first_at
       FROM t JOIN mempool_log m ON m.hash = t.tx_hash AND m.node_id < 50
        AND m.received_at BETWEEN t.block_timestamp - INTERVAL 15 SECOND AND t.block_timestamp
@@ -180,7 +182,7 @@ FROM t JOIN f ON f.hash = t.tx_hash
 """
 
 BLOCK_FEE_SUMMARY_SQL = """
-WITH t AS (SELECT DISTINCT * FROM txs),
+WITH t AS (SELECT DISTINCT ON (block_number, tx_hash) * FROM txs),
 s AS (SELECT DISTINCT hash FROM mempool_log WHERE epoch_us(received_at) <> 0),
 j AS (SELECT t.*, s.hash IS NOT NULL AS seen, lower(t.sender) = lower(t.miner) AS by_miner
       FROM t LEFT JOIN s ON s.hash = t.tx_hash)

@@ -55,7 +55,7 @@ def refresh_trading_hour(spark: SparkSession, root: str, target_root: str, hour:
             return _between(inputs.deals(), "timestamp", start, end)
         opps = _between(inputs.opps(), "timestamp", start, end)
         if name == "trading_volumes":
-            return trading_volumes(stored("rival_swaps"), opps, stored("deals"), inputs.paths(), inputs.fb_blocks())
+            return trading_volumes(_between(inputs.market(), "timestamp", start, end), opps, stored("deals"), inputs.paths(), inputs.fb_blocks())
         rivals = _between(inputs.rivals(), "timestamp", start, end + NEXT_BLOCK_SLACK)
         return opportunity_outcomes(opps, rivals, stored("deals"), inputs.fb_blocks(),
                                     block_last_public_tx(inputs.txs, inputs.mempool_log))

@@ -1,14 +1,13 @@
 """The desk's trading marts: rival swaps, deals, hourly volumes and the reports on them.
 
-* ``classify_swaps`` orients every Ethereum and Arbitrum swap leg into base
-  and quote, tags it against the bot's configured pools and attaches the
-  transaction's token flows and strategy.
-* ``rival_swaps`` keeps the legs on the bot's pools and the graph and
-  dex-dex trades of others, priced in USD with the ETH price of the nearest
-  second of the same hour, with a reason flag and the break-even CEX price.
-* ``deals`` has one row per transaction the bot sent: mined ones (found in
-  the swaps) and failed ones (only fees at the OTC venue), with fees, hedge
-  price, slippage, three gross profits and the delay since the block arrived.
+* ``classify_swaps`` orients every swap leg into base and quote, tags it
+  against the bot's configured pools and attaches the transaction's token
+  flows and strategy.
+* ``market_swaps`` prices the legs that matter to the bot, with costs and the
+  CEX price at which the trader broke even; ``rival_swaps`` leaves out the
+  bot's own.
+* ``deals`` has one row per transaction the bot sent, with what it cost and
+  earned and who else took the market in the next block.
 * ``trading_volumes`` merges hourly DEX volume on the bot's pools, the
   opportunity and tradable volume and the traded volume and fees.
 * The reports (P&L, conversion and loss alerts) read ``trading_volumes`` and
@@ -28,7 +27,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.functions.columns import classify, round_half_even
+from deskflow.functions.columns import classify, ms_between, round_half_even
 from deskflow.operators.aggregates import funnel
 from deskflow.operators.broadcast import broadcast_if_small
 from deskflow.operators.joins import nearest_asof
@@ -36,31 +35,12 @@ from deskflow.operators.windows import flag_preferred, top_per_group
 from deskflow.plans.dex import STABLECOINS, oriented_legs, sandwich_swaps, swap_strategies, token_flows, trading_config
 from deskflow.plans.dex import eth_price_per_second
 from deskflow.plans.chain import block_last_public_tx
-from deskflow.plans.opportunities import arb_opportunities
+from deskflow.plans.hedges import deal_hedge_fees
+from deskflow.plans.opportunities import LIQUID_PAIRS, arb_opportunities
 from deskflow.sources.tables import read_table
 
-# Block builders whose blocks the bot can land in (lower-case miner addresses).
-BUILDERS = (
-    "0xf2f5c73fa04406b1995e397b55c24ab1f3ea726c",
-    "0x95222290dd7278aa3ddd389cc1e1d165cc4bafe5",
-    "0x690b9a9e9aa1c9db991c7721a92d351db4fac990",
-    "0x4838b106fce9647bdf1e7877bf73ce8b0bad5f97",
-    "0xdafea492d9c6733ae3d56b7ed1adb60692c98bc5",
-    "0x1f9090aae28b8a3dceadf281b0f12828e676c326",
-    "0xc15d2ba418631fc6c90f61fe4dd9a49229bd514f",
-)
-# DEX pairs (base then quote, wrapped symbols) the desk counts as liquid.
-LIQUID_DEX_PAIRS = (
-    "ARBWETH", "WETHUSDC", "WETHUSDT", "WETHDAI", "WETHWBTC", "WBTCUSDT", "WBTCUSDC", "WBTCDAI",
-    "WBNBUSDT", "WBNBUSDC", "WBNBETH",
-)
 # Quote preference when orienting a leg: stablecoins, then WBTC, then WETH.
 QUOTE_ORDER = (STABLECOINS, ("WBTC",), ("WETH",))
-# Venue pairs whose price is quoted inverted (base per quote) and is turned over.
-INVERTED_VENUE_PAIRS = (
-    "WBTCETH", "DAIETH", "USDTETH", "USDCETH", "USDCWBTC", "USDTWBTC", "ETHNEXO", "ETHRLC", "ETHAAVE",
-    "ETHMATIC", "ETHAPE", "ETHLDO",
-)
 # Block-level events a host logs when a new block reaches it.
 BLOCK_EVENTS = ("NetworkDelay", "ParseHash", "ParseDone")
 ALGO_FEE_RATE = 0.0002
@@ -69,6 +49,16 @@ LOSS_ALERT_USD = -10.0
 CONVERSION_SHARE = 0.02
 
 
+def plain_symbol(symbol: Column) -> Column:
+    """Opportunities write ETH and BNB unwrapped; swaps hold the wrapped tokens."""
+    return F.regexp_replace(symbol, "^W(ETH|BNB)$", "$1")
+
+
+def dex_key(name: Column) -> Column:
+    """One name per exchange and version: ``uniswap_v3_ETH``, ``uniswap_V3_500`` and ``UniswapV3`` are ``univ3``."""
+    return F.regexp_replace(F.regexp_replace(F.lower(name), "_(eth|bsc|arb|[0-9]+)$", ""), "_|swap", "")
+
+
 def _chain_of(dex: Column) -> Column:
     return F.when(dex.contains("ETH"), "ETH").when(dex.contains("BSC"), "BSC").when(dex.contains("ARB"), "ARB").otherwise("")
 
@@ -95,7 +85,7 @@ def pool_config(config: DataFrame) -> DataFrame:
 
 
 def classify_swaps(swaps: DataFrame, config: DataFrame, bots: Sequence[str] = (),
-                   chains: Sequence[str] = ("ETH", "ARB")) -> DataFrame:
+                   chains: Sequence[str] = ("ETH", "BSC", "ARB")) -> DataFrame:
     """Every distinct swap leg of ``chains``, oriented and tagged.
 
     Base and quote follow the quote preference; ``dex_side`` is 'B' when the
@@ -115,9 +105,9 @@ def classify_swaps(swaps: DataFrame, config: DataFrame, bots: Sequence[str] = ()
         F.when(F.col("_qs") == "out", F.col("amount_in")).otherwise(F.col("amount_out")).alias("size_base"),
         _chain_of(F.col("dex")).alias("chain"),
     )
-    legs = legs.withColumn("pair", F.concat("symbol_base", "symbol_quote")).withColumns({
+    legs = legs.withColumn("pair", F.concat(plain_symbol(F.col("symbol_base")), plain_symbol(F.col("symbol_quote")))).withColumns({
         "dex_side": F.when(F.col("symbol_out") == F.col("symbol_base"), "B").otherwise("S"),
-        "pair_type": F.when(F.col("pair").isin(*LIQUID_DEX_PAIRS), "Liquid").otherwise("Illiquid"),
+        "pair_type": F.when(F.col("pair").isin(*LIQUID_PAIRS), "Liquid").otherwise("Illiquid"),
     })
     pools = broadcast_if_small(pool_config(config))
     j = legs.join(pools, "pool_id", "left")
@@ -128,74 +118,73 @@ def classify_swaps(swaps: DataFrame, config: DataFrame, bots: Sequence[str] = ()
         .when(F.col("size_quote") > F.col("max_size"), "more")
         .otherwise("between")
     )
-    base_dex = F.regexp_replace(F.regexp_replace("dex", "ARB", "_"), "ETH", "_")
     j = j.withColumns({
         "our_pools": ours,
         "size_match": size_match,
-        "internal_dex_name": F.lower(F.concat(base_dex, F.coalesce(F.col("fee_tier").cast("string"), F.lit("")))),
+        "dex_key": dex_key(F.col("dex")),
     })
     flows = token_flows(swaps)
     strategies = swap_strategies(flows, sandwich_swaps(swaps, bots)).select("tx_hash", "strategy")
     return j.join(flows, "tx_hash", "left").join(strategies, "tx_hash", "left")
 
 
-def rival_swaps(classified: DataFrame, txs: DataFrame, arb_ops: DataFrame, builders: Sequence[str] = BUILDERS) -> DataFrame:
-    """Legs on the bot's pools, or of graph and dex-dex trades, with costs and a loss flag.
+def market_swaps(classified: DataFrame, txs: DataFrame, arb_ops: DataFrame, fb_blocks: DataFrame) -> DataFrame:
+    """Legs on the bot's pools and legs of graph and dex-dex trades, with costs and what kept the bot away.
 
-    Costs are priced with the ETH price of the nearest second in the same
-    hour. The flag names the first reason that applies: trading disabled,
-    size outside the pool's limits, a block not built by a listed builder
-    (Ethereum), more than one leg. ``rival_cex_price_0bps`` is the CEX price
-    at which the rival broke even after gas and bribe.
+    Bribe and gas are known for Ethereum and priced with the ETH price of the
+    nearest second in the same hour. ``break_even_price`` is the CEX price at
+    which the trader's costs ate up the gain; null without costs or a volume.
     """
-    t = txs.dropDuplicates(["tx_hash"]).select(
-        "tx_hash", "bribe", "gas_used", "gas_price", F.lower("miner").alias("miner"), F.col("num_logs").alias("logs"),
+    on_pools = F.col("our_pools") | F.coalesce(F.col("strategy").isin("graph", "dex-dex"), F.lit(False))
+    paid = txs.dropDuplicates(["tx_hash"]).select(
+        "tx_hash", F.lower("miner").alias("miner"), F.col("bribe").alias("bribe_eth"),
+        (F.col("gas_price") * F.col("gas_used")).alias("gas_eth"),
     )
-    d = classified.join(t, "tx_hash", "left").withColumn("_hour", F.date_trunc("hour", "timestamp"))
-    prices = eth_price_per_second(arb_ops).withColumn("_hour", F.date_trunc("hour", "price_second"))
-    d = nearest_asof(d, prices, by=["_hour"], left_ts="timestamp", right_ts="price_second", values=["eth_price_usd"])
-    single = (F.col("legs") == 1) & (F.size("unique_tokens") == 2) & (F.size("tokens_in") == 1) & (
-        F.size("intermediate_tokens") == 0) & (F.size("tokens_out") == 1)
-    strategy = F.when(single & (F.col("logs") > 8), "unknown").otherwise(F.col("strategy"))
-    flag = (
-        F.when(~F.coalesce("trading_is_enabled", F.lit(True)) & F.col("otc_ticker").isNotNull(), "trading disabled")
-        .when(F.col("size_match").isin("more", "less"), F.concat("size_match", F.lit(" size")))
-        .when((F.col("chain") == "ETH") & ~F.coalesce(F.col("miner").isin(*builders), F.lit(False)), "not_fb_block")
-        .when(F.col("legs") > 1, "more_than_1swap")
-        .otherwise("")
+    legs = classified.where(on_pools).withColumnRenamed("block", "block_number").withColumn("hour", F.date_trunc("hour", "timestamp"))
+    prices = eth_price_per_second(arb_ops).withColumn("hour", F.date_trunc("hour", "price_second"))
+    priced = nearest_asof(
+        legs.join(paid, "tx_hash", "left").join(fb_blocks.withColumn("chain", F.lit("ETH")), ["chain", "block_number"], "left"),
+        prices, by=["hour"], left_ts="timestamp", right_ts="price_second", values=["eth_price_usd"],
     )
-    eth = F.col("eth_price_usd")
-    d = d.withColumns({
-        "strategy": strategy,
-        "flag": flag,
+    kept_away = classify([
+        (~F.col("trading_is_enabled"), "trading disabled"),
+        (F.col("size_match") == "less", "less size"),
+        (F.col("size_match") == "more", "more size"),
+        (~F.col("fb_block"), "not_fb_block"),
+        (F.col("legs") > 1, "more_than_1swap"),
+    ], "")
+    part = F.try_divide("cost_usd", "amountUSD")
+    return priced.withColumns({
+        "flag": kept_away,
+        "bribe_usd": F.col("bribe_eth") * F.col("eth_price_usd"),
+        "base_fee_usd": F.col("gas_eth") * F.col("eth_price_usd"),
         "dex_price": F.try_divide("size_quote", "size_base"),
-        "bribe_usd": F.col("bribe") * eth,
-        "base_fee_usd": F.col("gas_price") * F.col("gas_used") * eth,
-    }).withColumn("gross0bps", F.col("bribe_usd") + F.col("base_fee_usd"))
-    d = d.withColumn("quote_price_usd", F.try_divide("amountUSD", "size_quote"))
-    cost = F.col("gross0bps")
-    stable_q = F.col("symbol_quote").isin(*STABLECOINS)
-    major_q = F.col("symbol_quote").isin("WBTC", "WETH")
-    buy = F.col("dex_side") == "B"
-    per_base = F.try_divide(cost, F.col("size_base"))
-    per_quote = F.try_divide(F.try_divide(cost, F.col("quote_price_usd")), F.col("size_quote"))
-    breakeven = (
-        F.when((cost > 0) & buy & stable_q, F.col("dex_price") + per_base)
-        .when((cost > 0) & ~buy & stable_q, F.col("dex_price") - per_base)
-        .when((cost > 0) & ~buy & major_q, F.col("dex_price") - per_quote)
-        .when((cost > 0) & buy & major_q, F.col("dex_price") + per_quote)
-        .otherwise(F.lit(0.0))
+    }).withColumn("cost_usd", F.col("bribe_usd") + F.col("base_fee_usd")).withColumn(
+        "break_even_price", F.col("dex_price") * F.when(F.col("dex_side") == "B", 1 + part).otherwise(1 - part)
+    ).select(
+        "tx_hash", "timestamp", "chain", "block_number", "dex_key", "pool_id", "pair", "pair_type", "dex_side", "strategy", "legs",
+        "sender", "recipient", "miner", "size_base", "size_quote", "amountUSD", "dex_price", "bribe_usd", "base_fee_usd",
+        "cost_usd", "break_even_price", "our_pools", "size_match", "flag",
     )
-    d = d.withColumn("rival_cex_price_0bps", breakeven)
-    keep = F.col("our_pools") | F.col("strategy").isin("graph", "dex-dex")
-    return d.where(keep).select(
-        "timestamp", "tx_hash", "sender", "recipient", "chain", "pool_id", F.col("block").alias("block_number"), "miner",
-        "pair", "pair_type", "dex_side", "symbol_base", "symbol_quote", "size_quote", "size_base", "amountUSD",
-        "bribe_usd", "gas_used", (F.col("gas_price") * F.lit(1e18)).alias("gas_price"), "dex_price", "flag",
-        "base_fee_usd", "internal_dex_name", "gross0bps", "quote_price_usd", "rival_cex_price_0bps", "strategy",
-        "unique_tokens", "intermediate_tokens", "tokens_in", "tokens_out", "amounts_in", "amounts_out", "logs",
-        "our_pools", F.col("legs").alias("swaps"), "size_match", "trading_is_enabled", "otc_ticker",
+
+
+def rival_swaps(market: DataFrame, arb_ops: DataFrame) -> DataFrame:
+    """The market's swaps without the transactions that the bot sent."""
+    own = arb_ops.where(F.col("hash").startswith("0x")).select(F.col("hash").alias("tx_hash")).distinct()
+    return market.join(own, "tx_hash", "left_anti")
+
+
+def with_next_block_rival(opps: DataFrame, rivals: DataFrame) -> DataFrame:
+    """``opps`` plus the largest rival swap of the same chain, DEX and pair in the next block."""
+    key = ["chain", "dex_key", "block_number", "pair"]
+    largest = top_per_group(rivals, key, [F.col("amountUSD").desc_nulls_last(), F.col("tx_hash"), F.col("pool_id")]).select(
+        "chain", "dex_key", (F.col("block_number") - 1).alias("block_number"), "pair", F.col("tx_hash").alias("rival_hash"),
+        F.col("amountUSD").alias("rival_size_usd"), F.col("bribe_usd").alias("rival_bribe_usd"),
+        F.col("cost_usd").alias("rival_cost_usd"), F.col("dex_price").alias("rival_dex_price"),
+        F.col("break_even_price").alias("rival_break_even_price"), F.col("flag").alias("rival_flag"),
+        F.col("strategy").alias("rival_strategy"),
     )
+    return opps.withColumn("dex_key", dex_key(F.col("source_dex"))).join(largest, key, "left")
 
 
 # Orders the legs of one transaction into a route: the leg whose input no
@@ -257,111 +246,74 @@ def block_arrivals(metric_records: DataFrame) -> DataFrame:
     )
 
 
-def _venue_fees(otc: DataFrame) -> DataFrame:
-    """Per transaction at the venue: hedge price, bribe and base fee paid (USD)."""
-    deal = F.col("user_deal_id")
-    o = otc.select("user_comment", "currency_base", "currency_quote", "price", "size", "user_deal_id").distinct()
-    o = o.where(deal.like("%_mb%") | deal.like("%_mf%") | deal.like("%-r-3%") | deal.like("%-r-1%"))
-    price = F.when(F.trim("price").rlike(r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$"), F.col("price").cast("double"))
-    inverted = F.concat("currency_base", "currency_quote").isin(*INVERTED_VENUE_PAIRS)
-    hedge = F.when(inverted, F.try_divide(F.lit(1.0), price)).otherwise(price)
-    return o.groupBy(F.col("user_comment").alias("tx_hash")).agg(
-        F.max(F.when(deal.like("%-r-3%") | deal.like("%-r-1%"), hedge)).alias("hedge_cex_price"),
-        F.coalesce(F.sum(F.when(deal.like("%_mb%"), price * F.col("size"))), F.lit(0.0)).alias("venue_bribe"),
-        F.coalesce(F.sum(F.when(deal.like("%_mf%"), price * F.col("size"))), F.lit(0.0)).alias("venue_base_fee"),
-    )
+def executions(sent: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Per sent transaction found in the swaps: block, pools, and the price it got for its pair over all legs."""
+    wanted = sent.select(F.col("hash").alias("tx_hash"), plain_symbol(F.col("symbol_base")).alias("base"),
+                         plain_symbol(F.col("symbol_quote")).alias("quote"))
+    legs = oriented_legs(swaps.distinct()).join(wanted, "tx_hash")
 
+    def net(token: str) -> Column:
+        got = F.when(plain_symbol(F.col("symbol_out")) == F.col(token), F.col("amount_out"))
+        gave = F.when(plain_symbol(F.col("symbol_in")) == F.col(token), F.col("amount_in"))
+        return F.abs(F.sum(F.coalesce(got, F.lit(0.0)) - F.coalesce(gave, F.lit(0.0))))
 
-def _profit(price_dex: Column, price_cex: Column) -> Column:
-    """Gross profit in USD of an opportunity at the given DEX and CEX prices."""
-    size = F.col("size")
-    selling = F.col("is_dex_buying") == 0
-    fx = (
-        F.when(F.col("symbol_quote").isin("WBTC", "BTC"), F.col("price_btc_usd"))
-        .when(F.col("symbol_quote") == "ETH", F.col("price_eth_usd"))
-        .otherwise(F.lit(1.0))
-    )
-    return F.when(selling, F.try_divide((price_dex - price_cex) * size, price_dex) * fx).otherwise(
-        (price_cex - price_dex) * size * fx
-    )
+    return legs.groupBy(F.col("tx_hash").alias("hash")).agg(
+        F.max("block").alias("mined_block"), F.array_sort(F.collect_set(F.lower("pool_id"))).alias("pool_ids"),
+        F.try_divide(net("quote"), net("base")).alias("executed_price"),
+    ).withColumn("executed_price", F.when(F.col("executed_price") > 0, F.col("executed_price")))
 
 
-def deals(opps: DataFrame, classified: DataFrame, txs: DataFrame, otc: DataFrame, paths: DataFrame,
-          arrivals: DataFrame) -> DataFrame:
-    """One row per transaction the bot sent: mined (in the swaps) or failed (fees only).
+def deals(opps: DataFrame, swaps: DataFrame, otc: DataFrame, paths: DataFrame, arrivals: DataFrame,
+          rivals: DataFrame) -> DataFrame:
+    """One row per transaction the bot sent, landed or not.
 
-    The transaction's opportunity is its highest-bribe one. The DEX price with
-    slippage is the transaction's own execution price (from its first token
-    flow on graph routes); a slippage over 100 bps, a zero price or a missing
-    value falls back to the opportunity's expected gross profit.
+    Its opportunity is the one with the highest bribe. The gross profit is
+    restated twice: at the price the transaction got on the DEX, and at the
+    price of its hedge too; an unknown price leaves the expected one. Slippage
+    beyond ``MAX_SLIPPAGE_BPS`` is marked in ``large_slippage`` and counts in
+    full. ``net`` is what stays after slippage, hedge, bribe, base fee and the
+    desk's own fee. A transaction that isn't in the swaps failed.
     """
-    sent = opps.where(F.col("hash").startswith("0x"))
-    best = top_per_group(sent, ["hash"], [F.col("bribe_usd").desc_nulls_last(), F.col("x"), F.col("timestamp")])
-    best = best.join(opportunity_routes(paths), "x", "left")
-    mined_hashes = sent.select(F.col("hash").alias("tx_hash")).distinct()
-    ours = classified.join(mined_hashes, "tx_hash", "left_semi")
-    tok_q = F.col("tokens_out")[0]
-    tok_i = F.col("tokens_in")[0]
-    amt_o = F.abs(F.col("amounts_out")[0])
-    amt_i = F.abs(F.col("amounts_in")[0])
-    first_q = F.when(tok_q.isin(*STABLECOINS), amt_o).when(tok_i.isin(*STABLECOINS), amt_i).when(
-        tok_q.isin("WBTC", "WETH", "WBNB"), amt_o).when(tok_i.isin("WBTC", "WETH", "WBNB"), amt_i).otherwise(amt_o)
-    first_b = F.when(tok_q.isin(*STABLECOINS), amt_i).when(tok_i.isin(*STABLECOINS), amt_o).when(
-        tok_q.isin("WBTC", "WETH", "WBNB"), amt_i).when(tok_i.isin("WBTC", "WETH", "WBNB"), amt_o).otherwise(amt_i)
-    exec_price = F.when(F.col("strategy") == "graph", F.try_divide(first_q, first_b)).otherwise(
-        F.try_divide("size_quote", "size_base"))
-    miners = txs.select("tx_hash", F.lower("miner").alias("miner")).dropDuplicates(["tx_hash"])
-    legs = ours.join(miners, "tx_hash", "left").groupBy("tx_hash").agg(
-        F.max("block").alias("tx_block"),
-        F.array_sort(F.collect_set("pool_id")).alias("pool_ids"),
-        F.max("miner").alias("miner"),
-        F.max(exec_price).alias("dex_price_with_slippage"),
-        F.max("dex_side").alias("dex_side"),
-        F.max_by(F.struct("symbol_quote", "size_quote", "symbol_base", "size_base"), "size_quote").alias("_main"),
-    )
-    fees = _venue_fees(otc).join(mined_hashes, "tx_hash", "left_semi")
-    both = legs.join(fees, "tx_hash", "full")
-    j = both.join(best.withColumnRenamed("hash", "tx_hash"), "tx_hash", "left")
-    first_arrival = arrivals.groupBy(F.col("host").alias("_short_host"), "block_number").agg(
-        F.min("arrived_at").alias("arrived_at"))
-    j = j.withColumn("_short_host", F.substring_index("host", ".", 1))
-    j = j.join(first_arrival, ["_short_host", "block_number"], "left").drop("_short_host")
-    eth, btc = F.col("price_eth_usd"), F.col("price_btc_usd")
-    mq, mb = F.col("_main.symbol_quote"), F.col("_main.symbol_base")
-    algo_fee = (
-        F.when(mq.isin("USDT", "USDC"), F.col("_main.size_quote") * ALGO_FEE_RATE)
-        .when(mq == "WBTC", F.col("_main.size_quote") * ALGO_FEE_RATE * btc)
-        .when(mq == "WETH", F.col("_main.size_quote") * ALGO_FEE_RATE * eth)
-        .when(mb == "WETH", F.col("_main.size_base") * ALGO_FEE_RATE * eth)
-        .otherwise(F.lit(0.0))
+    sent = top_per_group(opps.where(F.col("hash").startswith("0x")), ["hash"],
+                         [F.col("bribe_usd").desc_nulls_last(), F.col("x"), F.col("timestamp"), F.col("host"), F.col("setup")])
+    fees = deal_hedge_fees(otc).select(
+        F.col("tx_hash").alias("hash"), F.col("bribe_usd").alias("bribe_paid"), F.col("base_fee_usd").alias("base_fee_paid"),
+        "hedge_cex_price")
+    d = with_next_block_rival(sent, rivals).join(executions(sent, swaps), "hash", "left").join(fees, "hash", "left")
+    d = d.join(opportunity_routes(paths), "x", "left").withColumn("instance", F.substring_index("host", ".", 1))
+    d = d.join(arrivals.withColumnRenamed("host", "instance"), ["chain", "instance", "block_number"], "left")
+    selling = F.col("is_dex_buying") == 0
+    # USD gained per unit of price when the DEX price rises; the hedge at the CEX goes the other way.
+    usd_per_price = F.when(selling, F.try_divide("size_usd", "price_dex")).otherwise(-F.try_divide("size_usd", "price_cex"))
+    landed = F.col("mined_block").isNotNull()
+    zero = F.lit(0.0)
+    d = d.withColumns({
+        "slippage": F.try_divide(F.col("executed_price") - F.col("price_dex"), F.col("price_dex")) * 10_000.0,
+        "gross_profit_with_slippage": F.col("gross_profit")
+        + F.coalesce((F.col("executed_price") - F.col("price_dex")) * usd_per_price, zero),
+        "base_fee": F.coalesce("base_fee_paid", zero),
+        "bribe": F.coalesce("bribe_paid", zero),
+        "algo_fee": F.when(landed, F.col("size_usd") * ALGO_FEE_RATE).otherwise(zero),
+    }).withColumn(
+        "gross_profit_with_hedge_prices",
+        F.col("gross_profit_with_slippage") - F.coalesce((F.col("hedge_cex_price") - F.col("price_cex")) * usd_per_price, zero),
     )
-    slip = F.try_divide(F.col("dex_price_with_slippage") - F.col("price_dex"), F.col("price_dex")) * 10_000.0
-    j = j.withColumn("slippage", slip)
-    fallback = F.col("slippage").isNull() | (F.abs("slippage") > MAX_SLIPPAGE_BPS)
-    with_slip = _profit(F.col("dex_price_with_slippage"), F.col("price_cex"))
-    with_hedge = _profit(F.col("dex_price_with_slippage"), F.col("hedge_cex_price"))
-    out = j.select(
-        F.col("_main").isNull().alias("tx_failed"),
-        "tx_hash", "timestamp", "pair", F.col("pair_class").alias("pair_type"), "setup", "chain",
-        (F.unix_micros("timestamp") - F.unix_micros("arrived_at")).cast("double").alias("_d"),
+    earned = F.when(landed, F.col("gross_profit_with_hedge_prices")).otherwise(zero)
+    return d.select(
+        F.col("hash").alias("tx_hash"), "chain", "setup", "host", "timestamp", (~landed).alias("tx_failed"),
+        (earned - F.col("bribe") - F.col("base_fee") - F.col("algo_fee")).alias("net"),
+        "gross_profit", "gross_profit_with_slippage", "gross_profit_with_hedge_prices", "bribe", "base_fee", "algo_fee",
+        "pair", F.col("pair_class").alias("pair_type"), "dex_key", "size_usd", "is_dex_buying",
+        "price_dex", "executed_price", "slippage", (F.abs("slippage") > MAX_SLIPPAGE_BPS).alias("large_slippage"),
+        "price_cex", "hedge_cex_price", F.col("mined_block").alias("block_number"), "pool_ids",
+        F.coalesce("path", "pair").alias("path"), F.col("path").isNotNull().alias("is_graph"),
         F.when(F.col("mined"), "mined").otherwise("mempool").alias("trade_strategy"),
-        "gross_profit", "size_usd", algo_fee.alias("algo_fee"),
-        F.coalesce("venue_base_fee", F.lit(0.0)).alias("base_fee"), F.coalesce("venue_bribe", F.lit(0.0)).alias("bribe"),
-        "dex_price_with_slippage", "dex_side", F.col("price_dex").alias("dex_price"), F.col("price_cex").alias("cex_price"),
-        "slippage",
-        F.when(fallback | with_slip.isNull() | (F.col("dex_price_with_slippage") == 0), F.col("gross_profit"))
-        .otherwise(with_slip).alias("gross_profit_with_slippage"),
-        "tx_block", "miner", "hedge_cex_price",
-        F.when(fallback | with_hedge.isNull() | (F.col("hedge_cex_price") == 0), F.col("gross_profit"))
-        .otherwise(with_hedge).alias("gross_profit_with_hedge_prices"),
-        F.coalesce("path", "pair").alias("path"), F.col("path").isNotNull().alias("is_graph"), "host", "pool_ids",
+        "arrived_at", ms_between("arrived_at", "timestamp").alias("after_block_ms"),
+        "rival_hash", "rival_size_usd", "rival_cost_usd", "rival_dex_price",
     )
-    out = out.withColumn("block_diff_sec", F.floor(F.col("_d") / 1_000_000).cast("bigint")).drop("_d")
-    out = out.withColumnRenamed("tx_block", "block_number")
-    return out.where(F.col("chain").isNotNull() & (F.col("chain") != ""))
 
 
-def builder_block_flags(txs: DataFrame, builders: Sequence[str] = BUILDERS) -> DataFrame:
+def builder_block_flags(txs: DataFrame, builders: Sequence[str] = ()) -> DataFrame:
     """Per block: whether a listed builder or the miner's own payout made it (the bot can land there)."""
     listed = [b.lower() for b in builders]
     made = (F.lower("miner") == F.lower("sender")) | F.lower("miner").isin(*listed)
@@ -373,7 +325,7 @@ def _size_class(strategy: Column, flag: Column) -> Column:
         flag == "more size", "more").otherwise("between")
 
 
-_VOLUME_KEY = ["date_hour", "blockchain", "pair", "dex_size", "instance", "strategy", "trade_path", "graph_mark"]
+_VOLUME_KEY = ["date_hour", "blockchain", "pair", "pair_type", "dex_key", "pool_id", "dex_size", "instance", "strategy", "trade_path", "graph_mark"]
 _VOLUME_MEASURES = [
     "dex_volume", "arb_volume", "tradable_volume", "ops_count", "traded_volume", "gross_profit",
     "gross_profit_with_slippage", "gross_profit_with_hedge_prices", "algo_fee", "base_fee", "bribe",
@@ -381,14 +333,15 @@ _VOLUME_MEASURES = [
 ]
 
 
-def trading_volumes(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, paths: DataFrame,
+def trading_volumes(market: DataFrame, opps: DataFrame, deal_rows: DataFrame, paths: DataFrame,
                     fb_blocks: DataFrame) -> DataFrame:
     """Hourly DEX, opportunity, tradable and traded volumes on one key.
 
     Three partial aggregates (DEX volume on the bot's enabled pools, the
     top-ranked opportunities, the deals) are stacked with zeros for the
     measures they lack and summed on the common key, so no measure is
-    repeated by a join. DEX rows carry an empty instance, strategy and path.
+    repeated by a join. DEX rows carry an empty instance, strategy and path,
+    opportunities and failed deals an empty pool.
     Tradable volume counts Ethereum opportunities whose next block was made
     by a builder the bot can land in (or is not loaded yet); on other chains
     every opportunity is tradable.
@@ -399,19 +352,20 @@ def trading_volumes(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, pa
         cols = {**zero, **measures}
         return df.select(*_VOLUME_KEY, *[cols[m].cast("double").alias(m) for m in _VOLUME_MEASURES])
 
-    dex = rivals.where(F.col("our_pools") & (F.col("flag") != "trading disabled")).groupBy(
+    dex = market.where(F.col("our_pools") & (F.col("flag") != "trading disabled")).groupBy(
         F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
-        F.col("pair_type").alias("pair"), _size_class(F.col("strategy"), F.col("flag")).alias("dex_size"),
+        "pair", "pair_type", "dex_key", "pool_id", _size_class(F.col("strategy"), F.col("flag")).alias("dex_size"),
         (F.col("strategy") == "graph").alias("graph_mark"),
     ).agg(F.coalesce(F.sum("amountUSD"), F.lit(0.0)).alias("v")).withColumns({
         "instance": F.lit(""), "strategy": F.lit(""), "trade_path": F.lit(""),
     })
     top = opps.where(F.col("tx_rank") == 1).join(opportunity_routes(paths), "x", "left")
-    top = top.join(fb_blocks.select((F.col("block_number") - 1).alias("block_number"), "fb_block"), "block_number", "left")
-    tradable = (F.col("chain") != "ETH") | F.coalesce("fb_block", F.lit(True))
+    made = fb_blocks.select(F.lit("ETH").alias("chain"), (F.col("block_number") - 1).alias("block_number"), "fb_block")
+    top = top.join(made, ["chain", "block_number"], "left")
+    tradable = F.coalesce("fb_block", F.lit(True))
     ops = top.groupBy(
         F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
-        F.col("pair_class").alias("pair"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
+        "pair", F.col("pair_class").alias("pair_type"), dex_key(F.col("source_dex")).alias("dex_key"), F.lit("").alias("pool_id"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
         F.when(F.col("mined"), "mined").otherwise("mempool").alias("strategy"),
         F.coalesce("path", "pair").alias("trade_path"), F.col("path").isNotNull().alias("graph_mark"),
     ).agg(
@@ -425,7 +379,7 @@ def trading_volumes(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, pa
 
     traded = deal_rows.groupBy(
         F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
-        F.col("pair_type").alias("pair"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
+        "pair", "pair_type", "dex_key", F.coalesce(F.get("pool_ids", F.lit(0)), F.lit("")).alias("pool_id"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
         F.col("trade_strategy").alias("strategy"), F.col("path").alias("trade_path"), F.col("is_graph").alias("graph_mark"),
     ).agg(
         s("size_usd").alias("traded_volume"), s("gross_profit").alias("gross_profit"),
@@ -528,113 +482,80 @@ def conversion_alert(volumes: DataFrame, as_of: datetime, chain: str = "ETH", ho
     return out.where(F.col("traded_dex_conv") < share_pct)
 
 
-def _dex_key(name: Column) -> Column:
-    """DEX name without chain suffix and underscores, lower-case: 'uniswap_v3_ETH' -> 'uniswapv3'."""
-    return F.lower(F.regexp_replace(F.regexp_replace(name, "_(ETH|BSC|ARB)$", ""), "_", ""))
-
-
-# Loss reasons of an untraded opportunity, in the order they are tested.
+# Why an opportunity wasn't traded, in the order the reasons are tested.
 LOSS_REASONS = (
-    "our_failed_deal", "our_deal", "more_than_1swap", "<rival flag>", "not_fb_block", "private_block",
-    "not_our_market", "late_in_block", "not_txs_data", "bad_dex_price", "overpaid_base_fee", "bad_cex_price",
-    "start_of_the_block", "not_optimal_bribe", "no rival", "on_research",
+    "failed", "trading disabled", "size outside limits", "block of another builder", "private block", "found too late",
+    "no rival", "rival with several legs", "unknown rival costs", "other market of the rival", "found early and outbid",
+    "gas overpaid", "worse price", "smaller trade", "bribe too low", "unexplained",
 )
-# Rival flags that are not themselves a reason for the loss.
-BENIGN_RIVAL_FLAGS = ("", "no price", "less size", "our_deal", "backrun", "more_than_1swap")
-
-
-def main_rivals(rivals: DataFrame) -> DataFrame:
-    """The largest rival swap per (DEX, block, pair) on Ethereum and Arbitrum."""
-    r = rivals.where(F.col("chain").isin("ETH", "ARB")).withColumn("dex_key", _dex_key(F.col("internal_dex_name")))
-    r = r.withColumn("dex_key", F.regexp_replace("dex_key", "[0-9]+$", ""))
-    return top_per_group(r, ["dex_key", "block_number", "pair"], [F.col("amountUSD").desc_nulls_last(), F.col("tx_hash")])
+# Found this long before the block's last public transaction, an opportunity leaves rivals time to outbid it.
+EARLY = "interval 7 seconds"
 
 
 def opportunity_outcomes(opps: DataFrame, rivals: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame,
                          last_public: DataFrame) -> DataFrame:
-    """Per Ethereum and Arbitrum opportunity: traded or the first loss reason that applies.
+    """Per opportunity: ``traded``, or the first of ``LOSS_REASONS`` that applies.
 
-    The rival is the largest swap on the same DEX and pair in the next block.
-    Reasons are tested in ``LOSS_REASONS`` order; a rival flag that names a
-    loss (trading disabled, size above the limit, a block the bot cannot land
-    in) is passed through in fourth place. Every opportunity keeps its row.
+    The bot is compared with the largest rival swap on the same DEX and pair in
+    the next block. What is known of Ethereum blocks alone doesn't apply to other
+    chains. Every opportunity keeps its row.
     """
-    b, q = (F.regexp_replace(F.col(c), "^ETH$", "WETH") for c in ("symbol_base", "symbol_quote"))
-    o = opps.where(F.col("chain").isin("ETH", "ARB")).withColumns({
-        "pair": F.concat(b, q), "dex_key": F.lower(F.regexp_replace("source_dex", "_", "")),
-        "_next": F.col("block_number") + 1,
-    })
-    r = main_rivals(rivals).select(
-        F.col("dex_key"), F.col("block_number").alias("_next"), "pair", F.col("tx_hash").alias("rival_hash"),
-        F.col("bribe_usd").alias("rival_bribe_usd"), F.col("base_fee_usd").alias("rival_base_fee"),
-        F.col("dex_price").alias("rival_dex_price"), F.col("amountUSD").alias("rival_size_usd"),
-        F.col("flag").alias("rival_flag"), F.col("strategy").alias("rival_strategy"), "rival_cex_price_0bps",
-    )
-    d = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed").dropDuplicates(["hash"])
-    fb = fb_blocks.select(F.col("block_number").alias("_next"), "fb_block")
-    # One row per block even when a block's rows disagree on its time.
-    lp = last_public.groupBy(F.col("block_number").alias("_next")).agg(
-        F.bool_and("is_private").alias("is_private"),
-        (F.max("last_public_tx_at") + F.expr("interval 1 second")).alias("last_tx_at"),
-    )
-    j = o.join(r, ["dex_key", "_next", "pair"], "left").join(d, "hash", "left").join(fb, "_next", "left").join(lp, "_next", "left")
-    eth = F.col("chain") == "ETH"
-    has_rival = F.col("rival_hash").isNotNull()
-    ours = F.col("bribe_usd") + F.col("base_fee_usd")
-    theirs = F.col("rival_bribe_usd") + F.col("rival_base_fee")
-    buying = F.col("is_dex_buying") == 1
-    known_last = F.col("last_tx_at").isNotNull()
-    loss_rules = [
-        (F.col("tx_failed"), "our_failed_deal"),
-        (F.col("tx_failed").isNotNull(), "our_deal"),
-        (has_rival & (ours < theirs) & (F.col("rival_flag") == "more_than_1swap"), "more_than_1swap"),
-        (has_rival & ~F.col("rival_flag").isin(*BENIGN_RIVAL_FLAGS), F.col("rival_flag")),
-        (eth & ~F.coalesce("fb_block", F.lit(True)), "not_fb_block"),
-        (eth & F.coalesce("is_private", F.lit(False)), "private_block"),
-        (has_rival & ((~buying & (F.col("price_cex") > F.col("rival_cex_price_0bps")))
-                      | (buying & (F.col("price_cex") < F.col("rival_cex_price_0bps")))), "not_our_market"),
-        (known_last & (F.col("timestamp") > F.col("last_tx_at")), "late_in_block"),
-        (eth & (F.col("fb_block").isNull() | (has_rival & (theirs == 0))), "not_txs_data"),
-        (has_rival & (ours < theirs) & ((~buying & (F.col("price_dex") < F.col("rival_dex_price")))
-                                        | (buying & (F.col("price_dex") > F.col("rival_dex_price")))), "bad_dex_price"),
-        (has_rival & (F.col("rival_bribe_usd") > F.col("bribe_usd")) & (F.col("base_fee_usd") > F.col("rival_base_fee"))
-         & (F.col("base_fee_usd") - F.col("rival_base_fee") > F.col("rival_bribe_usd") - F.col("bribe_usd")),
-         "overpaid_base_fee"),
-        (has_rival & (((F.col("rival_size_usd") > F.col("size_usd") + 10_000) & (F.col("rival_bribe_usd") > F.col("bribe_usd")))
-                      | ((F.col("size_usd") > F.col("rival_size_usd")) & (theirs > ours))), "bad_cex_price"),
-        (has_rival & known_last & (F.col("timestamp") + F.expr("interval 7 seconds") < F.col("last_tx_at"))
-         & (F.col("bribe_usd") < F.col("rival_bribe_usd")), "start_of_the_block"),
-        (has_rival & (ours < theirs) & (F.col("gross_profit") - theirs >= F.col("size_usd") * 2 / 10_000),
-         "not_optimal_bribe"),
-        (~has_rival, "no rival"),
-    ]
-    reason = classify(loss_rules, "on_research")
-    j = j.withColumn("outcome", reason)
-    # One opportunity stands for its (block, pair, side, DEX): our mined deal,
-    # else the best one not late in the block, else the best; best = highest bribe.
+    next_block = [F.lit("ETH").alias("chain"), (F.col("block_number") - 1).alias("block_number")]
+    cutoff = last_public.select(*next_block, "is_private", F.col("last_public_tx_at").alias("last_tx_at"))
+    sent = F.col("hash").startswith("0x")
+    landed = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed")
+    # Most opportunities weren't sent and share one empty hash, so they stay out of the join.
+    known = opps.where(sent).join(landed, "hash", "left").unionByName(
+        opps.where(~sent).withColumn("tx_failed", F.lit(None).cast("boolean")))
+    j = with_next_block_rival(known, rivals).join(
+        fb_blocks.select(*next_block, "fb_block"), ["chain", "block_number"], "left").join(cutoff, ["chain", "block_number"], "left")
+    own_cost = F.col("bribe_usd") + F.col("base_fee_usd")
+    cost_gap = F.col("rival_cost_usd") - own_cost
+    bribe_gap = F.col("rival_bribe_usd") - F.col("bribe_usd")
+    sign = F.when(F.col("is_dex_buying") == 1, 1).otherwise(-1)
+    price_gap = (F.col("price_dex") - F.col("rival_dex_price")) * sign
+    market_gap = (F.col("rival_break_even_price") - F.col("price_cex")) * sign
+    outcome = classify([
+        (~F.col("tx_failed"), "traded"),
+        (F.col("tx_failed"), "failed"),
+        (F.col("rival_flag") == "trading disabled", "trading disabled"),
+        (F.col("rival_flag") == "more size", "size outside limits"),
+        (~F.col("fb_block"), "block of another builder"),
+        (F.col("is_private"), "private block"),
+        (F.col("timestamp") > F.col("last_tx_at"), "found too late"),
+        (F.col("rival_hash").isNull(), "no rival"),
+        (F.col("rival_flag") == "more_than_1swap", "rival with several legs"),
+        (F.coalesce("rival_cost_usd", F.lit(0.0)) == 0, "unknown rival costs"),
+        (market_gap > 0, "other market of the rival"),
+        ((F.col("timestamp") + F.expr(EARLY) < F.col("last_tx_at")) & (bribe_gap > 0), "found early and outbid"),
+        ((bribe_gap > 0) & (cost_gap < 0), "gas overpaid"),
+        ((cost_gap > 0) & (price_gap > 0), "worse price"),
+        ((cost_gap > 0) & (F.col("rival_size_usd") > F.col("size_usd")), "smaller trade"),
+        (cost_gap > 0, "bribe too low"),
+    ], "unexplained")
+    # One opportunity stands for its market and block: a traded one, else one in time, else any; best = highest bribe.
     j = flag_preferred(
-        j, ["block_number", "pair", "is_dex_buying", "dex_key"],
-        [F.col("outcome") == "our_deal", F.col("outcome") != "late_in_block"],
+        j.withColumn("outcome", outcome), ["chain", "block_number", "pair", "is_dex_buying", "dex_key"],
+        [F.col("outcome") == "traded", F.col("outcome") != "found too late"],
         [F.col("bribe_usd").desc_nulls_last(), F.col("x"), F.col("hash"), F.col("host"), F.col("setup"), F.col("timestamp")],
         "representative",
     )
     return j.select(
-        "x", "hash", "timestamp", "chain", "setup", "host", "block_number", "pair", "pair_class", "source_dex",
-        "is_dex_buying", "size_usd", "gross_profit", "bribe_usd", "base_fee_usd", "price_cex", "price_dex",
-        "rival_hash", "rival_size_usd", "rival_bribe_usd", "rival_base_fee", "rival_dex_price", "rival_cex_price_0bps",
-        "rival_flag", "rival_strategy", "last_tx_at",
-        F.coalesce(~F.col("tx_failed"), F.lit(False)).alias("traded"), "outcome", "representative",
+        "x", "hash", "timestamp", "chain", "setup", "host", "block_number", "pair", "pair_class", "dex_key", "is_dex_buying",
+        "size_usd", "gross_profit", "bribe_usd", "base_fee_usd", "price_cex", "price_dex", "rival_hash", "rival_size_usd",
+        "rival_bribe_usd", "rival_cost_usd", "rival_dex_price", "rival_break_even_price", "rival_flag", "rival_strategy",
+        "last_tx_at", (F.col("outcome") == "traded").alias("traded"), "outcome", "representative",
     )
 
 
 def loss_breakdown(outcomes: DataFrame) -> DataFrame:
-    """Per day, chain and loss reason: opportunities, their volume, rival volume and share.
+    """Per day, chain and loss reason: lost opportunities, their volume, rival volume and share.
 
     Each (block, pair, side, DEX) counts once, through its representative
     opportunity. ``share_pct`` is the reason's part of the day's and chain's
     volume; a ``total`` row per day and chain carries the whole.
     """
-    rep = outcomes.where(F.col("representative"))
+    rep = outcomes.where(F.col("representative") & ~F.col("traded"))
     keys = [F.to_date("timestamp").alias("day"), "chain"]
     measures = [
         F.count(F.lit(1)).alias("opportunities"),
@@ -657,7 +578,7 @@ FUNNEL_STAGES = (
 )
 
 
-def trading_funnel(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame) -> DataFrame:
+def trading_funnel(market: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame) -> DataFrame:
     """Per day and chain, main DEX swaps on the bot's pools through eight stages.
 
     A swap is the largest per (block, pool, side, pair). It passes on when it
@@ -666,21 +587,21 @@ def trading_funnel(rivals: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_
     DEX, pair and side, was answered by a sent transaction, was traded and
     made a positive net. Each stage keeps only swaps that passed all before.
     """
-    r = rivals.where(F.col("our_pools") & F.col("chain").isin("ETH", "ARB")).withColumn(
-        "dex_key", F.regexp_replace(_dex_key(F.col("internal_dex_name")), "[0-9]+$", ""))
-    r = top_per_group(r, ["block_number", "pool_id", "dex_side", "pair"], [F.col("amountUSD").desc_nulls_last(), F.col("tx_hash")])
-    b, q = (F.regexp_replace(F.col(c), "^ETH$", "WETH") for c in ("symbol_base", "symbol_quote"))
-    o = opps.where(F.col("chain").isin("ETH", "ARB")).select(
-        (F.col("block_number") + 1).alias("block_number"), F.concat(b, q).alias("pair"),
+    r = top_per_group(market.where("our_pools"), ["chain", "block_number", "pool_id", "dex_side", "pair"],
+                      [F.col("amountUSD").desc_nulls_last(), F.col("tx_hash")])
+    o = opps.select(
+        "chain", (F.col("block_number") + 1).alias("block_number"), "pair",
         F.when(F.col("is_dex_buying") == 0, "S").otherwise("B").alias("dex_side"),
-        F.lower(F.regexp_replace("source_dex", "_", "")).alias("dex_key"), "x", "hash", "bribe_usd",
+        dex_key(F.col("source_dex")).alias("dex_key"), "x", "hash", "bribe_usd",
     )
-    key = ["block_number", "pair", "dex_side", "dex_key"]
+    key = ["chain", "block_number", "pair", "dex_side", "dex_key"]
     o = top_per_group(o, key, [F.col("hash").startswith("0x").desc(), F.col("bribe_usd").desc_nulls_last(), F.col("x")])
-    net = F.col("gross_profit_with_slippage") - F.col("bribe") - F.col("base_fee")
-    d = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed", net.alias("net")).dropDuplicates(["hash"])
-    fb = fb_blocks.select("block_number", "fb_block")
-    j = r.join(o, key, "left").join(d, "hash", "left").join(fb, "block_number", "left")
+    d = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed", "net")
+    # Only sent opportunities have a deal; the others share one empty hash and stay out of the join.
+    sent = F.col("hash").startswith("0x")
+    o = o.where(sent).join(d, "hash", "left").unionByName(o.where(~sent), allowMissingColumns=True)
+    fb = fb_blocks.select(F.lit("ETH").alias("chain"), "block_number", "fb_block")
+    j = r.join(o, key, "left").join(fb, ["chain", "block_number"], "left")
     stages = [
         F.lit(True),
         ~F.col("flag").isin("less size", "more size", "trading disabled"),
@@ -740,25 +661,27 @@ class TradingInputs:
         return self._once("opps", lambda: arb_opportunities(self.arb_ops))
 
     def classified(self) -> DataFrame:
-        """Swap legs of every chain, classified once for the rivals and the deals."""
-        return self._once("classified", lambda: classify_swaps(self.swaps, self.config, chains=("ETH", "BSC", "ARB")))
+        """Swap legs of every chain, classified once."""
+        return self._once("classified", lambda: classify_swaps(self.swaps, self.config))
+
+    def market(self) -> DataFrame:
+        return self._once("market", lambda: market_swaps(self.classified(), self.txs, self.arb_ops, self.fb_blocks()))
 
     def rivals(self) -> DataFrame:
-        return self._once("rivals", lambda: rival_swaps(
-            self.classified().where(F.col("chain").isin("ETH", "ARB")), self.txs, self.arb_ops))
+        return self._once("rivals", lambda: rival_swaps(self.market(), self.arb_ops))
 
     def paths(self) -> DataFrame:
         return self._once("paths", lambda: swap_paths(self.arb_ops, self.swaps))
 
     def deals(self) -> DataFrame:
         return self._once("deals", lambda: deals(
-            self.opps(), self.classified(), self.txs, self.otc, self.paths(), block_arrivals(self.metric_records)))
+            self.opps(), self.swaps, self.otc, self.paths(), block_arrivals(self.metric_records), self.rivals()))
 
     def fb_blocks(self) -> DataFrame:
         return self._once("fb_blocks", lambda: builder_block_flags(self.txs))
 
     def volumes(self) -> DataFrame:
-        return trading_volumes(self.rivals(), self.opps(), self.deals(), self.paths(), self.fb_blocks())
+        return trading_volumes(self.market(), self.opps(), self.deals(), self.paths(), self.fb_blocks())
 
     def outcomes(self) -> DataFrame:
         return opportunity_outcomes(self.opps(), self.rivals(), self.deals(), self.fb_blocks(),
@@ -812,4 +735,4 @@ def run_loss_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def run_trading_funnel(spark: SparkSession, root: str) -> DataFrame:
     inputs = TradingInputs(spark, root)
-    return trading_funnel(inputs.rivals(), inputs.opps(), inputs.deals(), inputs.fb_blocks())
+    return trading_funnel(inputs.market(), inputs.opps(), inputs.deals(), inputs.fb_blocks())

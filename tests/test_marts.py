@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from deskflow.plans import blocks, refresh, sales, trading
+from deskflow.plans import blocks, chain, refresh, sales, trading
 from tests.conftest import data_root
 from tests.oracle import duck, spark_rows
 
@@ -34,6 +34,7 @@ def marts(request, spark):
     return {
         "root": root,
         "inputs": inputs,
+        "market": inputs.market().cache(),
         "rivals": inputs.rivals().cache(),
         "deals": inputs.deals().cache(),
         "opps": inputs.opps().cache(),
@@ -77,14 +78,8 @@ def test_deals_one_row_per_sent_transaction(marts):
     d = marts["deals"]
     assert d.count() == d.select("tx_hash").distinct().count()
     con = duck(marts["root"])
-    sent_landed = {r[0] for r in con.sql("""
-        with a as (select distinct hash from arb_ops where hash like '0x%' and hash != 'dryRun' and not is_canceled)
-        select hash from a where hash in (select tx_hash from swaps)
-           or hash in (select user_comment from otc where user_deal_id like '%\\_mb%' escape '\\'
-                        or user_deal_id like '%\\_mf%' escape '\\' or user_deal_id like '%-r-3%' or user_deal_id like '%-r-1%')
-    """).fetchall()}
-    got = {r["tx_hash"] for r in d.collect()}
-    assert got <= sent_landed
+    sent = {r[0] for r in con.sql("select distinct hash from arb_ops where hash like '0x%' and not is_canceled").fetchall()}
+    assert {r["tx_hash"] for r in d.collect()} == sent
     failed = {r["tx_hash"] for r in d.where("tx_failed").collect()}
     mined = {r[0] for r in con.sql("select distinct tx_hash from swaps").fetchall()}
     assert not (failed & mined)
@@ -92,22 +87,22 @@ def test_deals_one_row_per_sent_transaction(marts):
 
 def test_volumes_conserve_their_inputs(marts):
     inputs = marts["inputs"]
-    v = trading.trading_volumes(marts["rivals"], marts["opps"], marts["deals"], inputs.paths(), inputs.fb_blocks())
+    v = trading.trading_volumes(marts["market"], marts["opps"], marts["deals"], inputs.paths(), inputs.fb_blocks())
     tot = v.agg(*[F.sum(c).alias(c) for c in ("dex_volume", "arb_volume", "traded_volume", "ops_count", "txs")]).first()
-    r = marts["rivals"].where(F.col("our_pools") & (F.col("flag") != "trading disabled")).agg(F.sum("amountUSD")).first()[0]
+    r = marts["market"].where(F.col("our_pools") & (F.col("flag") != "trading disabled")).agg(F.sum("amountUSD")).first()[0]
     top = marts["opps"].where("tx_rank = 1")
     o = top.agg(F.sum("size_usd"), F.count("hash")).first()
     d = marts["deals"].agg(F.sum(F.when(~F.col("tx_failed"), F.col("size_usd"))), F.count("tx_hash")).first()
     assert _close(tot["dex_volume"], r)
     assert _close(tot["arb_volume"], o[0]) and tot["ops_count"] == o[1]
     assert _close(tot["traded_volume"], d[0]) and tot["txs"] == d[1]
-    keys = ["date_hour", "blockchain", "pair", "dex_size", "instance", "strategy", "trade_path", "graph_mark"]
+    keys = ["date_hour", "blockchain", "pair", "pair_type", "dex_key", "pool_id", "dex_size", "instance", "strategy", "trade_path", "graph_mark"]
     assert v.count() == v.select(*keys).distinct().count()
 
 
 def test_pnl_subtotals_add_up(marts):
     inputs = marts["inputs"]
-    v = trading.trading_volumes(marts["rivals"], marts["opps"], marts["deals"], inputs.paths(), inputs.fb_blocks())
+    v = trading.trading_volumes(marts["market"], marts["opps"], marts["deals"], inputs.paths(), inputs.fb_blocks())
     p = trading.pnl_report(v).where("grain = 'day'")
     leaf = p.where(F.col("instance").isNotNull()).groupBy("period_start").agg(F.sum("net").alias("s"))
     total = p.where(F.col("blockchain").isNull()).select("period_start", F.col("net").alias("t"))
@@ -136,25 +131,63 @@ def test_loss_alerts_match_brute_force(marts):
 def test_outcomes_keep_every_opportunity(marts):
     out = trading.opportunity_outcomes(marts["opps"], marts["rivals"], marts["deals"], marts["inputs"].fb_blocks(),
                                        trading.block_last_public_tx(marts["inputs"].txs, marts["inputs"].mempool_log))
-    n_in = marts["opps"].where(F.col("chain").isin("ETH", "ARB")).count()
-    assert out.count() == n_in
-    reasons = {r[0] for r in out.select("outcome").distinct().collect()}
-    allowed = set(trading.LOSS_REASONS) | {"trading disabled", "more size", "not_fb_block"}
-    assert reasons <= allowed
-    groups = out.select("block_number", "pair", "is_dex_buying", "source_dex").distinct().count()
+    assert out.count() == marts["opps"].count()
+    assert {r[0] for r in out.select("outcome").distinct().collect()} <= {"traded", *trading.LOSS_REASONS}
+    groups = out.select("chain", "block_number", "pair", "is_dex_buying", "dex_key").distinct().count()
     assert out.where("representative").count() == groups
+    assert trading.loss_breakdown(out).where("reason = 'traded'").count() == 0
     traded = out.where("traded").select("hash").distinct().count()
     assert traded == marts["deals"].where(~F.col("tx_failed")).join(
         out.select(F.col("hash").alias("tx_hash")), "tx_hash", "left_semi").count()
 
 
 def test_funnel_stages_shrink(spark, marts):
-    f = trading.trading_funnel(marts["rivals"], marts["opps"], marts["deals"], marts["inputs"].fb_blocks())
+    f = trading.trading_funnel(marts["market"], marts["opps"], marts["deals"], marts["inputs"].fb_blocks())
     rows = f.orderBy("day", "chain", "stage").collect()
     by_key = {}
     for r in rows:
         by_key.setdefault((r["day"], r["chain"]), []).append(r["swaps"])
     assert by_key and all(len(v) == 8 and v == sorted(v, reverse=True) for v in by_key.values())
+    assert sum(v[4] for v in by_key.values()) > 0 and {chain for _, chain in by_key} == {"ETH", "BSC", "ARB"}
+
+
+def test_rivals_are_others(marts):
+    own = marts["opps"].where(F.col("hash").startswith("0x")).select(F.col("hash").alias("tx_hash"))
+    assert marts["rivals"].join(own, "tx_hash", "left_semi").count() == 0
+    assert marts["rivals"].where("chain = 'BSC'").count() > 0
+
+
+def test_repeated_blocks_and_transactions_count_once(spark):
+    # Made-up block that carries two times, with one of its transactions repeated.
+    at = lambda second: datetime(2024, 3, 1, 12, 0, second)
+    rows = [(at(0), 1, "0xm", "0xa", "0xs", 10, 2.0, 1.0, 5.0), (at(1), 1, "0xm", "0xa", "0xs", 10, 2.0, 1.0, 5.0),
+            (at(1), 1, "0xm", "0xb", "0xM", 10, 2.0, 1.0, 1.0)]
+    txs = spark.createDataFrame(rows, "block_timestamp timestamp, block_number long, miner string, tx_hash string, sender string, "
+                                      "gas_used long, gas_price double, base_fee double, bribe double")
+    seen = spark.createDataFrame([("0xa", 1, at(0))], "hash string, node_id int, received_at timestamp")
+    last, = chain.block_last_public_tx(txs, seen).collect()
+    assert last["block_timestamp"] == at(0) and last["last_public_tx_at"] == at(0) and not last["is_private"]
+    fees, = chain.block_fee_summary(txs, seen).collect()
+    assert (fees["txs"], fees["miner_txs"], fees["fees_eth"], fees["bribes_eth"], fees["seen_txs"]) == (2, 1, 40.0, 6.0, 1)
+
+
+def test_rival_of_the_next_block(spark):
+    # Made-up opportunity in block 7 and swaps around it; only the larger one on the same market in block 8 counts.
+    opps = spark.createDataFrame([("ETH", "UniswapV3", 7, "ETHUSDT"), ("BSC", "UniswapV3", 7, "ETHUSDT")],
+                                 "chain string, source_dex string, block_number long, pair string")
+    swaps = [("small", 8, "univ3", 1.0), ("large", 8, "univ3", 2.0), ("early", 7, "univ3", 9.0), ("other dex", 8, "univ2", 9.0)]
+    rivals = spark.createDataFrame(swaps, "tx_hash string, block_number long, dex_key string, amountUSD double").selectExpr(
+        "*", "'ETH' as chain", "'ETHUSDT' as pair", "'p' as pool_id", "1d as bribe_usd", "1d as cost_usd", "1d as dex_price",
+        "1d as break_even_price", "'' as flag", "'' as strategy")
+    got = {r["chain"]: r["rival_hash"] for r in trading.with_next_block_rival(opps, rivals).collect()}
+    assert got == {"ETH": "large", "BSC": None}
+
+
+def test_dex_names_meet(spark):
+    names = ["uniswap_v3_ETH", "UniswapV3", "uniswap_V3_500", "pancakeswap_v2_BSC", "PancakeV2", "sushiswap_ETH", "SushiSwap"]
+    df = spark.createDataFrame([(k, n) for k, n in enumerate(names)], "k int, name string")
+    keys = [r[0] for r in df.orderBy("k").select(trading.dex_key(F.col("name"))).collect()]
+    assert keys == ["univ3"] * 3 + ["pancakev2"] * 2 + ["sushi"] * 2
 
 
 @pytest.mark.parametrize("root", ROOTS, ids=IDS)
