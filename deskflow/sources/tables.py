@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskflow.session import ensure_utc
 
@@ -29,14 +30,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-class Tables:
-    """Lazy accessor: ``Tables(spark, root).quotes`` reads ``quotes.parquet``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+def read_records(spark: SparkSession, root: str, name: str, kind: str) -> DataFrame:
+    """The records of one kind from a table that holds several, each kind in a struct column of its name."""
+    return read_table(spark, root, name).where(F.col("kind") == kind).select(f"{kind}.*")
