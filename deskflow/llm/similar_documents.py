@@ -14,11 +14,12 @@ for their members while candidates are sought.
    joins most members with as many comparisons as members.
 4. Other pairs of groups that share a prefix shingle are compared only if their
    sizes, the shingle's places and the parities of their sets allow enough
-   overlap, and only where their members aren't in one component yet.
+   overlap, and only where their members aren't in one component yet. Shingles
+   whose holders are all in one component are left out beforehand.
 
-The parities are 64 bits, each telling whether the set holds an odd number of
-shingles of one class. Every bit in which two sets differ stands for a shingle that
-only one of them holds, which bounds what they can share.
+Parities are bits that each tell whether the set holds an odd number of shingles
+of one class. Every bit in which two sets differ stands for a shingle that only one
+of them holds, which bounds what they can share.
 
 All comparisons are exact, of the full sets. Texts that are null or without words
 have no shingles and are similar to nothing. Rows that share an id count as one
@@ -45,6 +46,8 @@ MARK_BITS = 26
 MARKED = 1 << 20
 #: Shingles that a task gathers before it passes on their counts.
 GATHERED = 1_000_000
+#: Columns of 64 parities each. The bound is sharp while sets differ in fewer shingles than there are parities.
+PARITIES = [f"odd{k}" for k in range(8)]
 
 
 def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
@@ -113,30 +116,35 @@ def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size ``n``, 128 bits ``a`` and ``b`` that name the set, its parities ``bits``, its prefix, and a hash of that."""
+    """Per document: set size ``n``, 128 bits ``a`` and ``b`` that name the set, its parities, its prefix, and a hash of that."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    n_classes = 64 * len(PARITIES)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = shared.value
         for batch in batches:
-            sizes, names, prefixes = [], [], []
+            sizes, names, prefixes, odd = [], [], [], []
             for s in shingle_sets(batch["text"], width):
                 slot = s >> np.uint64(64 - MARK_BITS)
                 often = (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 prefix = np.concatenate([s[~often], s[often]])[: len(s) - -(-percent * len(s) // 100) + 1]
                 sizes.append(len(s))
                 key = mixed(prefix + np.arange(len(prefix), dtype=np.uint64)).sum()
-                names.append((s.sum(), mixed(s).sum(), key, np.bitwise_xor.reduce(np.uint64(1) << (s & np.uint64(63)))))
+                names.append((s.sum(), mixed(s).sum(), key))
+                classes = np.bincount((s % np.uint64(n_classes)).astype(np.int64), minlength=n_classes)
+                odd.append(np.packbits((classes & 1).astype(bool)).view(np.int64))
                 prefixes.append(prefix.view(np.int64))
-            a, b, key, bits = np.array(names, np.uint64).reshape(-1, 4).view(np.int64).T
+            a, b, key = np.array(names, np.uint64).reshape(-1, 3).view(np.int64).T
+            parities = np.array(odd, np.int64).reshape(-1, len(PARITIES)).T
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n": pa.array(sizes, pa.int64()), "a": pa.array(a), "b": pa.array(b),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64())), "key": pa.array(key), "bits": pa.array(bits),
+                "prefix": pa.array(prefixes, pa.list_(pa.int64())), "key": pa.array(key),
+                **{name: pa.array(word) for name, word in zip(PARITIES, parities, strict=True)},
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        signed, f"doc_id {kind}, n long, a long, b long, prefix array<long>, key long, bits long"
+        signed, f"doc_id {kind}, n long, a long, b long, prefix array<long>, key long, {' long, '.join(PARITIES)} long"
     )
 
 
@@ -174,9 +182,9 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     signatures = cut(_signatures(docs, width, percent, _frequent(docs, width)))
     filled = signatures.where("n > 0 and doc_id is not null")
-    copies = cut(filled.groupBy("n", "a", "b", "key").agg(F.min("doc_id").alias("rep"), F.any_value("bits").alias("bits")))
+    copies = cut(filled.groupBy("n", "a", "b", "key").agg(F.min("doc_id").alias("rep")))
     groups = cut(filled.groupBy("n", "key").agg(F.min("doc_id").alias("g"), F.any_value("prefix").alias("prefix")))
-    members = cut(copies.join(groups.select("n", "key", "g"), ["n", "key"]).select("g", "rep", "bits"))
+    members = cut(copies.join(groups.select("n", "key", "g"), ["n", "key"]).select("g", "rep"))
 
     places = groups.select("g", "n", F.posexplode("prefix").alias("at", "h"))
     meeting = places.groupBy("h").agg(F.count("*").alias("groups")).where("groups > 1").select("h")
@@ -196,22 +204,32 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     starred = (
         hubs.alias("x").join(places.alias("y"), "h").where(F.col("x.g") != F.col("y.g")).where(can_be_similar("x", "y"))
         .select(F.col("x.g").alias("a"), F.col("y.g").alias("g")).distinct()
-        .join(members.drop("bits"), "g").select("a", F.col("rep").alias("b"))
+        .join(members, "g").select("a", F.col("rep").alias("b"))
         .union(members.where("g != rep").select("g", "rep"))
     )
     starred = cut(starred.distinct())
     links = cut(_verified(docs, starred, width, percent))
 
     joined = connected_components(links).withColumnRenamed("id", "rep")
-    members = cut(members.join(joined, "rep", "left").select("g", "rep", F.coalesce("component", "rep").alias("c"), "bits"))
+    members = cut(members.join(joined, "rep", "left").select("g", "rep", F.coalesce("component", "rep").alias("c")))
+    spread = members.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high"))
+    spread_places = places.join(spread, "g")
+    unsettled = spread_places.groupBy("h").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
+    spread_places = cut(spread_places.join(unsettled.select("h"), "h"))
+    asked = spread_places.select("g").distinct().join(members, "g").select("g", F.col("rep").alias("doc_id"))
     # Bits of "same" are equal in all members of a group, so that they hold for each.
-    spread = members.groupBy("g").agg(
-        F.min("c").alias("low"), F.max("c").alias("high"), F.bit_and("bits").alias("bits"),
-        F.bitwise_not(F.bit_and("bits").bitwiseXOR(F.bit_or("bits"))).alias("same"),
+    parities = signatures.select("doc_id", *PARITIES).join(asked, "doc_id").groupBy("g").agg(
+        F.struct(*[F.bit_and(p).alias(p) for p in PARITIES]).alias("bits"),
+        F.struct(*[F.bitwise_not(F.bit_and(p).bitwiseXOR(F.bit_or(p))).alias(p) for p in PARITIES]).alias("same"),
     )
-    spread_places = places.join(spread, "g")
+    spread_places = spread_places.join(parities, "g")
     apart = (F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low"))
-    only_one = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits")).bitwiseAND(F.col("x.same")).bitwiseAND(F.col("y.same")))
+    only_one = sum(
+        F.bit_count(
+            F.col(f"x.bits.{p}").bitwiseXOR(F.col(f"y.bits.{p}")).bitwiseAND(F.col(f"x.same.{p}")).bitwiseAND(F.col(f"y.same.{p}"))
+        )
+        for p in PARITIES
+    )
     sizes = F.col("x.n") + F.col("y.n")
     near = (
         spread_places.alias("x").join(spread_places.alias("y"), "h")
@@ -220,7 +238,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .union(spread.where("low != high").select("g", "g"))
     )
     rest = (
-        near.join(members.drop("bits").toDF("x", "a", "ca"), "x").join(members.drop("bits").toDF("y", "b", "cb"), "y")
+        near.join(members.toDF("x", "a", "ca"), "x").join(members.toDF("y", "b", "cb"), "y")
         .where("ca != cb and (x != y or a < b)").select("a", "b")
         .join(starred, ["a", "b"], "left_anti").join(starred.toDF("b", "a"), ["a", "b"], "left_anti")
     )
