@@ -4,9 +4,10 @@ Each source is to supply words in proportion to its weight, but at most
 ``max_repeat`` times what it has. Its documents are dealt to shards of bounded
 size; the words of a shard, documents in a seeded order, are cut into blocks of
 equal length. A source gets one block for every quotient target / (2k + 1) of at
-least half a block, and its blocks go to its shards: first the whole part of
-each shard's share, then one more to the highest quotients. Within a shard, all
-blocks are taken equally often and a seeded choice of them once more.
+least half a block. As block lengths differ between shards, they go to the shards in
+proportion to the shards' own blocks: first the whole part of each share, then
+one more to the highest quotients. Within a shard, all blocks are taken equally
+often and a seeded choice of them once more.
 
 Null and empty texts have size 0 and nothing is taken from them. A null source
 is a source of its own and comes last. Rows that share an id are separate
@@ -82,10 +83,11 @@ def mix_sources(
         .withColumn("blocks", F.pow(2.0, F.greatest(F.round(F.log2(F.col("words") / block_words)), F.lit(0.0))).cast("long"))
     )
     source = Window.partitionBy("number")
-    by_quotient = source.orderBy((F.col("words") / (2 * F.col("whole") + 1)).desc(), "shard")
+    by_quotient = source.orderBy((F.col("blocks") / (2 * F.col("whole") + 1)).desc(), "shard")
     quotas = (
-        shards.withColumn("seats", F.round(F.col("target") * F.sum("blocks").over(source) / F.col("source_size")))
-        .withColumn("part", F.col("seats") * F.col("words") / F.col("source_size"))
+        shards.withColumn("all_blocks", F.sum("blocks").over(source))
+        .withColumn("seats", F.round(F.col("target") * F.col("all_blocks") / F.col("source_size")))
+        .withColumn("part", F.col("seats") * F.col("blocks") / F.col("all_blocks"))
         .withColumn("whole", F.least(F.floor("part"), max_repeat * F.col("blocks")))
         .withColumn("open", (F.col("whole") < max_repeat * F.col("blocks")).cast("int"))
         .withColumn("left", F.col("seats") - F.sum("whole").over(source))

@@ -75,6 +75,18 @@ def test_mix_of_odd_documents(spark):
     assert [r.taken for r in mix_sources(docs.where("doc_id < 4")).collect()] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("share", [1.5, 2.0])
+def test_mix_of_shards_with_unequal_blocks(spark, share):
+    """Made-up documents whose shards hold about 1.4 times 2^n blocks, so that some shards round up and some down."""
+    docs = spark.range(12_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("source"),
+        F.repeat(F.lit("w "), (20 + F.col("id") * 7919 % 141).cast("int")).alias("text"),
+    )
+    mixed = mix_sources(docs, weights=(2, 1), share=share, block_words=16, shard_words=24_000)
+    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.002)
+
+
 def test_revisits(spark):
     """Records made up for the test: ties, several URLs spellings, changed validators, gaps of days."""
     at = lambda day, second: dt.datetime(2024, 3, day, 12, 0, second)
