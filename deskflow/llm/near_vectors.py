@@ -6,9 +6,11 @@ collisions that all but a few such pairs reach is known beforehand. Pairs that
 reach it are verified by their exact cosine in double precision.
 
 The first lines also sort the vectors into cells, so that a vector is compared
-only with those in the cells that its windows reach. Cells with many vectors are
-dealt out in pieces. Copies are compared once, and a task reports counts and
-enough links to keep its components together, never all pairs.
+only with those in the cells that its windows reach; labels with many vectors take
+more lines, hence smaller cells. Both the vectors that a cell holds and those that
+ask in it are dealt out in pieces, and a group is one piece of each, so its size is
+bounded. Copies are compared once, and a task reports counts and enough links to
+keep its components together, never all pairs.
 
 Only vectors of equal label and length are compared. A null label or vector, a
 zero vector, and one with null or non-finite components link with nothing.
@@ -27,14 +29,19 @@ from deskflow.llm.common import cut
 from deskflow.llm.components import connected_components
 from deskflow.sources.tables import read_table
 
-#: Lines to count collisions on; lines that make up the cells.
-LINES, CELL_LINES = 32, 3
+#: Lines to count collisions on; fewest and most lines that make up the cells.
+LINES, CELL_LINES, MOST_CELL_LINES = 32, 3, 8
+#: Vectors of a label for which the fewest lines suffice, and how many times as many vectors make one more line pay:
+#: it doubles the copies of a vector but leaves about 0.6 of the pairs to compare.
+CROWD, CROWD_STEP = 150_000, 3.3
 #: Half a window, in standard deviations of the distance of a pair at the wanted cosine on one line.
-WINDOW, CELL_WINDOW = 1.5, 3.3
+WINDOW, CELL_WINDOW = 1.5, 3.6
 #: Share of the pairs at the wanted cosine that may fall below the required count.
 MISSED = 0.001
-#: Vectors of a cell that one task compares others with.
-PIECE = 4096
+#: Vectors of a cell that one group compares others with, and how many times as many it compares with them.
+PIECE, ASKING = 4096, 4
+#: Odd factors that turn a cell's place on each line into one number; cells that meet in it only share their groups.
+_FACTORS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 62) for k in range(MOST_CELL_LINES)], np.int64)
 
 
 def required_collisions(lines: int = LINES, window: float = WINDOW, missed: float = MISSED) -> int:
@@ -114,34 +121,49 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, seed: int = 11) -> Da
         .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"))
     )
 
+    # A label this large has many vectors, so there are few of them.
+    crowds = copies.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select(
+        "label", F.least(F.round(F.log(F.col("n") / CROWD) / math.log(CROWD_STEP)) + CELL_LINES, F.lit(MOST_CELL_LINES)).cast("int").alias("lines")
+    )
+    sized = copies.join(F.broadcast(crowds), "label", "left").select(
+        "label", "rep", "copies", "embedding", F.coalesce("lines", F.lit(CELL_LINES)).alias("lines")
+    )
+
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The vector's own cell, then all that its windows reach."""
         for batch in batches:
-            lengths = np.array([len(v) for v in batch["embedding"]])
-            for length in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == length))
-                at = _matrix(part["embedding"]) @ _lines(length, seed)[:, :CELL_LINES]
-                low, own, high = (np.floor((at + d) / (2 * reach)).astype(np.int64) for d in (-reach, 0, reach))
-                sides = np.stack(np.meshgrid(*[[0, 1]] * CELL_LINES, indexing="ij"), -1).reshape(-1, CELL_LINES)
-                reached = np.where(sides[None], high[:, None], low[:, None])
-                code = lambda c: ((c + 1024) * 2048 ** np.arange(CELL_LINES)).sum(-1) * 4096 + length
+            kinds = np.array([(len(v), n) for v, n in zip(batch["embedding"], batch["lines"].to_pylist(), strict=True)]).reshape(-1, 2)
+            for length, lines in np.unique(kinds, axis=0):
+                part = batch.filter(pa.array((kinds == (length, lines)).all(axis=1)))
+                at = _matrix(part["embedding"]) @ _lines(length, seed)[:, :lines]
+                low, own, high = (np.floor((at + d) / (2 * reach)).astype(np.int64) * _FACTORS[:lines] for d in (-reach, 0, reach))
+                reached = np.zeros((len(at), 1), np.int64)
+                for k in range(lines):
+                    reached = np.concatenate([reached + low[:, k, None], reached + high[:, k, None]], axis=1)
+                code = lambda c: c * 4096 + length
                 yield pa.RecordBatch.from_pydict({
                     "label": part["label"], "rep": part["rep"], "copies": part["copies"], "embedding": part["embedding"],
-                    "cell": pa.array(code(own)), "reached": pa.array([np.unique(c) for c in code(reached)], pa.list_(pa.int64())),
+                    "cell": pa.array(code(own.sum(axis=1))), "reached": pa.array([np.unique(c) for c in code(reached)], pa.list_(pa.int64())),
                 })
 
     kind = {f.name: f.dataType.simpleString() for f in vectors.schema}
     fields = f"label {kind['label']}, rep {kind['vec_id']}, copies long, embedding {kind['embedding']}"
-    placed = cut(copies.select("label", "rep", "copies", "embedding").mapInArrow(cells, f"{fields}, cell long, reached array<long>"))
-    pieces = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
-    columns = ["label", "cell", "piece", "rep", "copies", "embedding", "asks"]
-    held = placed.join(pieces, ["label", "cell"]).withColumns({"piece": F.pmod(F.xxhash64("rep"), "pieces"), "asks": F.lit(False)})
+    placed = cut(sized.mapInArrow(cells, f"{fields}, cell long, reached array<long>"))
+    pieces = (
+        placed.select("label", F.col("cell").alias("own"), F.explode("reached").alias("cell")).groupBy("label", "cell")
+        .agg(F.ceil(F.count_if(F.col("own") == F.col("cell")) / PIECE).alias("pieces"), F.ceil(F.count("*") / (ASKING * PIECE)).alias("parts"))
+        .where("pieces > 0")
+    )
+    one = lambda n: F.pmod(F.xxhash64("rep"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["label", "cell", "piece", "part", "rep", "copies", "embedding", "asks"]
+    held = placed.join(pieces, ["label", "cell"]).withColumns({"piece": one("pieces"), "part": each("parts"), "asks": F.lit(False)})
     asking = (
         placed.withColumn("cell", F.explode("reached")).join(pieces, ["label", "cell"])
-        .withColumns({"piece": F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)), "asks": F.lit(True)})
+        .withColumns({"piece": each("pieces"), "part": one("parts"), "asks": F.lit(True)})
     )
 
-    links = held.select(columns).union(asking.select(columns)).groupBy("label", "cell", "piece").applyInArrow(
+    links = held.select(columns).union(asking.select(columns)).groupBy("label", "cell", "piece", "part").applyInArrow(
         _comparison(cosine, seed), f"a {kind['vec_id']}, b {kind['vec_id']}, n long"
     )
     links = cut(links)

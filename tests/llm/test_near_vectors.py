@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from deskflow.llm import near_vectors
 from deskflow.llm.near_vectors import link_vectors
 from tests.conftest import data_root
 from tests.llm.samples import components
@@ -59,5 +60,29 @@ def test_odd_vectors(spark):
     assert sum(got[i][1:] == right[i][1:] for i in right) >= 0.98 * len(right)
 
 
+@pytest.mark.parametrize("crowd", [near_vectors.CROWD, 100])
+def test_groups_of_a_large_label_are_bounded(spark, monkeypatch, crowd):
+    """One label whose vectors mostly share a cell, with small pieces; then with more lines for its cells."""
+    piece, compared = 64, near_vectors._comparison
+
+    def bounded(*args):
+        compare = compared(*args)
+
+        def checked(group):
+            assert group.num_rows <= 8 * piece
+            return compare(group)
+
+        return checked
+
+    monkeypatch.setattr(near_vectors, "PIECE", piece)
+    monkeypatch.setattr(near_vectors, "CROWD", crowd, raising=False)
+    monkeypatch.setattr(near_vectors, "_comparison", bounded)
+    rng = np.random.default_rng(3)
+    rows = [(k, (1 + 0.2 * rng.standard_normal(16)).tolist(), 0) for k in range(1500)]
+    got, right = result(link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))), expected(rows)
+    assert all(got[i][0] <= right[i][0] for i in right)
+    assert sum(n for n, _, _ in got.values()) >= 0.995 * sum(n for n, _, _ in right.values()) > 0
+
+
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
