@@ -1,52 +1,66 @@
-"""Hourly rebuild of the trading marts for one closed hour, restartable.
-
-Only the hours around the one rebuilt are read from the sources (the time
-filters reach the Parquet scans). The marts are rebuilt in dependency order: rival swaps and deals first, then
-the hourly volumes and the opportunity outcomes, which read the stored rival
-and deal rows of that hour back. Each mart is a Parquet table partitioned by
-``hour``; an hour's partition is replaced as a whole (dynamic partition
-overwrite), so a rerun never duplicates rows. After a mart's partition is
-written a marker records it; a restarted run skips marts already marked and
-resumes with the next one.
+"""Hourly rebuild of the trading marts for the recent closed hours, restartable.
+
+Venue records (hedges, fees, corrections) arrive up to a day after their
+transaction, so each run rebuilds every hour that they may still change. Only
+the hours around those rebuilt are read from the sources (the time filters reach
+the Parquet scans). The marts are rebuilt in dependency order: rival swaps and
+deals first, then the hourly volumes and the opportunity outcomes, which read the
+stored deal rows of those hours back. Each mart is a Parquet table partitioned by
+``hour`` (UTC); an hour's partition is replaced as a whole (dynamic partition
+overwrite), so a rerun never duplicates rows. After a mart is written a marker
+records it under the run's name; a restart under the same name skips marts
+already marked and resumes with the next one, and any other run builds them anew.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.plans.trading import TradingInputs, opportunity_outcomes, trading_volumes
+from deskflow.plans.trading import VENUE_SLACK, TradingInputs, opportunity_outcomes, trading_volumes
 from deskflow.plans.chain import block_last_public_tx
 from deskflow.session import job_dir
 from deskflow.sources.sinks import path_exists
 from deskflow.sources.tables import read_table
 
+MARKER = "model string, rows long, done_at timestamp, hour string"
 MODELS = ("rival_swaps", "deals", "trading_volumes", "opportunity_outcomes")
 # Rival swaps of the next block may fall just past the hour's end.
 NEXT_BLOCK_SLACK = timedelta(minutes=5)
+# Closed hours that late venue records may still change.
+RECENT_HOURS = VENUE_SLACK // timedelta(hours=1) + 1
 
 
 def _tag(hour: datetime) -> str:
-    return hour.strftime("%Y-%m-%dT%H")
+    return hour.astimezone(timezone.utc).strftime("%Y-%m-%dT%H")
 
 
 def _between(df: DataFrame, column: str, start: datetime, end: datetime) -> DataFrame:
     return df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
 
 
-def refresh_trading_hour(spark: SparkSession, root: str, target_root: str, hour: datetime) -> DataFrame:
-    """Rebuild every mart's partition for ``hour`` below ``target_root``; return the run's markers."""
-    start = hour.replace(minute=0, second=0, microsecond=0)
-    end = start + timedelta(hours=1)
-    tag = _tag(start)
+def refresh_trading_hour(spark: SparkSession, root: str, target_root: str, hour: datetime, hours: int = 1,
+                         run: str | None = None) -> DataFrame:
+    """Rebuild every mart's partitions for the ``hours`` up to and with ``hour`` below ``target_root``; return the run's markers.
+
+    ``run`` names the run for a restart; without it, everything is built anew.
+    """
+    end = hour.replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
+    start = end - timedelta(hours=hours)
+    tags = [_tag(start + timedelta(hours=k)) for k in range(hours)]
+    done = f"{target_root}/_done/{run or uuid.uuid4().hex}/{tags[0]}_{tags[-1]}"
     inputs = TradingInputs(spark, root, window=(start, end))
 
+    def with_hour(name: str) -> DataFrame:
+        at = "date_hour" if name == "trading_volumes" else "timestamp"
+        return build(name).withColumn("hour", F.date_format(at, "yyyy-MM-dd'T'HH"))
+
     def stored(name: str) -> DataFrame:
         # The schema comes from the plan (analysis only), so an hour without rows reads as empty.
-        schema = build(name).withColumn("hour", F.lit(tag)).schema
-        return spark.read.schema(schema).parquet(f"{target_root}/{name}").where(F.col("hour") == tag).drop("hour")
+        return spark.read.schema(with_hour(name).schema).parquet(f"{target_root}/{name}").where(F.col("hour").isin(tags))
 
     def build(name: str) -> DataFrame:
         if name == "rival_swaps":
@@ -55,21 +69,22 @@ def refresh_trading_hour(spark: SparkSession, root: str, target_root: str, hour:
             return _between(inputs.deals(), "timestamp", start, end)
         opps = _between(inputs.opps(), "timestamp", start, end)
         if name == "trading_volumes":
-            return trading_volumes(_between(inputs.market(), "timestamp", start, end), opps, stored("deals"), inputs.paths(), inputs.fb_blocks())
+            return trading_volumes(_between(inputs.market(), "timestamp", start, end), opps, stored("deals").drop("hour"), inputs.paths(), inputs.fb_blocks())
         rivals = _between(inputs.rivals(), "timestamp", start, end + NEXT_BLOCK_SLACK)
-        return opportunity_outcomes(opps, rivals, stored("deals"), inputs.fb_blocks(),
+        return opportunity_outcomes(opps, rivals, stored("deals").drop("hour"), inputs.fb_blocks(),
                                     block_last_public_tx(inputs.txs, inputs.mempool_log))
 
     for name in MODELS:
-        marker = f"{target_root}/_done/{name}/hour={tag}"
+        marker = f"{done}/{name}"
         if path_exists(spark, marker):
             continue
-        build(name).withColumn("hour", F.lit(tag)).write.mode("overwrite").option(
+        with_hour(name).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(f"{target_root}/{name}")
-        rows = stored(name).count()
-        spark.createDataFrame([(name, rows, datetime.now(timezone.utc))], "model string, rows long, done_at timestamp").coalesce(
+        rows = {r["hour"]: r["count"] for r in stored(name).groupBy("hour").count().collect()}
+        now = datetime.now(timezone.utc)
+        spark.createDataFrame([(name, rows.get(tag, 0), now, tag) for tag in tags], MARKER).coalesce(
             1).write.mode("overwrite").parquet(marker)
-    return spark.read.parquet(f"{target_root}/_done/*/hour={tag}").withColumn("hour", F.lit(tag))
+    return spark.read.schema(MARKER).parquet(*[f"{done}/{name}" for name in MODELS])
 
 
 def last_closed_hour(arb_ops: DataFrame) -> datetime | None:
@@ -81,10 +96,10 @@ def last_closed_hour(arb_ops: DataFrame) -> datetime | None:
 
 
 def run_hourly_trading_refresh(spark: SparkSession, root: str, target_root: str | None = None,
-                               hour: datetime | None = None) -> DataFrame:
-    """Refresh the last closed hour (or ``hour``) into ``target_root`` (a new shared folder by default)."""
+                               hour: datetime | None = None, run: str | None = None) -> DataFrame:
+    """Refresh the recent hours up to the last closed one (or ``hour``) into ``target_root`` (a new shared folder by default)."""
     target_root = target_root or job_dir(spark, "trading_marts")
     hour = hour or last_closed_hour(read_table(spark, root, "arb_ops"))
     if hour is None:
-        return spark.createDataFrame([], "model string, rows long, done_at timestamp, hour string")
-    return refresh_trading_hour(spark, root, target_root, hour)
+        return spark.createDataFrame([], MARKER)
+    return refresh_trading_hour(spark, root, target_root, hour, RECENT_HOURS, run)

@@ -268,6 +268,32 @@ def test_refresh_is_restartable(spark, tmp_path):
     assert sorted(spark_rows(stored("opportunity_outcomes").select(outcomes.columns))) == sorted(spark_rows(outcomes))
 
 
+def test_refresh_takes_late_fees(spark, tmp_path, monkeypatch):
+    """A fee made up for the test is booked two hours after its transaction, when that hour has been built."""
+    monkeypatch.setattr(refresh, "MODELS", ("deals",))
+    tables, target = data_root("sf0.01"), str(tmp_path / "marts")
+    roots = [tmp_path / "before", tmp_path / "after"]
+    for root in roots:
+        root.mkdir()
+        for name in os.listdir(tables):
+            if name != "otc.parquet":
+                (root / name).symlink_to(os.path.join(tables, name))
+    sent = spark.read.parquet(f"{tables}/arb_ops.parquet").where("hash like '0x%'").orderBy("timestamp", "hash").first()
+    otc = spark.read.parquet(f"{tables}/otc.parquet").where(F.col("user_comment") != sent["hash"])
+    fee = otc.limit(1).withColumns({
+        "ts": F.lit(sent["timestamp"] + timedelta(hours=2)), "user_comment": F.lit(sent["hash"]),
+        "user_deal_id": F.lit("late_mb"), "price": F.lit("2.5"), "size": F.lit(4.0),
+    })
+    otc.write.parquet(str(roots[0] / "otc.parquet"))
+    otc.union(fee).write.parquet(str(roots[1] / "otc.parquet"))
+    bribes = []
+    for k, root in enumerate(roots):
+        refresh.run_hourly_trading_refresh(spark, str(root), target, sent["timestamp"] + timedelta(hours=2 * k))
+        rows = spark.read.parquet(f"{target}/deals").where(F.col("tx_hash") == sent["hash"]).collect()
+        bribes += [r["bribe"] for r in rows]
+    assert bribes == [0.0, 10.0]
+
+
 def test_status_path_orders_first_reach(spark):
     # Made-up status changes of two leads; lead 1 returns to a status it had reached.
     rows = [("e1", "status", "lead", 1, 100, 10), ("e2", "status", "lead", 1, 200, 20), ("e3", "status", "lead", 1, 300, 10),
