@@ -60,10 +60,30 @@ def family(identifier: str) -> str:
     return next((f for f in FAMILIES if name == f or name.startswith((f + "-", f + "+"))), name)
 
 
+def split(expression: str) -> tuple[list[str], bool]:
+    """The parts of a licence expression, and whether a slash or comma joins any names.
+
+    The expression ends where a name follows another with nothing to join them.
+    """
+    parts, end, joined = [], 0, False
+    for found in _PART.finditer(expression):
+        is_name = found[0] not in "()" and found[0].lower() not in _BINDS
+        if is_name and parts and parts[-1] != "(" and parts[-1].lower() not in _BINDS:
+            if expression[end : found.start()].strip() not in ("/", ","):
+                break
+            joined = True
+        parts.append(found[0])
+        end = found.end()
+    return parts, joined
+
+
 def postfix(expression: str) -> list[str] | None:
     """The parts of a licence expression in postfix order; None if it isn't well formed."""
     out, waiting, operand_next = [], [], True
-    for part in _PART.findall(expression):
+    parts, joined = split(expression)
+    if joined:
+        return None
+    for part in parts:
         low = part.lower()
         if part == "(":
             if not operand_next:
@@ -80,13 +100,11 @@ def postfix(expression: str) -> list[str] | None:
             if not waiting:
                 return None
             waiting.pop()
-        elif low in _BINDS:
+        else:
             while waiting and waiting[-1] != "(" and _BINDS[waiting[-1]] >= _BINDS[low]:
                 out.append(waiting.pop())
             waiting.append(low)
             operand_next = True
-        else:
-            break
     if operand_next or "(" in waiting:
         return None
     return out + waiting[::-1]
@@ -96,8 +114,10 @@ def evaluate(expression: str, permitted: frozenset[str] = PERMISSIVE) -> tuple[s
     """The families that an expression names, and whether it can be met with permitted ones alone."""
     parts = postfix(expression)
     if parts is None:
-        named = [p for p in _PART.findall(expression) if p not in "()" and p.lower() not in _BINDS]
-        return {family(named[0])} if named else set(), False
+        found, _ = split(expression)
+        # What follows "with" is an exception, not a licence.
+        named = [p for before, p in zip(["", *found], found) if p not in "()" and p.lower() not in _BINDS and before.lower() != "with"]
+        return {family(p) for p in named}, False
     stack: list[tuple[set[str], bool]] = []
     for part in parts:
         if part not in _BINDS:

@@ -105,6 +105,15 @@ def test_licence_notices():
     assert scan("All rights reserved.")["labels"] == "reserved"
 
 
+@pytest.mark.parametrize(("expression", "named"), [
+    ("(GPL-2.0 OR MIT", {"gpl", "mit"}), ("MIT/GPL-3.0", {"mit", "gpl"}), ("MIT, Apache-2.0 */ int x", {"mit", "apache"}),
+    ("(GPL-2.0 WITH Classpath-exception-2.0 OR MIT // see", {"gpl", "mit"}),
+])
+def test_malformed_expressions_name_all_licences(expression, named):
+    """Expressions corrupted for the test."""
+    assert license_scan.evaluate(expression) == (named, False)
+
+
 def test_expression_order():
     assert license_scan.postfix("a or b and c with d") == ["a", "b", "c", "d", "with", "and", "or"]
     assert license_scan.postfix("(a or b) and c") == ["a", "b", "or", "c", "and"]
