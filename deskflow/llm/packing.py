@@ -17,8 +17,9 @@ each on its own.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,56 +32,54 @@ from deskflow.sources.tables import read_table
 
 #: Sequences that one pool fills.
 POOL = 256
-#: Texts that are turned into ids at once.
-TEXTS = 256
+#: Bytes of text that are turned into ids at once, but for longer single texts.
+SLICE = 8_000_000
 #: Width of the model that the costs are meant for. Its layers spend 12 times this on a token, in units of what
 #: attention spends on a pair of tokens.
 WIDTH = 1024
 
 
 class PieceIds:
-    """Token ids of texts; each distinct white-space separated piece is encoded once."""
+    """Token ids of texts, as unsigned 32-bit numbers; each distinct piece between white space is encoded once."""
 
     def __init__(self, definition: str, end: int):
         self.tokenizer = _plain_tokenizer(definition)
         self.letters = _byte_letters()
-        self.end = end
-        self.seen: dict[str, list[int]] = {}
+        self.end = array("I", [end]).tobytes()
+        self.seen: dict[str, bytes] = {"": b""}
 
-    def _remembered(self, text: str, encode: Callable[[str], list[int]]) -> list[int]:
-        if (ids := self.seen.get(text)) is None:
-            ids = self.seen[text] = encode(text)
-        return ids
-
-    def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids if text else []
+    def _whole(self, text: str) -> bytes:
+        if text not in self.seen:
+            self.seen[text] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self.seen[text]
 
-    def _merged(self, word: str) -> list[int]:
-        coded = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-        return [token.id for token in self.tokenizer.model.tokenize(coded)]
+    def _merged(self, word: str) -> bytes:
+        if word not in self.seen:
+            coded = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            self.seen[word] = array("I", [token.id for token in self.tokenizer.model.tokenize(coded)]).tobytes()
+        return self.seen[word]
 
-    def piece(self, piece: str) -> list[int]:
+    def piece(self, piece: str) -> bytes:
         """A Latin word between punctuation marks needs only the merges, anything else the whole tokenizer."""
         parts = _WORD.fullmatch(piece)
         word = parts[2].lower() if parts else ""
-        if not word.isalpha():
-            return self._remembered(piece, self._whole)
-        return self._remembered(parts[1], self._whole) + self._remembered(word, self._merged) + self._remembered(parts[3], self._whole)
+        ids = self._whole(parts[1]) + self._merged(word) + self._whole(parts[3]) if word.isalpha() else self._whole(piece)
+        self.seen[piece] = ids
+        return ids
 
     def texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text and the closing token."""
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
+            self.seen = {"": b""}
         pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = pieces.flatten().dictionary_encode()
-        each = [*map(self.piece, coded.dictionary.to_pylist()), [self.end]]
-        size = np.fromiter(map(len, each), np.int64, len(each))
-        flat = np.fromiter(chain.from_iterable(each), np.uint32, size.sum())
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        each = np.empty(len(distinct) + 1, object)
+        each[:] = [*(self.seen.get(p) or self.piece(p) for p in distinct), self.end]
         ends = pieces.offsets.to_numpy()[1:] - pieces.offsets[0].as_py()
-        order = np.insert(coded.indices.to_numpy(), ends, len(each) - 1)
-        stop = np.cumsum(size[order])
-        ids = flat[np.repeat((np.cumsum(size) - size)[order] - stop + size[order], size[order]) + np.arange(stop[-1] if len(stop) else 0)]
-        return np.split(ids, stop[ends + np.arange(len(ends))][:-1])
+        order = np.insert(coded.indices.to_numpy(), ends, len(distinct))
+        stop = np.cumsum(np.fromiter(map(len, each), np.int64, len(each))[order])[ends + np.arange(len(ends))] // 4
+        return np.split(np.frombuffer(b"".join(each[order].tolist()), "<u4"), stop[:-1])
 
 
 def arrange(lengths: list[int], room: list[int], width: int = WIDTH) -> list[tuple[int, int, int, int, int]]:
@@ -125,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
             columns = [[] for _ in fields]
             for doc, start, size, to, offset in sorted(arrange([len(ids) for *_, ids in pool], room), key=lambda p: p[3:]):
                 doc_id, before, total, ids = pool[doc]
-                piece = ids[start : start + size].astype("<u4").tobytes()
+                piece = ids[start : start + size].tobytes()
                 for column, value in zip(columns, (doc_id, before + start, size, total, number + to, offset, piece), strict=True):
                     column.append(value)
             number += len(room)
@@ -134,8 +133,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
         fields = {}
         for batch in batches:
             fields = {"doc_id": batch["doc_id"].type} | dict.fromkeys(["start", "length", "doc_tokens", "sequence_id", "offset"], pa.int64()) | {"tokens": pa.binary()}
-            for first in range(0, len(batch), TEXTS):
-                part = batch.slice(first, TEXTS)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+            firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE, prepend=-1)).tolist()
+            for first, last in pairwise([*firsts, len(batch)]):
+                part = batch.slice(first, last - first)
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.texts(part["text"]), strict=True):
                     total, before = len(ids), 0
                     while held + len(ids) >= POOL * length:
