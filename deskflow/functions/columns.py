@@ -91,11 +91,6 @@ def wrapped_ticker_pair(ticker: str | Column) -> Column:
     )
 
 
-def wrap_pair_text(pair: str | Column, base: str | Column, quote: str | Column) -> Column:
-    """Pair text from base and quote with ETH and BNB written wrapped."""
-    b, q = wrap_native_symbols([base, quote])
-    return F.concat(b, q)
-
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Hour boundaries crossed from start to end (10:59 to 11:01 is 1)."""
@@ -113,11 +108,6 @@ def ms_between(start: str | Column, end: str | Column) -> Column:
     return micros_between(start, end).cast("double") / F.lit(1000.0)
 
 
-def surrogate_key(*cols: str | Column) -> Column:
-    """MD5 of the '-'-joined text of the columns, with a marker for NULL."""
-    parts = [F.coalesce(col(c).cast("string"), F.lit("_null_")) for c in cols]
-    return F.md5(F.concat_ws("-", *parts))
-
 
 def is_epoch(c: str | Column) -> Column:
     """True for the 1970-01-01 00:00:00 placeholder that means 'unknown'."""

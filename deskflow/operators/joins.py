@@ -132,29 +132,3 @@ def backward_asof(
     u = tagged_l.unionByName(tagged_r).withColumn("_last", F.last("_payload", ignorenulls=True).over(w))
     u = u.where(F.col("_is_left"))
     return u.select(*[F.col(c) for c in lcols], *[F.col(f"_last.{v}").alias(v) for v in values])
-
-
-def range_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    condition: Column,
-    how: str = "inner",
-) -> DataFrame:
-    """Equal keys plus a residual bound, such as a time window around each row."""
-    cond = condition
-    for k in on:
-        cond = cond & (left[k] == right[k])
-    return left.join(right, cond, how)
-
-
-def left_join_defaults(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, defaults: dict) -> DataFrame:
-    """Left join where unmatched right columns take type defaults.
-
-    Adds ``_matched`` so later rules can still tell a real zero from no match.
-    """
-    r = right.withColumn("_matched", F.lit(True))
-    j = left.join(r, on, "left")
-    fills = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()}
-    fills["_matched"] = F.coalesce(F.col("_matched"), F.lit(False))
-    return j.withColumns(fills)

@@ -18,10 +18,6 @@ def top_per_group(df: DataFrame, by: Sequence[str | Column], order: Sequence[Col
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def rank_within(df: DataFrame, by: Sequence[str | Column], order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``row_number`` within ``by`` as column ``name``."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-
 
 def flag_preferred(df: DataFrame, by: Sequence[str | Column], tiers: Sequence[Column], order: Sequence[Column],
                    name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.plans.trading import VENUE_SLACK, TradingInputs, opportunity_outcomes, trading_volumes
+from deskflow.plans.trading import VENUE_SLACK, TradingInputs, landed, opportunity_outcomes, rival_swaps, trading_volumes
 from deskflow.plans.chain import block_last_public_tx
 from deskflow.session import job_dir
 from deskflow.sources.sinks import path_exists
@@ -64,15 +64,15 @@ def refresh_trading_hour(spark: SparkSession, root: str, target_root: str, hour:
 
     def build(name: str) -> DataFrame:
         if name == "rival_swaps":
-            return _between(inputs.rivals(), "timestamp", start, end)
+            return rival_swaps(_between(inputs.others(), "timestamp", start, end), inputs.opps())
         if name == "deals":
             return _between(inputs.deals(), "timestamp", start, end)
         opps = _between(inputs.opps(), "timestamp", start, end)
         if name == "trading_volumes":
-            return trading_volumes(_between(inputs.market(), "timestamp", start, end), opps, stored("deals").drop("hour"), inputs.paths(), inputs.fb_blocks())
-        rivals = _between(inputs.rivals(), "timestamp", start, end + NEXT_BLOCK_SLACK)
-        return opportunity_outcomes(opps, rivals, stored("deals").drop("hour"), inputs.fb_blocks(),
-                                    block_last_public_tx(inputs.txs, inputs.mempool_log))
+            return trading_volumes(_between(inputs.market(), "timestamp", start, end), opps, stored("deals").drop("hour"), inputs.fb_blocks(), inputs.config)
+        others = _between(inputs.others(), "timestamp", start, end + NEXT_BLOCK_SLACK)
+        return opportunity_outcomes(opps, others, landed(inputs.arb_ops, inputs.swaps), inputs.fb_blocks(),
+                                    block_last_public_tx(inputs.txs, inputs.mempool_log), inputs.config, inputs.treasury())
 
     for name in MODELS:
         marker = f"{done}/{name}"

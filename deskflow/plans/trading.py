@@ -1,17 +1,15 @@
-"""The desk's trading marts: rival swaps, deals, hourly volumes and the reports on them.
-
-* ``classify_swaps`` orients every swap leg into base and quote, tags it
-  against the bot's configured pools and attaches the transaction's token
-  flows and strategy.
-* ``market_swaps`` prices the legs that matter to the bot, with costs and the
-  CEX price at which the trader broke even; ``rival_swaps`` leaves out the
-  bot's own.
+"""The desk's trading marts: the market around the bot, its deals, and the reports on them.
+
+* ``market_swaps`` has every exchange swap that matters to the bot, written the
+  way its configuration writes the pair, with costs and the price at which the
+  trader broke even. ``rival_swaps`` are those of others soon after an
+  opportunity on the same market.
 * ``deals`` has one row per transaction the bot sent, with what it cost and
   earned and who else took the market in the next block.
-* ``trading_volumes`` merges hourly DEX volume on the bot's pools, the
-  opportunity and tradable volume and the traded volume and fees.
-* The reports (P&L, conversion and loss alerts) read ``trading_volumes`` and
-  ``deals``.
+* ``opportunity_outcomes`` tells what would have had to change for each
+  opportunity to be traded.
+* ``trading_volumes`` sets exchange, opportunity, tradable and traded volume side
+  by side; ``pnl_report`` adds what the deals earned.
 
 Scale: every join is an equi-join on the transaction hash, the pool, the
 hour or the block; the configuration is broadcast after a size check, and the
@@ -37,16 +35,20 @@ from deskflow.plans.dex import eth_price_per_second
 from deskflow.plans.chain import block_last_public_tx
 from deskflow.plans.hedges import deal_hedge_fees
 from deskflow.plans.opportunities import LIQUID_PAIRS, arb_opportunities
-from deskflow.sources.tables import read_table
+from deskflow.plans.treasury import treasury_check
+from deskflow.sources.tables import read_records, read_table
 
-# Quote preference when orienting a leg: stablecoins, then WBTC, then WETH.
-QUOTE_ORDER = (STABLECOINS, ("WBTC",), ("WETH",))
+# Tokens that prices are written in, the usual one first; for pairs that the desk hasn't configured.
+MONEY = (*STABLECOINS, "WBTC", "WETH", "WBNB")
+# Blocks after an opportunity in which others' swaps still count as near it.
+NEAR_BLOCKS = 5
 # Block-level events a host logs when a new block reaches it.
 BLOCK_EVENTS = ("NetworkDelay", "ParseHash", "ParseDone")
 ALGO_FEE_RATE = 0.0002
 MAX_SLIPPAGE_BPS = 100.0
 LOSS_ALERT_USD = -10.0
 CONVERSION_SHARE = 0.02
+VOLUMES = ("dex_volume", "dex_volume_in_size", "opportunity_volume", "tradable_volume", "traded_volume")
 
 
 def plain_symbol(symbol: Column) -> Column:
@@ -63,99 +65,80 @@ def _chain_of(dex: Column) -> Column:
     return F.when(dex.contains("ETH"), "ETH").when(dex.contains("BSC"), "BSC").when(dex.contains("ARB"), "ARB").otherwise("")
 
 
-def _quote_side(sym_in: Column, sym_out: Column) -> Column:
-    """'out' or 'in': which token of the leg is the quote."""
-    expr = None
-    for group in QUOTE_ORDER:
-        for side, sym in (("out", sym_out), ("in", sym_in)):
-            cond = sym.isin(*group)
-            expr = F.when(cond, side) if expr is None else expr.when(cond, side)
-    return expr.otherwise("out")
-
-
-def pool_config(config: DataFrame) -> DataFrame:
-    """One row per configured pool (lower-case address), limits merged over hosts."""
+def desk_pools(config: DataFrame) -> DataFrame:
+    """The configured pools with base and quote of their pair; order sizes (in quote) and switches are merged over hosts."""
+    tokens = F.split("ticker", "/")
     return config.where(F.col("pair_address").isNotNull()).groupBy(F.lower("pair_address").alias("pool_id")).agg(
-        F.max("otc_ticker").alias("otc_ticker"),
-        F.max("fee_tier").alias("fee_tier"),
+        F.max("chain").alias("pool_chain"), F.max(F.struct(tokens[0].alias("base"), tokens[1].alias("quote"))).alias("market"),
         F.bool_or(F.coalesce("trading_is_enabled", F.lit(False))).alias("trading_is_enabled"),
-        F.min("min_order_size_in_quote").alias("min_size"),
-        F.max("max_order_size_in_quote").alias("max_size"),
+        F.min("min_order_size_in_quote").alias("min_size"), F.max("max_order_size_in_quote").alias("max_size"),
     )
 
 
+def order_size(size_quote: Column, least: Column, most: Column) -> Column:
+    """Whether a size is ``less``, ``between`` or ``more`` than the configured order sizes; null without any."""
+    return F.when(least.isNull() & most.isNull(), None).when(size_quote < least, "less").when(size_quote > most, "more").otherwise("between")
+
+
 def classify_swaps(swaps: DataFrame, config: DataFrame, bots: Sequence[str] = (),
                    chains: Sequence[str] = ("ETH", "BSC", "ARB")) -> DataFrame:
-    """Every distinct swap leg of ``chains``, oriented and tagged.
+    """Every distinct swap leg of ``chains`` as the desk would write it, with its transaction's tokens and strategy.
 
-    Base and quote follow the quote preference; ``dex_side`` is 'B' when the
-    swapper received the base token. ``our_pools`` marks legs on a configured
-    pool; ``size_match`` compares the quote size with that pool's limits.
+    Base and quote are those of the configured pair of the same two tokens,
+    whichever way the swap went and on whatever pool; for other tokens the quote
+    is the one that prices are usually written in. ``dex_side`` is ``B`` when the
+    trader received the base.
     """
-    s = swaps.where(_chain_of(F.col("dex")).isin(*chains)).distinct()
-    legs = oriented_legs(s)
-    qs = _quote_side(F.col("symbol_in"), F.col("symbol_out"))
-    legs = legs.withColumn("_qs", qs).select(
+    legs = oriented_legs(swaps.where(_chain_of(F.col("dex")).isin(*chains)).distinct()).withColumn("pool_id", F.lower("pool_id"))
+    pools = desk_pools(config).cache()
+    both = lambda a, b: F.array_sort(F.array(a, b))
+    markets = pools.groupBy(both("market.base", "market.quote").alias("tokens")).agg(F.max("market").alias("market"))
+    legs = legs.withColumn("tokens", both(plain_symbol(F.col("token0")), plain_symbol(F.col("token1"))))
+    legs = legs.join(broadcast_if_small(markets), "tokens", "left").join(broadcast_if_small(pools.drop("market")), "pool_id", "left")
+    rank = lambda token: F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, MONEY)), F.col(token)), F.lit(0)), F.lit(len(MONEY) + 1))
+    usual = F.when(rank("token0") < rank("token1"), F.col("token0")).otherwise(F.col("token1"))
+    bought = F.when(F.col("market").isNotNull(), plain_symbol(F.col("symbol_out")) == F.col("market.base")).otherwise(F.col("symbol_out") != usual)
+    legs = legs.withColumn("bought", bought)
+    pick = lambda yes, no: F.when(F.col("bought"), F.col(yes)).otherwise(F.col(no))
+    pair = F.concat(plain_symbol(pick("symbol_out", "symbol_in")), plain_symbol(pick("symbol_in", "symbol_out")))
+    legs = legs.select(
         "tx_hash", "amountUSD", F.lower("sender").alias("sender"), F.lower("recipient").alias("recipient"),
-        F.col("block_timestamp").alias("timestamp"), F.lower("pool_id").alias("pool_id"), "dex", "block",
-        "symbol_in", "symbol_out",
-        F.when(F.col("_qs") == "out", F.col("symbol_out")).otherwise(F.col("symbol_in")).alias("symbol_quote"),
-        F.when(F.col("_qs") == "out", F.col("symbol_in")).otherwise(F.col("symbol_out")).alias("symbol_base"),
-        F.when(F.col("_qs") == "out", F.col("amount_out")).otherwise(F.col("amount_in")).alias("size_quote"),
-        F.when(F.col("_qs") == "out", F.col("amount_in")).otherwise(F.col("amount_out")).alias("size_base"),
-        _chain_of(F.col("dex")).alias("chain"),
-    )
-    legs = legs.withColumn("pair", F.concat(plain_symbol(F.col("symbol_base")), plain_symbol(F.col("symbol_quote")))).withColumns({
-        "dex_side": F.when(F.col("symbol_out") == F.col("symbol_base"), "B").otherwise("S"),
+        F.col("block_timestamp").alias("timestamp"), "pool_id", dex_key(F.col("dex")).alias("dex_key"), F.col("block").alias("block_number"),
+        _chain_of(F.col("dex")).alias("chain"), pair.alias("pair"), F.when(F.col("bought"), "B").otherwise("S").alias("dex_side"),
+        pick("amount_out", "amount_in").alias("size_base"), pick("amount_in", "amount_out").alias("size_quote"),
+        F.col("pool_chain").isNotNull().alias("our_pools"), "trading_is_enabled", "min_size", "max_size",
+    ).withColumns({
         "pair_type": F.when(F.col("pair").isin(*LIQUID_PAIRS), "Liquid").otherwise("Illiquid"),
-    })
-    pools = broadcast_if_small(pool_config(config))
-    j = legs.join(pools, "pool_id", "left")
-    ours = F.col("min_size").isNotNull() | F.col("max_size").isNotNull() | F.col("otc_ticker").isNotNull()
-    size_match = (
-        F.when(~ours, "")
-        .when(F.col("size_quote") < F.col("min_size"), "less")
-        .when(F.col("size_quote") > F.col("max_size"), "more")
-        .otherwise("between")
-    )
-    j = j.withColumns({
-        "our_pools": ours,
-        "size_match": size_match,
-        "dex_key": dex_key(F.col("dex")),
+        "order_size": order_size(F.col("size_quote"), F.col("min_size"), F.col("max_size")),
     })
     flows = token_flows(swaps)
     strategies = swap_strategies(flows, sandwich_swaps(swaps, bots)).select("tx_hash", "strategy")
-    return j.join(flows, "tx_hash", "left").join(strategies, "tx_hash", "left")
+    return legs.join(flows, "tx_hash", "left").join(strategies, "tx_hash", "left")
 
 
 def market_swaps(classified: DataFrame, txs: DataFrame, arb_ops: DataFrame, fb_blocks: DataFrame) -> DataFrame:
-    """Legs on the bot's pools and legs of graph and dex-dex trades, with costs and what kept the bot away.
+    """Legs on the bot's pools, and legs of routes over several exchanges, with costs and what the bot could do there.
 
     Bribe and gas are known for Ethereum and priced with the ETH price of the
-    nearest second in the same hour. ``break_even_price`` is the CEX price at
-    which the trader's costs ate up the gain; null without costs or a volume.
+    nearest second in the same hour. ``break_even_price`` is the price elsewhere
+    at which the trader's costs ate up the gain; null without costs or a volume.
+    ``trading_is_enabled``, ``order_size`` and ``builder_block`` say whether the
+    bot's configuration and the block would have let it trade.
     """
-    on_pools = F.col("our_pools") | F.coalesce(F.col("strategy").isin("graph", "dex-dex"), F.lit(False))
+    wanted = F.col("our_pools") | F.coalesce(F.col("strategy").isin("graph", "dex-dex"), F.lit(False))
     paid = txs.dropDuplicates(["tx_hash"]).select(
         "tx_hash", F.lower("miner").alias("miner"), F.col("bribe").alias("bribe_eth"),
         (F.col("gas_price") * F.col("gas_used")).alias("gas_eth"),
     )
-    legs = classified.where(on_pools).withColumnRenamed("block", "block_number").withColumn("hour", F.date_trunc("hour", "timestamp"))
+    made = fb_blocks.select(F.lit("ETH").alias("chain"), "block_number", F.col("fb_block").alias("builder_block"))
+    legs = classified.where(wanted).withColumn("hour", F.date_trunc("hour", "timestamp"))
     prices = eth_price_per_second(arb_ops).withColumn("hour", F.date_trunc("hour", "price_second"))
     priced = nearest_asof(
-        legs.join(paid, "tx_hash", "left").join(fb_blocks.withColumn("chain", F.lit("ETH")), ["chain", "block_number"], "left"),
+        legs.join(paid, "tx_hash", "left").join(made, ["chain", "block_number"], "left"),
         prices, by=["hour"], left_ts="timestamp", right_ts="price_second", values=["eth_price_usd"],
     )
-    kept_away = classify([
-        (~F.col("trading_is_enabled"), "trading disabled"),
-        (F.col("size_match") == "less", "less size"),
-        (F.col("size_match") == "more", "more size"),
-        (~F.col("fb_block"), "not_fb_block"),
-        (F.col("legs") > 1, "more_than_1swap"),
-    ], "")
     part = F.try_divide("cost_usd", "amountUSD")
     return priced.withColumns({
-        "flag": kept_away,
         "bribe_usd": F.col("bribe_eth") * F.col("eth_price_usd"),
         "base_fee_usd": F.col("gas_eth") * F.col("eth_price_usd"),
         "dex_price": F.try_divide("size_quote", "size_base"),
@@ -164,16 +147,50 @@ def market_swaps(classified: DataFrame, txs: DataFrame, arb_ops: DataFrame, fb_b
     ).select(
         "tx_hash", "timestamp", "chain", "block_number", "dex_key", "pool_id", "pair", "pair_type", "dex_side", "strategy", "legs",
         "sender", "recipient", "miner", "size_base", "size_quote", "amountUSD", "dex_price", "bribe_usd", "base_fee_usd",
-        "cost_usd", "break_even_price", "our_pools", "size_match", "flag",
+        "cost_usd", "break_even_price", "our_pools", "trading_is_enabled", "order_size", "builder_block",
     )
 
 
-def rival_swaps(market: DataFrame, arb_ops: DataFrame) -> DataFrame:
+def others_swaps(market: DataFrame, arb_ops: DataFrame) -> DataFrame:
     """The market's swaps without the transactions that the bot sent."""
     own = arb_ops.where(F.col("hash").startswith("0x")).select(F.col("hash").alias("tx_hash")).distinct()
     return market.join(own, "tx_hash", "left_anti")
 
 
+def how_beaten() -> list[tuple[Column, str]]:
+    """What the bot would have had to offer to beat the rival, the easiest change first.
+
+    For rows with the bot's own figures and the rival's, those with the prefix ``rival_``.
+    """
+    cost = F.col("bribe_usd") + F.col("base_fee_usd")
+    toward = F.when(F.col("is_dex_buying") == 1, 1).otherwise(-1)
+    return [
+        ((F.col("rival_cost_usd") > cost) & (F.col("rival_cost_usd") < F.col("gross_profit")), "bribe too low"),
+        ((F.col("price_dex") - F.col("rival_dex_price")) * toward > 0, "worse price"),
+        (F.col("rival_size_usd") > F.col("size_usd"), "trade too small"),
+        (F.col("rival_cost_usd") >= F.col("gross_profit"), "rival overpaid"),
+    ]
+
+
+def rival_swaps(others: DataFrame, opps: DataFrame) -> DataFrame:
+    """Others' swaps within ``NEAR_BLOCKS`` blocks after an opportunity of the bot on the same exchange and pair.
+
+    Each swap has one row, with the latest such opportunity (of several in its
+    block the one with the highest bribe) and how the bot was beaten.
+    """
+    key = ["chain", "dex_key", "pair", "block_number"]
+    own = ["x", "hash", "is_dex_buying", "size_usd", "gross_profit", "bribe_usd", "base_fee_usd", "price_dex", "price_cex"]
+    best = top_per_group(opps.withColumn("dex_key", dex_key(F.col("source_dex"))), key,
+                         [F.col("bribe_usd").desc_nulls_last(), F.col("x"), F.col("hash"), F.col("host")])
+    near = best.select(
+        *key[:3], F.explode(F.sequence(F.col("block_number") + 1, F.col("block_number") + NEAR_BLOCKS)).alias("block_number"),
+        F.struct(F.col("block_number").alias("found_block"), *own).alias("o"),
+    ).groupBy(*key).agg(F.max("o").alias("o"))
+    rivals = others.withColumnsRenamed({"bribe_usd": "rival_bribe_usd", "base_fee_usd": "rival_base_fee_usd", "cost_usd": "rival_cost_usd",
+                                        "dex_price": "rival_dex_price", "amountUSD": "rival_size_usd"})
+    return rivals.join(near, key).select(*rivals.columns, "o.*").withColumn("beaten_by", classify(how_beaten(), "unexplained"))
+
+
 def with_next_block_rival(opps: DataFrame, rivals: DataFrame) -> DataFrame:
     """``opps`` plus the largest rival swap of the same chain, DEX and pair in the next block."""
     key = ["chain", "dex_key", "block_number", "pair"]
@@ -181,8 +198,7 @@ def with_next_block_rival(opps: DataFrame, rivals: DataFrame) -> DataFrame:
         "chain", "dex_key", (F.col("block_number") - 1).alias("block_number"), "pair", F.col("tx_hash").alias("rival_hash"),
         F.col("amountUSD").alias("rival_size_usd"), F.col("bribe_usd").alias("rival_bribe_usd"),
         F.col("cost_usd").alias("rival_cost_usd"), F.col("dex_price").alias("rival_dex_price"),
-        F.col("break_even_price").alias("rival_break_even_price"), F.col("flag").alias("rival_flag"),
-        F.col("strategy").alias("rival_strategy"),
+        F.col("break_even_price").alias("rival_break_even_price"), F.col("strategy").alias("rival_strategy"),
     )
     return opps.withColumn("dex_key", dex_key(F.col("source_dex"))).join(largest, key, "left")
 
@@ -285,7 +301,7 @@ def deals(opps: DataFrame, swaps: DataFrame, otc: DataFrame, paths: DataFrame, a
     selling = F.col("is_dex_buying") == 0
     # USD gained per unit of price when the DEX price rises; the hedge at the CEX goes the other way.
     usd_per_price = F.when(selling, F.try_divide("size_usd", "price_dex")).otherwise(-F.try_divide("size_usd", "price_cex"))
-    landed = F.col("mined_block").isNotNull()
+    has_landed = F.col("mined_block").isNotNull()
     zero = F.lit(0.0)
     d = d.withColumns({
         "slippage": F.try_divide(F.col("executed_price") - F.col("price_dex"), F.col("price_dex")) * 10_000.0,
@@ -293,14 +309,14 @@ def deals(opps: DataFrame, swaps: DataFrame, otc: DataFrame, paths: DataFrame, a
         + F.coalesce((F.col("executed_price") - F.col("price_dex")) * usd_per_price, zero),
         "base_fee": F.coalesce("base_fee_paid", zero),
         "bribe": F.coalesce("bribe_paid", zero),
-        "algo_fee": F.when(landed, F.col("size_usd") * ALGO_FEE_RATE).otherwise(zero),
+        "algo_fee": F.when(has_landed, F.col("size_usd") * ALGO_FEE_RATE).otherwise(zero),
     }).withColumn(
         "gross_profit_with_hedge_prices",
         F.col("gross_profit_with_slippage") - F.coalesce((F.col("hedge_cex_price") - F.col("price_cex")) * usd_per_price, zero),
     )
-    earned = F.when(landed, F.col("gross_profit_with_hedge_prices")).otherwise(zero)
+    earned = F.when(has_landed, F.col("gross_profit_with_hedge_prices")).otherwise(zero)
     return d.select(
-        F.col("hash").alias("tx_hash"), "chain", "setup", "host", "timestamp", (~landed).alias("tx_failed"),
+        F.col("hash").alias("tx_hash"), "chain", "setup", "host", "timestamp", (~has_landed).alias("tx_failed"),
         (earned - F.col("bribe") - F.col("base_fee") - F.col("algo_fee")).alias("net"),
         "gross_profit", "gross_profit_with_slippage", "gross_profit_with_hedge_prices", "bribe", "base_fee", "algo_fee",
         "pair", F.col("pair_class").alias("pair_type"), "dex_key", "size_usd", "is_dex_buying",
@@ -313,6 +329,13 @@ def deals(opps: DataFrame, swaps: DataFrame, otc: DataFrame, paths: DataFrame, a
     )
 
 
+def landed(arb_ops: DataFrame, swaps: DataFrame) -> DataFrame:
+    """(hash, has_landed) of every transaction the bot sent; one that isn't in the swaps failed."""
+    sent = arb_ops.where(F.col("hash").startswith("0x")).select("hash").distinct()
+    found = swaps.select(F.col("tx_hash").alias("hash"), F.lit(True).alias("_found")).distinct()
+    return sent.join(found, "hash", "left").select("hash", F.col("_found").isNotNull().alias("has_landed"))
+
+
 def builder_block_flags(txs: DataFrame, builders: Sequence[str] = ()) -> DataFrame:
     """Per block: whether a listed builder or the miner's own payout made it (the bot can land there)."""
     listed = [b.lower() for b in builders]
@@ -320,121 +343,71 @@ def builder_block_flags(txs: DataFrame, builders: Sequence[str] = ()) -> DataFra
     return txs.groupBy("block_number").agg(F.bool_or(made).alias("fb_block"))
 
 
-def _size_class(strategy: Column, flag: Column) -> Column:
-    return F.when(strategy == "graph", "between").when(flag == "less size", "less").when(
-        flag == "more size", "more").otherwise("between")
-
-
-_VOLUME_KEY = ["date_hour", "blockchain", "pair", "pair_type", "dex_key", "pool_id", "dex_size", "instance", "strategy", "trade_path", "graph_mark"]
-_VOLUME_MEASURES = [
-    "dex_volume", "arb_volume", "tradable_volume", "ops_count", "traded_volume", "gross_profit",
-    "gross_profit_with_slippage", "gross_profit_with_hedge_prices", "algo_fee", "base_fee", "bribe",
-    "base_fee_failed", "deals", "txs",
-]
+def trading_volumes(market: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame, config: DataFrame) -> DataFrame:
+    """Per hour, chain, instance, pair and pool: how much was swapped, could have been, and was traded, in USD.
 
-
-def trading_volumes(market: DataFrame, opps: DataFrame, deal_rows: DataFrame, paths: DataFrame,
-                    fb_blocks: DataFrame) -> DataFrame:
-    """Hourly DEX, opportunity, tradable and traded volumes on one key.
-
-    Three partial aggregates (DEX volume on the bot's enabled pools, the
-    top-ranked opportunities, the deals) are stacked with zeros for the
-    measures they lack and summed on the common key, so no measure is
-    repeated by a join. DEX rows carry an empty instance, strategy and path,
-    opportunities and failed deals an empty pool.
-    Tradable volume counts Ethereum opportunities whose next block was made
-    by a builder the bot can land in (or is not loaded yet); on other chains
-    every opportunity is tradable.
+    ``dex_volume`` is what went through the bot's enabled pools, ``dex_volume_in_size``
+    the part within its order sizes; they belong to no instance, so theirs is empty.
+    ``opportunity_volume`` counts each chance once, by its best-ranked opportunity.
+    It was tradable unless a block of Ethereum was made without a builder.
+    ``traded_volume`` is that of the deals that landed. Opportunities and failed
+    deals are placed on the pool that is configured for their pair.
     """
-    zero = {m: F.lit(0.0) for m in _VOLUME_MEASURES}
-
-    def stacked(df: DataFrame, measures: dict) -> DataFrame:
-        cols = {**zero, **measures}
-        return df.select(*_VOLUME_KEY, *[cols[m].cast("double").alias(m) for m in _VOLUME_MEASURES])
-
-    dex = market.where(F.col("our_pools") & (F.col("flag") != "trading disabled")).groupBy(
-        F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
-        "pair", "pair_type", "dex_key", "pool_id", _size_class(F.col("strategy"), F.col("flag")).alias("dex_size"),
-        (F.col("strategy") == "graph").alias("graph_mark"),
-    ).agg(F.coalesce(F.sum("amountUSD"), F.lit(0.0)).alias("v")).withColumns({
-        "instance": F.lit(""), "strategy": F.lit(""), "trade_path": F.lit(""),
-    })
-    top = opps.where(F.col("tx_rank") == 1).join(opportunity_routes(paths), "x", "left")
+    pools = desk_pools(config).groupBy(F.col("pool_chain").alias("chain"), F.concat("market.base", "market.quote").alias("pair")).agg(
+        F.min("pool_id").alias("desk_pool"))
     made = fb_blocks.select(F.lit("ETH").alias("chain"), (F.col("block_number") - 1).alias("block_number"), "fb_block")
-    top = top.join(made, ["chain", "block_number"], "left")
-    tradable = F.coalesce("fb_block", F.lit(True))
-    ops = top.groupBy(
-        F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
-        "pair", F.col("pair_class").alias("pair_type"), dex_key(F.col("source_dex")).alias("dex_key"), F.lit("").alias("pool_id"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
-        F.when(F.col("mined"), "mined").otherwise("mempool").alias("strategy"),
-        F.coalesce("path", "pair").alias("trade_path"), F.col("path").isNotNull().alias("graph_mark"),
-    ).agg(
-        F.sum("size_usd").alias("arb"), F.sum(F.when(tradable, F.col("size_usd"))).alias("tradable"),
-        F.count("hash").alias("n"),
-    )
-    ok = ~F.col("tx_failed")
-
-    def s(c, cond=ok):
-        return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0.0))
-
-    traded = deal_rows.groupBy(
-        F.date_trunc("hour", "timestamp").alias("date_hour"), F.col("chain").alias("blockchain"),
-        "pair", "pair_type", "dex_key", F.coalesce(F.get("pool_ids", F.lit(0)), F.lit("")).alias("pool_id"), F.lit("between").alias("dex_size"), F.col("host").alias("instance"),
-        F.col("trade_strategy").alias("strategy"), F.col("path").alias("trade_path"), F.col("is_graph").alias("graph_mark"),
-    ).agg(
-        s("size_usd").alias("traded_volume"), s("gross_profit").alias("gross_profit"),
-        s("gross_profit_with_slippage").alias("gross_profit_with_slippage"),
-        s("gross_profit_with_hedge_prices").alias("gross_profit_with_hedge_prices"),
-        s("algo_fee").alias("algo_fee"), s("base_fee").alias("base_fee"), s("bribe").alias("bribe"),
-        s("base_fee", F.col("tx_failed")).alias("base_fee_failed"),
-        F.count(F.when(ok, F.col("tx_hash"))).alias("deals"), F.count("tx_hash").alias("txs"),
-    )
-    parts = stacked(dex, {"dex_volume": F.col("v")}).unionByName(
-        stacked(ops, {"arb_volume": F.col("arb"), "tradable_volume": F.coalesce("tradable", F.lit(0.0)),
-                      "ops_count": F.col("n")})
-    ).unionByName(stacked(traded, {m: F.col(m) for m in _VOLUME_MEASURES[4:]}))
-    out = parts.groupBy(*_VOLUME_KEY).agg(*[F.sum(m).alias(m) for m in _VOLUME_MEASURES])
-    return out.withColumns({c: F.col(c).cast("bigint") for c in ("ops_count", "deals", "txs")})
+    chances = opps.where("tx_rank = 1").join(made, ["chain", "block_number"], "left")
+    key = ["timestamp", "chain", "instance", "pair", "pool_id"]
+
+    def part(rows: DataFrame, instance: Column, pool: Column, **volumes: Column) -> DataFrame:
+        return rows.withColumns({"instance": instance, "pool_id": pool}).select(*key, *[v.alias(name) for name, v in volumes.items()])
+
+    usd, unknown = F.col("size_usd"), F.lit(None).cast("string")
+    parts = [
+        part(market.where("our_pools and trading_is_enabled"), F.lit(""), F.col("pool_id"),
+             dex_volume=F.col("amountUSD"), dex_volume_in_size=F.when(F.col("order_size") == "between", F.col("amountUSD"))),
+        part(chances, F.col("host"), unknown, opportunity_volume=usd, tradable_volume=F.when(F.coalesce("fb_block", F.lit(True)), usd)),
+        part(deal_rows, F.col("host"), F.get("pool_ids", F.lit(0)), traded_volume=F.when(~F.col("tx_failed"), usd)),
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    placed = rows.join(broadcast_if_small(pools), ["chain", "pair"], "left")
+    return placed.groupBy(
+        F.date_trunc("hour", "timestamp").alias("date_hour"), "chain", "instance", "pair", F.coalesce("pool_id", "desk_pool", F.lit("")).alias("pool_id")
+    ).agg(*[F.coalesce(F.sum(v), F.lit(0.0)).alias(v) for v in VOLUMES])
 
 
-def pnl_report(volumes: DataFrame) -> DataFrame:
-    """Daily and hourly P&L per chain and instance, with chain and period subtotals.
+def pnl_report(volumes: DataFrame, deal_rows: DataFrame) -> DataFrame:
+    """Profit and loss per day and hour, chain and instance, from the expected profit down to what stayed.
 
     ``grain`` is 'day' or 'hour'; subtotal rows have a null instance (chain
-    subtotal) or a null chain and instance (period total). Net is gross less
-    base fee and bribe; on BSC and Arbitrum, where the bot pays no bribe, the
-    fees burnt by failed transactions take the bribe's place. Nets are
-    computed per volume row and then summed, so every subtotal is the sum of
-    its rows. Shares are percentages of in-size DEX volume (volumes) or of
-    opportunities (deals, transactions); net bps are per traded volume. A zero
-    denominator gives 0.
+    subtotal) or a null chain and instance (period total). ``expected_profit`` of
+    the landed deals, plus what slippage and hedging changed, less bribes, base fees
+    and the desk's own fee, those of failed transactions included, is ``net``. Shares
+    are percentages of the exchange volume within the order sizes; the net's basis
+    points are per traded volume. A zero denominator gives 0.
     """
-    third_fee = F.when(F.col("blockchain").isin("BSC", "ARB"), F.col("base_fee_failed")).otherwise(F.col("bribe"))
-    gross = {"net": "gross_profit", "net_with_slippage": "gross_profit_with_slippage",
-             "net_with_hedge_prices": "gross_profit_with_hedge_prices"}
-    v0 = volumes.withColumns({k: F.col(g) - F.col("base_fee") - third_fee for k, g in gross.items()})
-    summed = _VOLUME_MEASURES[1:] + list(gross)
+    if_landed = lambda value: F.when(~F.col("tx_failed"), value).otherwise(0.0)
+    money = {
+        "expected_profit": if_landed(F.col("gross_profit")),
+        "slippage_usd": if_landed(F.col("gross_profit_with_slippage") - F.col("gross_profit")),
+        "hedging_usd": if_landed(F.col("gross_profit_with_hedge_prices") - F.col("gross_profit_with_slippage")),
+        "bribes": F.col("bribe"), "base_fees": F.col("base_fee"), "desk_fees": F.col("algo_fee"), "net": F.col("net"),
+        "txs": F.lit(1), "deals": F.when(~F.col("tx_failed"), 1).otherwise(0),
+    }
+    earned = deal_rows.select(F.date_trunc("hour", "timestamp").alias("date_hour"), "chain", F.col("host").alias("instance"), *[c.alias(n) for n, c in money.items()])
+    both = volumes.drop("pair", "pool_id").unionByName(earned, allowMissingColumns=True)
+    hourly = both.groupBy("date_hour", "chain", "instance").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*VOLUMES, *money)])
 
     def at(grain: str, period: Column) -> DataFrame:
-        v = v0.withColumn("period_start", period)
-        g = v.rollup("period_start", "blockchain", "instance").agg(
-            F.coalesce(F.sum(F.when(F.col("dex_size") == "between", F.col("dex_volume"))), F.lit(0.0)).alias("dex_volume"),
-            *[F.sum(m).alias(m) for m in summed],
-        )
-        return g.where(F.col("period_start").isNotNull()).withColumn("grain", F.lit(grain))
-
-    def pct(num: str, den: str, scale: float = 100.0) -> Column:
-        return F.coalesce(F.try_divide(F.col(num) * scale, F.col(den)), F.lit(0.0))
-
-    r = at("day", F.date_trunc("day", "date_hour")).unionByName(at("hour", F.col("date_hour")))
-    return r.select(
-        "grain", "period_start", "blockchain", "instance", *[F.col(c) for c in ["dex_volume"] + summed],
-        pct("arb_volume", "dex_volume").alias("arb_volume_pct"),
-        pct("tradable_volume", "dex_volume").alias("tradable_volume_pct"),
-        pct("traded_volume", "dex_volume").alias("traded_volume_pct"),
-        pct("deals", "ops_count").alias("deals_pct"), pct("txs", "ops_count").alias("txs_pct"),
-        *[pct(k, "traded_volume", 10_000.0).alias(f"{k}_bps") for k in gross],
-    )
+        totals = hourly.withColumn("period_start", period).rollup("period_start", "chain", "instance").agg(
+            *[F.sum(c).alias(c) for c in (*VOLUMES, *money)])
+        return totals.where(F.col("period_start").isNotNull()).select(F.lit(grain).alias("grain"), "*")
+
+    ratio = lambda part, whole, scale: F.coalesce(F.try_divide(F.col(part) * scale, F.col(whole)), F.lit(0.0))
+    return at("day", F.date_trunc("day", "date_hour")).unionByName(at("hour", F.col("date_hour"))).withColumns({
+        **{f"{v}_pct": ratio(f"{v}_volume", "dex_volume_in_size", 100.0) for v in ("opportunity", "tradable", "traded")},
+        "net_bps": ratio("net", "traded_volume", 10_000.0),
+    })
 
 
 def loss_alerts(deal_rows: DataFrame, threshold_usd: float = LOSS_ALERT_USD) -> DataFrame:
@@ -462,76 +435,69 @@ def conversion_alert(volumes: DataFrame, as_of: datetime, chain: str = "ETH", ho
     """
     end = as_of.replace(minute=0, second=0, microsecond=0)
     start = end - timedelta(hours=hours)
-    v = volumes.where((F.col("blockchain") == chain) & (F.col("date_hour") >= F.lit(start)) & (F.col("date_hour") < F.lit(end)))
-    totals = v.agg(
-        F.coalesce(F.sum(F.when(F.col("dex_size") == "between", F.col("dex_volume"))), F.lit(0.0)).alias("dex_volume"),
-        F.coalesce(F.sum("arb_volume"), F.lit(0.0)).alias("arb_volume"),
-        F.coalesce(F.sum("traded_volume"), F.lit(0.0)).alias("traded_volume"),
-    )
+    v = volumes.where((F.col("chain") == chain) & (F.col("date_hour") >= F.lit(start)) & (F.col("date_hour") < F.lit(end)))
+    totals = v.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("dex_volume_in_size", "opportunity_volume", "traded_volume")])
 
     def pct(a, b):
         return F.coalesce(F.try_divide(F.col(a), F.col(b)), F.lit(0.0)) * 100.0
 
     out = totals.select(
-        F.lit(start).alias("window_start"), F.lit(end).alias("window_end"), F.lit(chain).alias("blockchain"),
-        "dex_volume", "arb_volume", "traded_volume",
-        pct("traded_volume", "dex_volume").alias("traded_dex_conv"),
-        pct("traded_volume", "arb_volume").alias("traded_arb_conv"),
-        pct("arb_volume", "dex_volume").alias("arb_dex_conv"),
+        F.lit(start).alias("window_start"), F.lit(end).alias("window_end"), F.lit(chain).alias("chain"), "*",
+        pct("traded_volume", "dex_volume_in_size").alias("traded_dex_conv"),
+        pct("traded_volume", "opportunity_volume").alias("traded_opportunity_conv"),
+        pct("opportunity_volume", "dex_volume_in_size").alias("opportunity_dex_conv"),
     )
     return out.where(F.col("traded_dex_conv") < share_pct)
 
 
-# Why an opportunity wasn't traded, in the order the reasons are tested.
+# What would have had to be different for an opportunity to be traded, in the order of a trade's way:
+# money, configuration, profit, block, time, sending, and at last the rival.
 LOSS_REASONS = (
-    "failed", "trading disabled", "size outside limits", "block of another builder", "private block", "found too late",
-    "no rival", "rival with several legs", "unknown rival costs", "other market of the rival", "found early and outbid",
-    "gas overpaid", "worse price", "smaller trade", "bribe too low", "unexplained",
+    "reverted", "wallet short", "trading off", "below order size", "above order size", "no profit left", "block without builder",
+    "private block", "found too late", "not sent", "left out", "bribe too low", "worse price", "trade too small", "rival overpaid", "unexplained",
 )
-# Found this long before the block's last public transaction, an opportunity leaves rivals time to outbid it.
-EARLY = "interval 7 seconds"
 
 
-def opportunity_outcomes(opps: DataFrame, rivals: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame,
-                         last_public: DataFrame) -> DataFrame:
+def opportunity_outcomes(opps: DataFrame, others: DataFrame, fates: DataFrame, fb_blocks: DataFrame, last_public: DataFrame,
+                         config: DataFrame, treasury: DataFrame) -> DataFrame:
     """Per opportunity: ``traded``, or the first of ``LOSS_REASONS`` that applies.
 
-    The bot is compared with the largest rival swap on the same DEX and pair in
-    the next block. What is known of Ethereum blocks alone doesn't apply to other
-    chains. Every opportunity keeps its row.
+    ``fates`` has the transactions that the bot sent and whether they landed. Else the
+    wallet must have held what the trade needed (``treasury`` has the gaps),
+    the finding host's own configuration must have allowed it, and its costs must
+    have left a profit. Then the next block had to be one that the bot can reach,
+    with public transactions still to come. ``left out`` means sent, not landed, and
+    no rival. A rival is the largest swap of others on the same exchange and pair in
+    the next block. What is unknown rules nothing out. Every opportunity keeps its row.
     """
     next_block = [F.lit("ETH").alias("chain"), (F.col("block_number") - 1).alias("block_number")]
     cutoff = last_public.select(*next_block, "is_private", F.col("last_public_tx_at").alias("last_tx_at"))
+    allowed = config.groupBy("host", F.replace(F.col("ticker"), F.lit("/"), F.lit("")).alias("pair")).agg(
+        F.bool_or("trading_is_enabled").alias("trading_is_enabled"), F.min("min_order_size_in_quote").alias("min_size"),
+        F.max("max_order_size_in_quote").alias("max_size"))
+    short = treasury.where("gap").select("x", F.lit(True).alias("gap")).distinct()
     sent = F.col("hash").startswith("0x")
-    landed = deal_rows.select(F.col("tx_hash").alias("hash"), "tx_failed")
     # Most opportunities weren't sent and share one empty hash, so they stay out of the join.
-    known = opps.where(sent).join(landed, "hash", "left").unionByName(
-        opps.where(~sent).withColumn("tx_failed", F.lit(None).cast("boolean")))
-    j = with_next_block_rival(known, rivals).join(
-        fb_blocks.select(*next_block, "fb_block"), ["chain", "block_number"], "left").join(cutoff, ["chain", "block_number"], "left")
-    own_cost = F.col("bribe_usd") + F.col("base_fee_usd")
-    cost_gap = F.col("rival_cost_usd") - own_cost
-    bribe_gap = F.col("rival_bribe_usd") - F.col("bribe_usd")
-    sign = F.when(F.col("is_dex_buying") == 1, 1).otherwise(-1)
-    price_gap = (F.col("price_dex") - F.col("rival_dex_price")) * sign
-    market_gap = (F.col("rival_break_even_price") - F.col("price_cex")) * sign
+    known = opps.where(sent).join(fates, "hash", "left").unionByName(opps.where(~sent).withColumn("has_landed", F.lit(False)))
+    j = with_next_block_rival(known, others).join(fb_blocks.select(*next_block, "fb_block"), ["chain", "block_number"], "left").join(
+        cutoff, ["chain", "block_number"], "left").join(broadcast_if_small(allowed), ["host", "pair"], "left").join(short, "x", "left")
+    in_quote = F.when(F.col("is_dex_buying") == 1, F.col("size") * F.col("price_dex")).otherwise(F.col("size"))
+    fits = order_size(in_quote, F.col("min_size"), F.col("max_size"))
+    alone = F.col("rival_hash").isNull()
     outcome = classify([
-        (~F.col("tx_failed"), "traded"),
-        (F.col("tx_failed"), "failed"),
-        (F.col("rival_flag") == "trading disabled", "trading disabled"),
-        (F.col("rival_flag") == "more size", "size outside limits"),
-        (~F.col("fb_block"), "block of another builder"),
+        (F.col("has_landed"), "traded"),
+        (sent & F.col("mined"), "reverted"),
+        (F.col("gap"), "wallet short"),
+        (~F.col("trading_is_enabled"), "trading off"),
+        (fits == "less", "below order size"),
+        (fits == "more", "above order size"),
+        (F.col("gross_profit") <= F.col("bribe_usd") + F.col("base_fee_usd"), "no profit left"),
+        (~F.col("fb_block"), "block without builder"),
         (F.col("is_private"), "private block"),
         (F.col("timestamp") > F.col("last_tx_at"), "found too late"),
-        (F.col("rival_hash").isNull(), "no rival"),
-        (F.col("rival_flag") == "more_than_1swap", "rival with several legs"),
-        (F.coalesce("rival_cost_usd", F.lit(0.0)) == 0, "unknown rival costs"),
-        (market_gap > 0, "other market of the rival"),
-        ((F.col("timestamp") + F.expr(EARLY) < F.col("last_tx_at")) & (bribe_gap > 0), "found early and outbid"),
-        ((bribe_gap > 0) & (cost_gap < 0), "gas overpaid"),
-        ((cost_gap > 0) & (price_gap > 0), "worse price"),
-        ((cost_gap > 0) & (F.col("rival_size_usd") > F.col("size_usd")), "smaller trade"),
-        (cost_gap > 0, "bribe too low"),
+        (alone & ~sent, "not sent"),
+        (alone, "left out"),
+        *how_beaten(),
     ], "unexplained")
     # One opportunity stands for its market and block: a traded one, else one in time, else any; best = highest bribe.
     j = flag_preferred(
@@ -543,7 +509,7 @@ def opportunity_outcomes(opps: DataFrame, rivals: DataFrame, deal_rows: DataFram
     return j.select(
         "x", "hash", "timestamp", "chain", "setup", "host", "block_number", "pair", "pair_class", "dex_key", "is_dex_buying",
         "size_usd", "gross_profit", "bribe_usd", "base_fee_usd", "price_cex", "price_dex", "rival_hash", "rival_size_usd",
-        "rival_bribe_usd", "rival_cost_usd", "rival_dex_price", "rival_break_even_price", "rival_flag", "rival_strategy",
+        "rival_bribe_usd", "rival_cost_usd", "rival_dex_price", "rival_break_even_price", "rival_strategy",
         "last_tx_at", (F.col("outcome") == "traded").alias("traded"), "outcome", "representative",
     )
 
@@ -571,18 +537,17 @@ def loss_breakdown(outcomes: DataFrame) -> DataFrame:
         "share_pct", F.coalesce(F.try_divide(F.col("volume_usd") * 100.0, F.col("_all")), F.lit(0.0))).drop("_all")
 
 
-# Pairs without a usable CEX price at the venue.
-NO_CEX_PRICE = ("%DAI%", "%PEPE%")
 FUNNEL_STAGES = (
     "dex_swaps", "our_config", "cex_price", "fb_block", "opportunity", "sent", "traded", "profitable",
 )
 
 
-def trading_funnel(market: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_blocks: DataFrame) -> DataFrame:
+def trading_funnel(market: DataFrame, opps: DataFrame, deal_rows: DataFrame) -> DataFrame:
     """Per day and chain, main DEX swaps on the bot's pools through eight stages.
 
     A swap is the largest per (block, pool, side, pair). It passes on when it
-    is within the configured limits, has a CEX price, lands in a builder
+    is within the configured limits, has a price off the exchange (the bot's own
+    opportunities on the pair that day carry one), lands in a builder
     block, met an opportunity of the bot in the block before on the same
     DEX, pair and side, was answered by a sent transaction, was traded and
     made a positive net. Each stage keeps only swaps that passed all before.
@@ -600,19 +565,19 @@ def trading_funnel(market: DataFrame, opps: DataFrame, deal_rows: DataFrame, fb_
     # Only sent opportunities have a deal; the others share one empty hash and stay out of the join.
     sent = F.col("hash").startswith("0x")
     o = o.where(sent).join(d, "hash", "left").unionByName(o.where(~sent), allowMissingColumns=True)
-    fb = fb_blocks.select(F.lit("ETH").alias("chain"), "block_number", "fb_block")
-    j = r.join(o, key, "left").join(fb, ["chain", "block_number"], "left")
+    priced = opps.where("price_cex > 0").select(F.to_date("timestamp").alias("day"), "chain", "pair", F.lit(True).alias("priced")).distinct()
+    j = r.withColumn("day", F.to_date("timestamp")).join(o, key, "left").join(broadcast_if_small(priced), ["day", "chain", "pair"], "left")
     stages = [
         F.lit(True),
-        ~F.col("flag").isin("less size", "more size", "trading disabled"),
-        ~(F.col("pair").like(NO_CEX_PRICE[0]) | F.col("pair").like(NO_CEX_PRICE[1])),
-        (F.col("chain") != "ETH") | F.coalesce("fb_block", F.lit(False)),
+        F.col("trading_is_enabled") & (F.col("order_size") == "between"),
+        F.col("priced"),
+        (F.col("chain") != "ETH") | F.col("builder_block"),
         F.col("x").isNotNull(),
         F.col("hash").startswith("0x"),
         ~F.col("tx_failed"),
         F.col("net") > 0,
     ]
-    return funnel(j.withColumn("day", F.to_date("timestamp")), ["day", "chain"], list(zip(FUNNEL_STAGES, stages)),
+    return funnel(j, ["day", "chain"], list(zip(FUNNEL_STAGES, stages)),
                   "amountUSD", count_name="swaps", volume_name="volume_usd", pct_name="pct_of_dex")
 
 
@@ -648,6 +613,7 @@ class TradingInputs:
         self.config = trading_config(read("config_docs"))
         self.metric_records = read("metric_records", "time_app")
         self.mempool_log = read("mempool_log", "received_at")
+        self.wallets = read_records(spark, root, "desk_records", "wallet_balances")
         self._frames: dict[str, DataFrame] = {}
 
     def _once(self, name: str, build) -> DataFrame:
@@ -667,25 +633,28 @@ class TradingInputs:
     def market(self) -> DataFrame:
         return self._once("market", lambda: market_swaps(self.classified(), self.txs, self.arb_ops, self.fb_blocks()))
 
-    def rivals(self) -> DataFrame:
-        return self._once("rivals", lambda: rival_swaps(self.market(), self.arb_ops))
+    def others(self) -> DataFrame:
+        return self._once("others", lambda: others_swaps(self.market(), self.arb_ops))
+
+    def treasury(self) -> DataFrame:
+        return self._once("treasury", lambda: treasury_check(self.opps(), self.wallets))
 
     def paths(self) -> DataFrame:
         return self._once("paths", lambda: swap_paths(self.arb_ops, self.swaps))
 
     def deals(self) -> DataFrame:
         return self._once("deals", lambda: deals(
-            self.opps(), self.swaps, self.otc, self.paths(), block_arrivals(self.metric_records), self.rivals()))
+            self.opps(), self.swaps, self.otc, self.paths(), block_arrivals(self.metric_records), self.others()))
 
     def fb_blocks(self) -> DataFrame:
         return self._once("fb_blocks", lambda: builder_block_flags(self.txs))
 
     def volumes(self) -> DataFrame:
-        return trading_volumes(self.market(), self.opps(), self.deals(), self.paths(), self.fb_blocks())
+        return trading_volumes(self.market(), self.opps(), self.deals(), self.fb_blocks(), self.config)
 
     def outcomes(self) -> DataFrame:
-        return opportunity_outcomes(self.opps(), self.rivals(), self.deals(), self.fb_blocks(),
-                                    block_last_public_tx(self.txs, self.mempool_log))
+        return opportunity_outcomes(self.opps(), self.others(), landed(self.arb_ops, self.swaps), self.fb_blocks(),
+                                    block_last_public_tx(self.txs, self.mempool_log), self.config, self.treasury())
 
 
 def run_swap_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -697,7 +666,8 @@ def run_block_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_rival_swaps(spark: SparkSession, root: str) -> DataFrame:
-    return TradingInputs(spark, root).rivals()
+    inputs = TradingInputs(spark, root)
+    return rival_swaps(inputs.others(), inputs.opps())
 
 
 def run_deals(spark: SparkSession, root: str) -> DataFrame:
@@ -709,7 +679,8 @@ def run_trading_volumes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_pnl_report(spark: SparkSession, root: str) -> DataFrame:
-    return pnl_report(run_trading_volumes(spark, root))
+    inputs = TradingInputs(spark, root)
+    return pnl_report(inputs.volumes(), inputs.deals())
 
 
 def run_loss_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -735,4 +706,4 @@ def run_loss_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def run_trading_funnel(spark: SparkSession, root: str) -> DataFrame:
     inputs = TradingInputs(spark, root)
-    return trading_funnel(inputs.market(), inputs.opps(), inputs.deals(), inputs.fb_blocks())
+    return trading_funnel(inputs.market(), inputs.opps(), inputs.deals())

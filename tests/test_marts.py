@@ -35,7 +35,7 @@ def marts(request, spark):
         "root": root,
         "inputs": inputs,
         "market": inputs.market().cache(),
-        "rivals": inputs.rivals().cache(),
+        "others": inputs.others().cache(),
         "deals": inputs.deals().cache(),
         "opps": inputs.opps().cache(),
     }
@@ -87,32 +87,28 @@ def test_deals_one_row_per_sent_transaction(marts):
 
 def test_volumes_conserve_their_inputs(marts):
     inputs = marts["inputs"]
-    v = trading.trading_volumes(marts["market"], marts["opps"], marts["deals"], inputs.paths(), inputs.fb_blocks())
-    tot = v.agg(*[F.sum(c).alias(c) for c in ("dex_volume", "arb_volume", "traded_volume", "ops_count", "txs")]).first()
-    r = marts["market"].where(F.col("our_pools") & (F.col("flag") != "trading disabled")).agg(F.sum("amountUSD")).first()[0]
-    top = marts["opps"].where("tx_rank = 1")
-    o = top.agg(F.sum("size_usd"), F.count("hash")).first()
-    d = marts["deals"].agg(F.sum(F.when(~F.col("tx_failed"), F.col("size_usd"))), F.count("tx_hash")).first()
-    assert _close(tot["dex_volume"], r)
-    assert _close(tot["arb_volume"], o[0]) and tot["ops_count"] == o[1]
-    assert _close(tot["traded_volume"], d[0]) and tot["txs"] == d[1]
-    keys = ["date_hour", "blockchain", "pair", "pair_type", "dex_key", "pool_id", "dex_size", "instance", "strategy", "trade_path", "graph_mark"]
-    assert v.count() == v.select(*keys).distinct().count()
-
-
-def test_pnl_subtotals_add_up(marts):
-    inputs = marts["inputs"]
-    v = trading.trading_volumes(marts["market"], marts["opps"], marts["deals"], inputs.paths(), inputs.fb_blocks())
-    p = trading.pnl_report(v).where("grain = 'day'")
-    leaf = p.where(F.col("instance").isNotNull()).groupBy("period_start").agg(F.sum("net").alias("s"))
-    total = p.where(F.col("blockchain").isNull()).select("period_start", F.col("net").alias("t"))
-    for row in leaf.join(total, "period_start").collect():
-        assert _close(row["s"], row["t"])
-    # Net by hand: gross less base fee less the bribe (ETH) or the failed fees (BSC, Arbitrum).
-    vp = v.toPandas()
-    third = vp["base_fee_failed"].where(vp["blockchain"].isin(["BSC", "ARB"]), vp["bribe"])
-    assert _close(float((vp["gross_profit"] - vp["base_fee"] - third).sum()),
-                  p.where(F.col("blockchain").isNull()).agg(F.sum("net")).first()[0])
+    v = inputs.volumes().cache()
+    tot = v.agg(*[F.sum(c).alias(c) for c in trading.VOLUMES]).first()
+    dex, in_size = marts["market"].where("our_pools and trading_is_enabled").agg(
+        F.sum("amountUSD"), F.sum(F.when(F.col("order_size") == "between", F.col("amountUSD")))).first()
+    assert _close(tot["dex_volume"], dex) and _close(tot["dex_volume_in_size"], in_size) and 0 < in_size < dex
+    assert _close(tot["opportunity_volume"], marts["opps"].where("tx_rank = 1").agg(F.sum("size_usd")).first()[0])
+    assert _close(tot["traded_volume"], marts["deals"].where("not tx_failed").agg(F.sum("size_usd")).first()[0])
+    assert v.count() == v.select("date_hour", "chain", "instance", "pair", "pool_id").distinct().count()
+    # A pair's exchange volume, chances and trades stand under one name and pool.
+    markets = lambda volume: {tuple(r) for r in v.where(f"{volume} > 0").select("chain", "pair", "pool_id").distinct().collect()}
+    assert len(markets("traded_volume") & markets("dex_volume") & markets("opportunity_volume")) > 10
+    assert markets("dex_volume") <= markets("opportunity_volume") | markets("traded_volume")
+
+
+def test_pnl_adds_up(marts):
+    p = trading.pnl_report(marts["inputs"].volumes(), marts["deals"]).where("grain = 'day'").toPandas()
+    leaf, total = p[p["instance"].notna()], p[p["chain"].isna()]
+    for column in ("net", "traded_volume", "txs"):
+        assert _close(leaf[column].sum(), total[column].sum())
+    assert _close(total["net"].sum(), marts["deals"].agg(F.sum("net")).first()[0])
+    steps = p["expected_profit"] + p["slippage_usd"] + p["hedging_usd"] - p["bribes"] - p["base_fees"] - p["desk_fees"]
+    assert (abs(steps - p["net"]) < 1e-6 * (1 + abs(p["net"]))).all()
 
 
 def test_loss_alerts_match_brute_force(marts):
@@ -129,8 +125,7 @@ def test_loss_alerts_match_brute_force(marts):
 
 
 def test_outcomes_keep_every_opportunity(marts):
-    out = trading.opportunity_outcomes(marts["opps"], marts["rivals"], marts["deals"], marts["inputs"].fb_blocks(),
-                                       trading.block_last_public_tx(marts["inputs"].txs, marts["inputs"].mempool_log))
+    out = marts["inputs"].outcomes().cache()
     assert out.count() == marts["opps"].count()
     assert {r[0] for r in out.select("outcome").distinct().collect()} <= {"traded", *trading.LOSS_REASONS}
     groups = out.select("chain", "block_number", "pair", "is_dex_buying", "dex_key").distinct().count()
@@ -142,7 +137,7 @@ def test_outcomes_keep_every_opportunity(marts):
 
 
 def test_funnel_stages_shrink(spark, marts):
-    f = trading.trading_funnel(marts["market"], marts["opps"], marts["deals"], marts["inputs"].fb_blocks())
+    f = trading.trading_funnel(marts["market"], marts["opps"], marts["deals"])
     rows = f.orderBy("day", "chain", "stage").collect()
     by_key = {}
     for r in rows:
@@ -151,10 +146,67 @@ def test_funnel_stages_shrink(spark, marts):
     assert sum(v[4] for v in by_key.values()) > 0 and {chain for _, chain in by_key} == {"ETH", "BSC", "ARB"}
 
 
+def test_own_swaps_match_their_opportunities(marts):
+    """Each swap that the bot sent has the pair and side of its opportunity."""
+    own = marts["opps"].where("hash like '0x%'").select(F.col("hash").alias("tx_hash"), "pair", F.when(F.col("is_dex_buying") == 1, "B").otherwise("S").alias("dex_side"))
+    swapped = marts["inputs"].classified().select("tx_hash", "pair", "dex_side").distinct()
+    both = own.distinct().join(swapped.select("tx_hash").distinct(), "tx_hash", "left_semi")
+    assert both.count() > 0 and both.join(swapped, ["tx_hash", "pair", "dex_side"], "left_anti").count() == 0
+
+
+def test_pair_and_side_in_both_directions(spark):
+    """Made-up swaps of WBTC and ETH on the configured pool and elsewhere, and of tokens that aren't configured."""
+    config = spark.createDataFrame([("h", "ETH", "WBTC/ETH", "0xP", True, 1.0, 9.0), ("g", "ETH", "WBTC/ETH", "0xp", None, 2.0, 5.0)],
+                                   "host string, chain string, ticker string, pair_address string, trading_is_enabled boolean, "
+                                   "min_order_size_in_quote double, max_order_size_in_quote double")
+    rows = [("buy", "0xp", "WBTC", "WETH", 0.0, 1.0, 20.0, 0.0), ("sell", "0xp", "WBTC", "WETH", 0.1, 0.0, 0.0, 2.0),
+            ("other pool", "0xq", "WETH", "WBTC", 0.5, 0.0, 0.0, 0.1), ("unknown", "0xr", "USDT", "ABC", 0.0, 7.0, 70.0, 0.0)]
+    swaps = spark.createDataFrame(rows, "tx_hash string, pool_id string, token0 string, token1 string, amount0In double, amount0Out double, "
+                                        "amount1In double, amount1Out double").selectExpr(
+        "*", "'uniswap_v3_ETH' as dex", "'s' as sender", "'r' as recipient", "1L as block", "timestamp'2024-03-01' as block_timestamp", "1d as amountUSD")
+    got = {r["tx_hash"]: (r["pair"], r["dex_side"], r["size_base"], r["size_quote"], r["our_pools"], r["order_size"])
+           for r in trading.classify_swaps(swaps, config).collect()}
+    assert got == {
+        "buy": ("WBTCETH", "B", 1.0, 20.0, True, "more"), "sell": ("WBTCETH", "S", 0.1, 2.0, True, "between"),
+        "other pool": ("WBTCETH", "B", 0.1, 0.5, False, None), "unknown": ("ABCUSDT", "S", 70.0, 7.0, False, None)}
+
+
+def test_reasons_of_lost_opportunities(spark):
+    """Made-up opportunities that each lack one thing, and the rival swaps near them."""
+    at = datetime(2024, 3, 1, 12)
+    base = {"hash": "", "chain": "ETH", "host": "h", "setup": "s", "timestamp": at, "block_number": 7, "symbol_base": "ETH", "symbol_quote": "USDT",
+            "pair": "ETHUSDT", "pair_class": "Liquid", "source_dex": "UniswapV3", "is_dex_buying": 1, "mined": False, "size": 1.0, "size_usd": 3000.0,
+            "price_dex": 3000.0, "price_cex": 3020.0, "gross_profit": 20.0, "bribe_usd": 5.0, "base_fee_usd": 1.0}
+    cases = {
+        "traded": {"hash": "0x1"}, "reverted": {"hash": "0x2", "mined": True}, "wallet short": {}, "trading off": {"pair": "OFFUSDT"},
+        "below order size": {"size": 0.01}, "above order size": {"size": 9.0}, "no profit left": {"bribe_usd": 19.5},
+        "block without builder": {"block_number": 8}, "private block": {"block_number": 9}, "found too late": {"timestamp": at + timedelta(seconds=9)},
+        "not sent": {"source_dex": "SushiSwap"}, "left out": {"source_dex": "SushiSwap", "hash": "0x3"}, "bribe too low": {},
+        "worse price": {"block_number": 10}, "trade too small": {"block_number": 10, "price_dex": 2900.0},
+        "rival overpaid": {"block_number": 10, "price_dex": 2900.0, "size_usd": 9000.0, "gross_profit": 8.0}, "unexplained": {"chain": "BSC", "price_dex": 2900.0, "size_usd": 9000.0},
+    }
+    assert set(cases) == {"traded", *trading.LOSS_REASONS}
+    opps = spark.createDataFrame([{**base, "x": name, **changes} for name, changes in cases.items()])
+    swaps = [("r1", "ETH", 8, 8.0, 2.0), ("r2", "ETH", 11, 30.0, 2.0), ("r3", "BSC", 8, None, None)]
+    others = spark.createDataFrame(swaps, "tx_hash string, chain string, block_number long, bribe_usd double, base_fee_usd double").selectExpr(
+        "*", "bribe_usd + base_fee_usd as cost_usd", "'univ3' as dex_key", "'ETHUSDT' as pair", "'p' as pool_id", "4000d as amountUSD",
+        "2950d as dex_price", "1d as break_even_price", "'' as strategy")
+    fates = spark.createDataFrame([("0x1", True), ("0x2", False), ("0x3", False)], "hash string, has_landed boolean")
+    made = spark.createDataFrame([(8, True), (9, False), (10, True), (11, True)], "block_number long, fb_block boolean")
+    public = spark.createDataFrame([(8, False, at + timedelta(seconds=5)), (10, True, None)], "block_number long, is_private boolean, last_public_tx_at timestamp")
+    config = spark.createDataFrame([("h", "ETH/USDT", True, 100.0, 9000.0), ("h", "OFF/USDT", False, 100.0, 9000.0)],
+                                   "host string, ticker string, trading_is_enabled boolean, min_order_size_in_quote double, max_order_size_in_quote double")
+    gaps = spark.createDataFrame([("wallet short", True), ("bribe too low", False)], "x string, gap boolean")
+    out = trading.opportunity_outcomes(opps, others, fates, made, public, config, gaps)
+    assert {r["x"]: r["outcome"] for r in out.collect()} == {name: name for name in cases}
+    near = {r["tx_hash"]: (r["x"], r["found_block"], r["beaten_by"]) for r in trading.rival_swaps(others, opps.where("x in ('bribe too low', 'worse price')")).collect()}
+    assert near == {"r1": ("bribe too low", 7, "bribe too low"), "r2": ("worse price", 10, "worse price")}
+
+
 def test_rivals_are_others(marts):
     own = marts["opps"].where(F.col("hash").startswith("0x")).select(F.col("hash").alias("tx_hash"))
-    assert marts["rivals"].join(own, "tx_hash", "left_semi").count() == 0
-    assert marts["rivals"].where("chain = 'BSC'").count() > 0
+    assert marts["others"].join(own, "tx_hash", "left_semi").count() == 0
+    assert marts["others"].where("chain = 'BSC'").count() > 0
 
 
 def test_repeated_blocks_and_transactions_count_once(spark):
@@ -178,7 +230,7 @@ def test_rival_of_the_next_block(spark):
     swaps = [("small", 8, "univ3", 1.0), ("large", 8, "univ3", 2.0), ("early", 7, "univ3", 9.0), ("other dex", 8, "univ2", 9.0)]
     rivals = spark.createDataFrame(swaps, "tx_hash string, block_number long, dex_key string, amountUSD double").selectExpr(
         "*", "'ETH' as chain", "'ETHUSDT' as pair", "'p' as pool_id", "1d as bribe_usd", "1d as cost_usd", "1d as dex_price",
-        "1d as break_even_price", "'' as flag", "'' as strategy")
+        "1d as break_even_price", "'' as strategy")
     got = {r["chain"]: r["rival_hash"] for r in trading.with_next_block_rival(opps, rivals).collect()}
     assert got == {"ETH": "large", "BSC": None}
 
@@ -261,7 +313,7 @@ def test_refresh_is_restartable(spark, tmp_path):
     def stored(name):
         return spark.read.parquet(f"{target}/{name}").drop("hour")
 
-    assert first["rival_swaps"] == in_hour(full.rivals()).count()
+    assert first["rival_swaps"] == in_hour(trading.rival_swaps(full.others(), full.opps())).count()
     deals = stored("deals")
     assert sorted(spark_rows(deals)) == sorted(spark_rows(in_hour(full.deals()).select(deals.columns)))
     outcomes = in_hour(full.outcomes()).select("x", "hash", "host", "outcome", "representative")
