@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from deskflow.llm.common import cut, sized
 from deskflow.llm.decontamination import find_leaks
 from deskflow.llm.language_id import UNDETERMINED, fit_sample, identify
 from deskflow.llm.line_dedup import drop_repeated_lines
@@ -22,11 +23,18 @@ from deskflow.llm.source_mix import mix_sources
 from deskflow.session import job_dir
 from deskflow.sources.tables import read_table
 
+#: A plain byte has 8 bits. Ordinary text needs 2 or 3, with numbers and codes in a short text up to 8.
+MOST_BITS = 10
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without letters go."""
+    """Documents in a language that the labelled ones are in.
+
+    Null texts and texts without letters go, and so do those that no language's model
+    can write in fewer than ``MOST_BITS`` a byte: other languages, and coded data.
+    """
     found = identify(docs.select(F.struct("*").alias("row"), "text"), fit_sample(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < MOST_BITS)).select("row.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +44,19 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
+    """The document with the smallest id of every group of near copies.
+
+    Rows that share an id are one document and stay or go together. A document
+    without an id can't stand for others or be told apart from them, so it stays.
+    """
     repeated = group_similar(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized(cut(repeated)), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sized(cut(leaks)), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -13,6 +14,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 #: Largest number of rows that a join side may have to be sent to every executor.
 BROADCAST_ROWS = 500_000
+#: Rows of a stored frame that are worth a task of their own.
+TASK_ROWS = 50_000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -35,6 +38,12 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fitted(df: DataFrame) -> DataFrame:
+    """``df`` stored as by ``cut`` and read in no more tasks than its rows need. For rows of a few numbers."""
+    stored = cut(df)
+    return stored.coalesce(max(1, math.ceil(stored.count() / TASK_ROWS)))
+
+
 def sized(df: DataFrame) -> DataFrame:
     """A stored frame, marked for broadcast if it has at most BROADCAST_ROWS rows.
 

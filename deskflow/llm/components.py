@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 from deskflow.llm.common import cut
 
+#: Links that one task handles in a round; a round over fewer needs no shuffle.
+LINKS = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (a, b); a component is named by its smallest node.
@@ -13,12 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. That turns
     every component into a star within about log(size) rounds, while no node's
-    neighbours are ever gathered in one place.
+    neighbours are ever gathered in one place. The number of tasks follows that of
+    the links.
     """
     stars = cut(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while (now := _mark(stars)) != before:
-        before = now
+        before, stars = now, stars.coalesce(max(1, math.ceil(now[0] / LINKS)))
         both = stars.union(stars.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()

@@ -127,30 +127,41 @@ def fit_sample(labelled: DataFrame, docs_per_language: int = 300, max_bytes: int
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` plus ``lang_pred`` and ``score``, the winner's share if all languages were equally likely before."""
+    """``docs`` plus ``lang_pred``, ``score`` and ``bits_per_byte``.
+
+    The score is the winner's share if all languages were equally likely before; of
+    equal ones the first by name wins. ``bits_per_byte`` is the length of the winner's
+    code; a text in none of the languages needs more room than its plain bytes. It is
+    null for ``und``. Every row is predicted by itself, so repeated rows get equal results.
+    """
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")})
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.symbol, model.context, model.bits))
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, bits_per_byte: double>")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = LanguageModel(*shared.value)
         for batch in texts:
             lettered = pc.fill_null(pc.match_substring_regex(batch, r"\pL"), False).to_pylist()
-            names, scores = [], []
+            names, scores, rates = [], [], []
             for text, has_letter in zip(batch, lettered, strict=True):
                 if not has_letter:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
+                    rates.append(None)
                     continue
-                bits = known.code_lengths(text.as_py().lower().encode())
+                coded = text.as_py().lower().encode()
+                bits = known.code_lengths(coded)
                 best = int(bits.argmin())
                 names.append(known.languages[best])
                 scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+                rates.append(float(bits[best]) / len(coded))
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())], ["lang_pred", "score", "bits_per_byte"]
+            )
 
     found = docs.withColumn("_found", predict("text"))
-    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    return found.withColumns({name: F.col(f"_found.{name}") for name in ("lang_pred", "score", "bits_per_byte")}).drop("_found")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -35,7 +35,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from deskflow.llm.common import cut, sized
+from deskflow.llm.common import cut, fitted, sized
 from deskflow.llm.components import connected_components
 from deskflow.llm.shingles import mixed, shingle_sets
 from deskflow.sources.tables import read_table
@@ -182,13 +182,13 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     signatures = cut(_signatures(docs, width, percent, _frequent(docs, width)))
     filled = signatures.where("n > 0 and doc_id is not null")
-    copies = cut(filled.groupBy("n", "a", "b", "key").agg(F.min("doc_id").alias("rep")))
-    groups = cut(filled.groupBy("n", "key").agg(F.min("doc_id").alias("g"), F.any_value("prefix").alias("prefix")))
-    members = cut(copies.join(groups.select("n", "key", "g"), ["n", "key"]).select("g", "rep"))
+    copies = fitted(filled.groupBy("n", "a", "b", "key").agg(F.min("doc_id").alias("rep")))
+    groups = fitted(filled.groupBy("n", "key").agg(F.min("doc_id").alias("g"), F.any_value("prefix").alias("prefix")))
+    members = fitted(copies.join(groups.select("n", "key", "g"), ["n", "key"]).select("g", "rep"))
 
     places = groups.select("g", "n", F.posexplode("prefix").alias("at", "h"))
     meeting = places.groupBy("h").agg(F.count("*").alias("groups")).where("groups > 1").select("h")
-    places = cut(places.join(meeting, "h"))
+    places = fitted(places.join(meeting, "h"))
 
     def needed(sizes: Column) -> Column:
         """The overlap that two sets of together ``sizes`` shingles must have."""
@@ -207,15 +207,15 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .join(members, "g").select("a", F.col("rep").alias("b"))
         .union(members.where("g != rep").select("g", "rep"))
     )
-    starred = cut(starred.distinct())
-    links = cut(_verified(docs, starred, width, percent))
+    starred = fitted(starred.distinct())
+    links = fitted(_verified(docs, starred, width, percent))
 
     joined = connected_components(links).withColumnRenamed("id", "rep")
-    members = cut(members.join(joined, "rep", "left").select("g", "rep", F.coalesce("component", "rep").alias("c")))
+    members = fitted(members.join(joined, "rep", "left").select("g", "rep", F.coalesce("component", "rep").alias("c")))
     spread = members.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high"))
     spread_places = places.join(spread, "g")
     unsettled = spread_places.groupBy("h").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
-    spread_places = cut(spread_places.join(unsettled.select("h"), "h"))
+    spread_places = fitted(spread_places.join(unsettled.select("h"), "h"))
     asked = spread_places.select("g").distinct().join(members, "g").select("g", F.col("rep").alias("doc_id"))
     # Bits of "same" are equal in all members of a group, so that they hold for each.
     parities = signatures.select("doc_id", *PARITIES).join(asked, "doc_id").groupBy("g").agg(
@@ -242,7 +242,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         .where("ca != cb and (x != y or a < b)").select("a", "b")
         .join(starred, ["a", "b"], "left_anti").join(starred.toDF("b", "a"), ["a", "b"], "left_anti")
     )
-    rest = cut(rest)
+    rest = fitted(rest)
     links = links.union(_verified(docs, rest, width, percent))
     linked = connected_components(links).withColumnRenamed("id", "rep")
     named = copies.join(linked, "rep", "left").select("n", "a", "b", F.coalesce("component", "rep").alias("component_id"))

@@ -1,6 +1,7 @@
 """The corpus pipeline stage by stage over odd documents, and as a whole."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_root
@@ -32,6 +33,15 @@ def test_stages_on_odd_documents(spark, folder):
     assert kept["benchmark decontamination"] == [i for i in every if i not in (6, 7)]
 
 
+def test_texts_in_no_learned_language_go(spark, folder):
+    """A text in another script and coded data, both made up, between the documents of the tables."""
+    docs = spark.read.parquet(f"{data_root('sf0.01')}/documents.parquet").drop("n_chars").withColumn("lang", F.when(F.col("doc_id") % 7 > 0, F.col("lang")))
+    added = [(-1, "Η γρήγορη αλεπού πηδά πάνω από τον σκύλο", None, "web"), (-2, "aGVsbG8gd29ybGQgdGhpcyBpcyBjb2RlZA==" * 3, None, "web")]
+    out = corpus_pipeline.keep_languages(spark, docs.union(spark.createDataFrame(added, docs.schema)), folder)
+    lettered = docs.where("regexp_like(text, '\\\\p{L}')").count()
+    assert out.where("doc_id < 0").count() == 0 and out.count() == lettered > 900
+
+
 def test_whole_pipeline(spark):
     out = corpus_pipeline.run(spark, data_root("sf0.01"))
     assert 0 < out.count() < 1000 and {"doc_id", "taken"} <= set(out.columns)
