@@ -39,9 +39,12 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def fitted(df: DataFrame) -> DataFrame:
-    """``df`` stored as by ``cut`` and read in no more tasks than its rows need. For rows of a few numbers."""
+    """``df`` stored as by ``cut`` and read in no more tasks than its rows need. For rows of a few numbers.
+
+    Two tasks at least, since Spark takes the other side of a join to a frame of one partition.
+    """
     stored = cut(df)
-    return stored.coalesce(max(1, math.ceil(stored.count() / TASK_ROWS)))
+    return stored.coalesce(max(2, math.ceil(stored.count() / TASK_ROWS)))
 
 
 def sized(df: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
     roots = stars.select("b").distinct()
-    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots.select("b", F.col("b")))
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots.select("b", F.col("b"))).repartition("id")
 
 
 def _mark(links: DataFrame) -> tuple[int, int | None]:

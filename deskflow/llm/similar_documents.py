@@ -42,6 +42,8 @@ from deskflow.sources.tables import read_table
 
 #: Marks of frequent shingles are bits of a table of this many, by the first bits of their hash.
 MARK_BITS = 26
+#: Shingles are told apart by this many bits when they are counted.
+COUNT_BITS = 30
 #: At most so many shingles are marked as frequent, the most frequent ones first.
 MARKED = 1 << 20
 #: Shingles that a task gathers before it passes on their counts.
@@ -53,7 +55,8 @@ PARITIES = [f"odd{k}" for k in range(8)]
 def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
     """A table of bits that marks shingles held by 2 ** ``least_level`` documents or more.
 
-    Tasks send counts of hashes in packed form, split by the hashes' first bits.
+    Tasks send counts of hashes split by the first bits, as the gaps between sorted
+    hashes. The bytes of a gap stand apart, so that the many zeros among them pack well.
     Which shingles are marked changes only how much is compared, not the result.
     """
     spark = docs.sparkSession
@@ -62,12 +65,12 @@ def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
         h, n = np.unique(np.concatenate(held), return_counts=True)
         edges = np.searchsorted(h >> np.uint64(64 - part_bits), np.arange(2**part_bits + 1, dtype=np.uint64))
-        codes = ((h << np.uint64(part_bits)) >> np.uint64(32)).astype(np.uint32)
-        n = n.astype(np.uint32)
+        codes, n = (h >> np.uint64(64 - COUNT_BITS)).astype(np.uint32), n.astype(np.uint32)
+        gaps = lambda a, b, k: np.diff(codes[a:b], prepend=np.uint32(k << COUNT_BITS - part_bits)).view(np.uint8).reshape(-1, 4).T
         spans = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
         return pa.RecordBatch.from_pydict({
             "part": pa.array([k for k, _, _ in spans], pa.int32()),
-            "codes": pa.array([codes[a:b].tobytes() for _, a, b in spans], pa.binary()),
+            "gaps": pa.array([gaps(a, b, k).tobytes() for k, a, b in spans], pa.binary()),
             "counts": pa.array([n[a:b].tobytes() for _, a, b in spans], pa.binary()),
         })
 
@@ -84,14 +87,16 @@ def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
             yield packed(held)
 
     def leveled(part: pa.Table) -> pa.Table:
-        codes = np.frombuffer(b"".join(part["codes"].to_pylist()), np.uint32)
+        first = np.uint32(part["part"][0].as_py() << COUNT_BITS - part_bits)
+        gaps = (np.frombuffer(g, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel() for g in part["gaps"].to_pylist())
+        codes = np.concatenate([first + np.cumsum(g, dtype=np.uint32) for g in gaps])
         order = np.argsort(codes, kind="stable")
         counts = np.frombuffer(b"".join(part["counts"].to_pylist()), np.uint32)[order]
         codes = codes[order]
         first = np.flatnonzero(np.diff(codes, prepend=codes[0] ^ np.uint32(1)))
         levels = np.log2(np.add.reduceat(counts, first, dtype=np.int64)).astype(np.int32)
-        slots = (np.uint64(part["part"][0].as_py()) << np.uint64(32) | codes[first].astype(np.uint64)) >> np.uint64(32 + part_bits - MARK_BITS)
-        found = [(level, slots[levels == level].astype(np.uint32)) for level in range(least_level, levels.max() + 1)]
+        slots = codes[first] >> np.uint32(COUNT_BITS - MARK_BITS)
+        found = [(level, slots[levels == level]) for level in range(least_level, levels.max() + 1)]
         return pa.table({
             "level": pa.array([level for level, _ in found], pa.int32()),
             "n": pa.array([len(s) for _, s in found], pa.int64()),
@@ -99,7 +104,7 @@ def _frequent(docs: DataFrame, width: int, least_level: int = 3) -> np.ndarray:
         })
 
     levels = cut(
-        docs.select("text").mapInArrow(counted, "part int, codes binary, counts binary")
+        docs.select("text").mapInArrow(counted, "part int, gaps binary, counts binary")
         .groupBy("part").applyInArrow(leveled, "level int, n long, slots binary")
         .where("n > 0")
     )
