@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from deskflow.llm.common import cut, sized
 from deskflow.sources.tables import read_table
 
 ORDER = 3
@@ -109,16 +110,15 @@ def fit(samples: dict[str, list[bytes]], min_count: int = 12) -> LanguageModel:
 def fit_sample(labelled: DataFrame, docs_per_language: int = 300, max_bytes: int = 20_000) -> LanguageModel | None:
     """Fit on a sample: per language at most ``docs_per_language`` texts of at most ``max_bytes`` each.
 
-    Takes ``doc_id``, ``lang`` and ``text``. None if nothing is labelled.
+    Takes ``doc_id``, ``lang`` and ``text``. None if nothing is labelled. The sample is
+    chosen by id, and only its texts are sent; documents without an id aren't in it.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.octet_length("text").between(1, max_bytes)).select("lang", "doc_id", "text")
+    chosen = usable.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
     rows = (
-        labelled.where(F.col("lang").isNotNull() & (F.octet_length("text").between(1, max_bytes)))
-        .select("lang", "doc_id", F.lower("text").alias("text"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= docs_per_language)
-        .select("lang", "text")
-        .toLocalIterator()
+        usable.join(sized(cut(chosen.select("lang", "doc_id").distinct())), ["lang", "doc_id"])
+        .select("lang", F.lower("text").alias("text")).toLocalIterator()
     )
     samples: dict[str, list[bytes]] = {}
     for lang, text in rows:

@@ -3,7 +3,8 @@
 Menus, notices and footers recur across documents and teach a model nothing.
 Every line is reduced to a key (ends stripped, A-Z in lower case) and hashed;
 counting distinct documents per hash finds the repeated ones, and each document
-is put together again from the lines that stay, in their order.
+is put together again from the places of the lines that stay. Time grows with the
+number of lines, however many of a document are repeated.
 
 Null and empty texts count as one empty line and come back as ``""``. A
 document without an id keeps all its lines and isn't counted. Rows that share an
@@ -35,20 +36,25 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     split = docs.select(
         F.struct("*").alias("row"),
         F.col("doc_id").alias("id"),
+        F.xxhash64("text").alias("of"),  # tells rows apart that share an id
         F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"),
     )
+    placed = F.filter(F.transform("lines", lambda line, at: F.when(long_enough(line), F.struct(at.alias("at"), _hash(line).alias("key")))), lambda l: l.isNotNull())
+    # The places of equal lines of a text travel together.
     held = (
-        split.where("id is not null")
-        .select("id", F.explode(F.array_distinct(F.transform(F.filter("lines", long_enough), _hash))).alias("key"))
-        .distinct()
+        split.where("id is not null").select("id", "of", F.inline(placed))
+        .groupBy("key", "id", "of").agg(F.collect_set("at").alias("places"))
+    )
+    repeated = (
+        held.groupBy("key", "id").agg(F.lit(1).alias("one")).groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
+        .where(F.col("n") >= min_docs)
     )
-    repeated = held.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
     dropped = (
-        held.join(repeated, "key").where("id != keeper").groupBy("id").agg(F.collect_list("key").alias("gone"))
+        held.join(repeated, "key").where("id != keeper").groupBy("id", "of").agg(F.flatten(F.collect_list("places")).alias("gone"))
     )
-    stays = lambda line: ~(long_enough(line) & F.array_contains("gone", _hash(line)))
-    kept = split.join(dropped, "id", "left").withColumn(
-        "kept", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.filter("lines", stays))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = split.join(dropped, ["id", "of"], "left").withColumn(
+        "kept", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform(left, lambda at: F.get("lines", at)))
     )
     out = kept.select(
         "row",

@@ -14,7 +14,8 @@ with is handed on to later ones, so that one busy URL is spread over many tasks.
 Records: record_id, url, fetched_at, is_revisit, headers (map, any letter case)
 and body. Null headers are empty. Revisits without a URL or time stay unresolved,
 and responses without one aren't found. Of responses at one time, the largest
-record_id counts; a response at a revisit's own time isn't earlier.
+record_id counts; a response at a revisit's own time isn't earlier. Records stored
+several times count once; of differing ones with one id, always the same stays.
 """
 
 from __future__ import annotations
@@ -63,10 +64,15 @@ def resolve_revisits(records: DataFrame, span: str = "day") -> DataFrame:
     spans = usable.groupBy("page", "span").agg(F.max(response).alias("latest"))
     earlier = Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     handed = spans.select("page", "span", F.max("latest").over(earlier).alias("handed"))
-    matched = within.join(handed, ["page", "span"]).select(
-        "record_id", F.coalesce("own", "handed")["record_id"].alias("response_id")
+    matched = within.join(handed, ["page", "span"]).groupBy("record_id").agg(
+        F.max(F.coalesce("own", "handed")["record_id"]).alias("response_id")
     )
-    full = records.where(~F.coalesce("is_revisit", F.lit(False))).select(
+    content = F.xxhash64("url", "fetched_at", F.map_entries("headers"), "body")
+
+    def once(rows: DataFrame, *key: str | Column) -> DataFrame:
+        return rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy(content))).where(F.col("_copy") == 1)
+
+    full = once(records.where(~F.coalesce("is_revisit", F.lit(False)) & F.col("record_id").isNotNull()), "record_id").select(
         F.col("record_id").alias("response_id"), _lower_keys(F.col("headers")).alias("old"), F.col("body").alias("old_body")
     )
     new = _lower_keys(F.col("headers"))
@@ -80,7 +86,7 @@ def resolve_revisits(records: DataFrame, span: str = "day") -> DataFrame:
     untouched = F.map_filter("old", lambda name, _: ~F.map_contains_key(allowed, name))
     resolved = F.col("outcome") == "resolved"
     return (
-        records.where("is_revisit").select("record_id", "url", "fetched_at", new.alias("new"))
+        once(records.where("is_revisit"), "record_id", F.when(F.col("record_id").isNull(), content)).select("record_id", "url", "fetched_at", new.alias("new"))
         .join(matched, "record_id", "left").join(full, "response_id", "left")
         .withColumn("outcome", outcome)
         .select(

@@ -111,6 +111,9 @@ def test_revisits(spark):
         **{i: (None, "no earlier response", None) for i in (9, 10, 11)},
     }
     assert got[2].headers == {"etag": "1", "content-length": "9", "age": "7"}
+    again = resolve_revisits(records.union(records).union(records.where("record_id in (1, 2)"))).collect()
+    assert len(again) == len(got) and {r.record_id: (r.response_id, r.outcome, r.body, r.headers) for r in again} == {
+        i: (r.response_id, r.outcome, r.body, r.headers) for i, r in got.items()}
     assert resolve_revisits(records.where("false")).collect() == []
 
 
