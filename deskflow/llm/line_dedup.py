@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from deskflow.llm.common import SPACE, ascii_lower, with_results
+from deskflow.llm.common import SPACE, ascii_lower, cut, sized, with_results
 from deskflow.sources.tables import read_table
 
 
@@ -40,18 +40,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
         F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"),
     )
     placed = F.filter(F.transform("lines", lambda line, at: F.when(long_enough(line), F.struct(at.alias("at"), _hash(line).alias("key")))), lambda l: l.isNotNull())
-    # The places of equal lines of a text travel together.
-    held = (
-        split.where("id is not null").select("id", "of", F.inline(placed))
-        .groupBy("key", "id", "of").agg(F.collect_set("at").alias("places"))
-    )
-    repeated = (
-        held.groupBy("key", "id").agg(F.lit(1).alias("one")).groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
-        .where(F.col("n") >= min_docs)
-    )
-    dropped = (
-        held.join(repeated, "key").where("id != keeper").groupBy("id", "of").agg(F.flatten(F.collect_list("places")).alias("gone"))
+    held = split.where("id is not null").select("id", "of", F.inline(placed))
+    repeated = cut(
+        held.select("key", "id").distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
+        .where(F.col("n") >= min_docs).select("key", "keeper")
     )
+    dropped = held.join(sized(repeated), "key").where("id != keeper").groupBy("id", "of").agg(F.collect_set("at").alias("gone"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     kept = split.join(dropped, ["id", "of"], "left").withColumn(
         "kept", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform(left, lambda at: F.get("lines", at)))
