@@ -60,9 +60,13 @@ def block_economics(txs: DataFrame, mempool_log: DataFrame, eth_prices: DataFram
     return j.withColumns(usd).drop("payout_txs")
 
 
-def builder_report(economics: DataFrame) -> DataFrame:
-    """Per fee recipient (builder) and day: blocks won, value, payouts, margin and private flow."""
-    return economics.groupBy(F.to_date("block_timestamp").alias("day"), F.col("miner").alias("builder")).agg(
+def builder_report(economics: DataFrame, bids: DataFrame) -> DataFrame:
+    """Per fee recipient (builder) and day: blocks won, value, payouts, margin, private flow, and the desk's bids against it.
+
+    ``contested_blocks`` are those that the desk's own builder bid for, with ``desk_bids`` bids.
+    """
+    against = bids.distinct().groupBy("block_number").agg(F.count("*").alias("desk_bids"))
+    return economics.join(against, "block_number", "left").groupBy(F.to_date("block_timestamp").alias("day"), F.col("miner").alias("builder")).agg(
         F.count(F.lit(1)).alias("blocks"),
         F.count(F.when(F.col("is_public_block"), F.lit(1))).alias("public_blocks"),
         F.sum("txs").alias("txs"), F.sum("private_txs").alias("private_txs"),
@@ -70,6 +74,7 @@ def builder_report(economics: DataFrame) -> DataFrame:
         F.sum("builder_margin_eth").alias("builder_margin_eth"), F.sum("private_value_eth").alias("private_value_eth"),
         F.sum("value_usd").alias("value_usd"), F.sum("builder_margin_usd").alias("builder_margin_usd"),
         F.try_divide(F.sum("private_txs") * 100.0, F.sum("txs")).alias("private_txs_pct"),
+        F.count("desk_bids").alias("contested_blocks"), F.coalesce(F.sum("desk_bids"), F.lit(0)).alias("desk_bids"),
     )
 
 
@@ -80,4 +85,4 @@ def run_block_economics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_builder_report(spark: SparkSession, root: str) -> DataFrame:
-    return builder_report(run_block_economics(spark, root))
+    return builder_report(run_block_economics(spark, root), read_table(spark, root, "builder_bids"))

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from deskflow.plans import auctions, chain_load, liquidations, treasury
+from deskflow.plans import auctions, blocks, chain_load, liquidations, treasury
 from deskflow.sources.tables import read_records
 from tests.conftest import data_root
 
@@ -63,9 +63,9 @@ def test_chain_transactions(spark):
 
 
 def test_block_bid_outcomes(spark):
-    blocks = [(k, NOON, miner, public, 3.0, 2.0) for k, miner, public in [
+    made = [(k, NOON, miner, public, 3.0, 2.0) for k, miner, public in [
         (1, "0xown", False), (2, "0xm", False), (3, "0xm", False), (4, "0xm", False), (5, "0xm", False), (6, "0xm", False), (7, "0xm", True)]]
-    economics = spark.createDataFrame(blocks, "block_number long, block_timestamp timestamp, miner string, is_public_block boolean, value_eth double, "
+    economics = spark.createDataFrame(made, "block_number long, block_timestamp timestamp, miner string, is_public_block boolean, value_eth double, "
                                               "validator_reward_eth double").withColumn("eth_price_usd", F.lit(2000.0))
     offers = [(1, after(-2), 1.0, ["p"]), (3, after(1), 9.0, ["p"]), (4, after(-3), 2.5, []), (4, after(-2), 1.5, ["p", "q", "p"]),
               (5, after(-2), 1.9, ["q"]), (5, after(2), 5.0, ["q"]), (6, after(0), 2.0, None), (7, after(-1), 2.5, ["q"])]
@@ -79,6 +79,20 @@ def test_block_bid_outcomes(spark):
     assert len(reasons) == 6 and reasons[True, "outbid"] == (1, pytest.approx(100 / 6))
 
 
+def test_builder_report(spark):
+    """Made-up blocks of two builders on one day; the desk bid for two of them, once with a repeated record."""
+    rows = [(1, "0xa", False, 10, 4, 3.0, 2.0), (2, "0xa", True, 10, 1, 1.0, 0.0), (3, "0xb", False, 0, 0, 5.0, 4.5)]
+    economics = spark.createDataFrame(rows, "block_number long, miner string, is_public_block boolean, txs long, private_txs long, value_eth double, "
+                                            "validator_reward_eth double").selectExpr(
+        "*", "timestamp'2024-03-02' as block_timestamp", "value_eth - validator_reward_eth as builder_margin_eth", "0.5d as private_value_eth",
+        "value_eth * 2000 as value_usd", "0d as builder_margin_usd")
+    bids = spark.createDataFrame([(1, NOON, 1.0), (1, NOON, 1.0), (1, after(1), 1.5), (3, NOON, 2.0)], "block_number long, set_at timestamp, validator_reward double")
+    got = {r["builder"]: r for r in blocks.builder_report(economics, bids).collect()}
+    a, b = got["0xa"], got["0xb"]
+    assert (a["blocks"], a["public_blocks"], a["contested_blocks"], a["desk_bids"], a["private_txs_pct"], a["builder_margin_eth"]) == (2, 1, 1, 2, 25.0, 2.0)
+    assert (b["blocks"], b["contested_blocks"], b["desk_bids"], b["private_txs_pct"], b["validator_reward_eth"]) == (1, 1, 1, None, 4.5)
+
+
 def test_liquidations_land_once(spark, tmp_path):
     """An event a month late lands once, also when a delivery is repeated after a restart."""
     events = read_records(spark, data_root("sf0.01"), "desk_records", "liquidations").cache()
