@@ -30,7 +30,7 @@ def typed_liquidations(events: DataFrame) -> DataFrame:
 
 def append_liquidations(spark: SparkSession, events: DataFrame, target: str) -> int:
     """Append the events that the table at ``target`` lacks; return their number."""
-    return append_new(spark, typed_liquidations(events), target, EVENT, "day")
+    return append_new(spark, typed_liquidations(events), target, EVENT, ["day"])
 
 
 def run_liquidations_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from deskflow.operators.aggregates import funnel
 from deskflow.operators.windows import top_per_group
 from deskflow.plans.hedges import SUCCESSFUL_HEDGES_SQL, successful_hedges
 from deskflow.session import job_dir
-from deskflow.sources.incremental import copy_increment
+from deskflow.sources.incremental import append_new, changed_days
 from deskflow.sources.tables import read_table
 
 ARB_OPS_COLUMNS = (
@@ -32,8 +32,6 @@ LIQUID_PAIRS = (
     "WETHWBTC", "BTCUSDC", "WBTCUSDC", "WBTCUSDT", "BTCUSDT", "BTCDAI", "ETHUSDT", "ETHBTC",
     "ETHWBTC", "ETHUSDC", "ETHDAI", "BNBUSDT", "BNBUSDC",
 )
-# How far back each copy looks again for rows that were delivered late.
-COPY_OVERLAP = timedelta(hours=6)
 # DEX name given to Arbitrum rows that arrive without one.
 ARB_DEFAULT_DEX = "uniswap_V3_500"
 
@@ -48,20 +46,17 @@ def distinct_arb_ops(arb_ops: DataFrame) -> DataFrame:
     return typed_arb_ops(arb_ops).distinct()
 
 
-def copy_arb_ops_increment(spark: SparkSession, arb_ops: DataFrame, target: str, upto: datetime | None = None) -> int:
-    """Append the rows loaded since the last run (up to ``upto``) to ``target``.
+def copy_arb_ops(spark: SparkSession, arb_ops: DataFrame, target: str) -> int:
+    """Append the delivered rows that the copy at ``target`` lacks, whatever their age; return their number.
 
-    The table is partitioned by day of ``timestamp``; late rows land in their
-    own day, and a re-read span adds nothing.
+    The table is partitioned by day of ``timestamp``, so late rows land in their own day.
     """
-
-    def shape(df: DataFrame) -> DataFrame:
-        return typed_arb_ops(df).withColumn("day", F.to_date("timestamp"))
-
-    return copy_increment(
-        spark, arb_ops, target, cursor_col="inserted_at", shape=shape,
-        compare=ARB_OPS_COLUMNS, partition_col="day", upto=upto, overlap=COPY_OVERLAP,
-    )
+    new, note = changed_days(arb_ops, F.to_date("timestamp"), f"{target}/_state")
+    if new is None:
+        return 0
+    added = append_new(spark, distinct_arb_ops(new).withColumn("day", F.to_date("timestamp")), target, ARB_OPS_COLUMNS, ["day"])
+    note()
+    return added
 
 
 def read_arb_ops_copy(spark: SparkSession, target: str) -> DataFrame:
@@ -203,7 +198,7 @@ def run_raw_copy_arb_ops(spark: SparkSession, root: str, increments: int = 3) ->
         span = bounds["hi"] - bounds["lo"]
         for k in range(1, increments + 1):
             upto = bounds["hi"] if k == increments else bounds["lo"] + span * k / increments
-            copy_arb_ops_increment(spark, source, target, upto=upto)
+            copy_arb_ops(spark, source.where(F.col("inserted_at") <= F.lit(upto)), target)
         return read_arb_ops_copy(spark, target)
     return typed_arb_ops(source)
 
