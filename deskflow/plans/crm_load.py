@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskflow.operators.normalize import conform
+from deskflow.operators.windows import top_per_group
 from deskflow.plans.crm import LEAD_FIELD_IDS, flat_leads, merge_leads
 from deskflow.session import job_dir
 from deskflow.sources.sinks import current_version, write_version
@@ -14,6 +17,14 @@ from deskflow.sources.sinks import current_version, write_version
 MAX_BAD_RECORDS = 3
 
 
+def merge_newest(rows: DataFrame, table_root: str, newest: Sequence[Column]) -> None:
+    """Merge ``rows`` by id into the versioned table at ``table_root``: the first row of each id in the order ``newest`` stays."""
+    spark = rows.sparkSession
+    held = current_version(spark, table_root)
+    both = spark.read.schema(rows.schema).parquet(held).unionByName(rows) if held else rows
+    write_version(top_per_group(both, ["id"], [*newest, F.xxhash64(*both.columns)]), table_root)
+
+
 def leads_table_schema(field_ids=LEAD_FIELD_IDS) -> StructType:
     cols = [
         "id bigint", "name string", "price bigint", "responsible_user_id bigint", "group_id bigint", "status_id bigint",

@@ -17,18 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.operators.normalize import conform
-from deskflow.operators.windows import top_per_group
-from deskflow.plans import crm, sales
+from deskflow.plans import crm, crm_records, sales
 from deskflow.plans.assignments import assignment_response
-from deskflow.plans.crm_load import MAX_BAD_RECORDS, leads_table_schema
+from deskflow.plans.crm_load import MAX_BAD_RECORDS, leads_table_schema, merge_newest
 from deskflow.session import job_dir
 from deskflow.sources.incremental import append_new, changed_days
 from deskflow.sources.sinks import current_version, path_exists, version_note, write_version
-from deskflow.sources.tables import read_table
+from deskflow.sources.tables import read_records, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 EVENT_KEY = "_record"
+EVENTS = (
+    "id string, type string, entity_type string, entity_id long, created_at long, created_by long, message_id string, origin string, talk_id long, "
+    f"status_before long, status_after long, pipeline_id long, responsible_before long, responsible_after long, {EVENT_KEY} string, kind string, day date"
+)
+TASKS = (
+    "id long, entity_type string, entity_id long, responsible_user_id long, group_id long, created_by long, updated_by long, created_at long, updated_at long, "
+    "task_type_id long, text string, result struct<text: string>, duration long, complete_till long, is_completed boolean"
+)
 
 #: Every table that is computed from others: what it needs and how it is made, in the order of building.
 DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
@@ -40,8 +47,8 @@ DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame]]] = {
     "lead_first_contact": (("lead_contacts", "stage_calls", "stage_messages"), crm.lead_first_contact),
     "assignment_response": (("amo_events_split", "amo_calls_load", "lead_contacts"), assignment_response),
     "lead_response": (
-        ("stage_leads", "lead_contacts", "stage_calls", "stage_messages", "amo_events_split"),
-        lambda leads, bridge, calls, messages, split: sales.lead_response(leads, bridge, calls, messages, sales.status_paths(split)),
+        ("stage_leads", "lead_contacts", "stage_calls", "stage_messages", "amo_events_split", "tasks"),
+        lambda leads, bridge, calls, messages, split, tasks: sales.lead_response(leads, bridge, calls, messages, sales.status_paths(split), tasks),
     ),
     "employee_activity": (("lead_contacts", "stage_calls", "amo_events_split"), sales.employee_activity),
 }
@@ -65,26 +72,24 @@ class CrmTables:
         if table != "amo_events_split":
             return current_version(self.spark, self._path(table))
         # Events are only ever appended, so their number names their content.
-        return str(self.spark.read.parquet(self._path(table)).count()) if path_exists(self.spark, self._path(table)) else None
+        events = self.read(table)
+        return str(events.count()) if events is not None else None
 
     def read(self, table: str) -> DataFrame | None:
         if table == "amo_events_split":
             path = self._path(table)
-            return self.spark.read.parquet(path).drop(EVENT_KEY, "day") if path_exists(self.spark, path) else None
+            return self.spark.read.schema(EVENTS).parquet(path).drop(EVENT_KEY, "day") if path_exists(self.spark, path) else None
         path = current_version(self.spark, self._path(table))
         return self.spark.read.parquet(path) if path else None
 
-    def _merge(self, table: str, rows: DataFrame, newest: list) -> None:
-        """Keep the first row of each id in the order ``newest``, over the stored and the new ``rows``."""
-        held = self.read(table)
-        both = rows if held is None else held.unionByName(rows)
-        write_version(top_per_group(both, ["id"], [*newest, F.xxhash64(*both.columns)]), self._path(table))
-
     def take_leads(self, records: DataFrame) -> None:
-        self._merge("lead_records", records, [F.col("updated_at").desc(), F.col("fetched_at").desc()])
+        merge_newest(records, self._path("lead_records"), [F.col("updated_at").desc(), F.col("fetched_at").desc()])
 
     def take_calls(self, notes: DataFrame) -> None:
-        self._merge("amo_calls_load", crm.amo_calls(notes), [F.col("updated_at").desc(), F.col("created_at").desc()])
+        merge_newest(crm.amo_calls(notes), self._path("amo_calls_load"), [F.col("updated_at").desc(), F.col("created_at").desc()])
+
+    def take_tasks(self, records: DataFrame) -> None:
+        merge_newest(crm_records.tasks(records), self._path("tasks"), [F.col("updated_at").desc_nulls_last()])
 
     def take_events(self, events: DataFrame) -> None:
         """Append messages, status and owner changes, each kind to a folder of its own that reads as a table.
@@ -106,8 +111,14 @@ class CrmTables:
             write_version(make(*[self.read(n) for n in needs]), self._path(table), note=note)
 
 
-def refresh_crm(spark: SparkSession, leads: DataFrame, notes: DataFrame, events: DataFrame, target: str) -> dict[str, Exception]:
-    """Take in delivered records and rebuild what depends on them below ``target``; returns what failed and why."""
+def refresh_crm(
+    spark: SparkSession, leads: DataFrame, notes: DataFrame, events: DataFrame, target: str, tasks: DataFrame | None = None,
+) -> dict[str, Exception]:
+    """Take in delivered records and rebuild what depends on them below ``target``; returns what failed and why.
+
+    Without ``tasks``, response times count no e-mails and no agreed calls.
+    """
+    tasks = spark.createDataFrame([], TASKS) if tasks is None else tasks
     tables, failed = CrmTables(spark, target), {}
 
     def attempt(table: str, work: Callable[[], None]) -> None:
@@ -117,15 +128,16 @@ def refresh_crm(spark: SparkSession, leads: DataFrame, notes: DataFrame, events:
             log.exception("%s keeps its previous rows", table)
             failed[table] = error
 
-    def take(name: str, source: DataFrame, changed: str, load: Callable[[DataFrame], None]) -> None:
-        new, note = changed_days(source, F.to_date(F.timestamp_seconds(changed)), f"{target}/_taken/{name}")
-        if new is not None:
-            load(new)
+    def take(table: str, source: DataFrame, changed: str, load: Callable[[DataFrame], None]) -> None:
+        new, note = changed_days(source, F.to_date(F.timestamp_seconds(changed)), f"{tables.root}/_taken/{table}")
+        if new is not None or tables.version(table) is None:
+            load(source if new is None else new)  # the first delivery may be empty, and so is its table
             note()
 
-    attempt("lead_records", lambda: take("leads", leads, "updated_at", tables.take_leads))
-    attempt("amo_calls_load", lambda: take("notes", notes, "updated_at", tables.take_calls))
-    attempt("amo_events_split", lambda: take("events", events, "created_at", tables.take_events))
+    attempt("lead_records", lambda: take("lead_records", leads, "updated_at", tables.take_leads))
+    attempt("amo_calls_load", lambda: take("amo_calls_load", notes, "updated_at", tables.take_calls))
+    attempt("amo_events_split", lambda: take("amo_events_split", events, "created_at", tables.take_events))
+    attempt("tasks", lambda: take("tasks", tasks, "updated_at", tables.take_tasks))
     for table, (needs, _) in DERIVED.items():
         blocked = [n for n in needs if n in failed]
         if blocked:
@@ -138,7 +150,8 @@ def refresh_crm(spark: SparkSession, leads: DataFrame, notes: DataFrame, events:
 def run_crm_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Refresh the tables below ``target`` (new ones by default); returns each table with the number of its rows."""
     target = target or job_dir(spark, "crm")
-    refresh_crm(spark, *[read_table(spark, root, t) for t in ("crm_leads", "crm_notes", "crm_events")], target)
+    tasks = read_records(spark, root, "crm_records", "crm_tasks") if path_exists(spark, table_path(root, "crm_records")) else None
+    refresh_crm(spark, *[read_table(spark, root, t) for t in ("crm_leads", "crm_notes", "crm_events")], target, tasks)
     tables = CrmTables(spark, target)
     held = {name: tables.read(name) for name in REPORTED}
     return spark.createDataFrame([(name, rows.count() if rows is not None else 0) for name, rows in held.items()], "table_name string, row_count long")
