@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from deskflow.operators.aggregates import funnel
-from deskflow.operators.joins import nearest_asof
+from deskflow.operators.joins import nearest_asof, nearest_within
 
 
 def test_funnel_keeps_rows_that_passed_every_earlier_stage(spark):
@@ -41,3 +41,15 @@ def test_nearest_asof_matches_brute_force_with_repeated_times(spark):
             continue
         best = min(cands, key=lambda c: (c[0], c[1]))
         assert got[i] == (best[2], best[1])
+
+
+def test_nearest_within_joins_by_a_shuffle(spark, capsys):
+    t0 = datetime(2024, 3, 1, 10, 0, 0)
+    # Made-up times in microseconds after t0; the second group has no near time.
+    at = lambda us: t0 + timedelta(microseconds=us)
+    left = spark.createDataFrame([("a", at(100)), ("a", at(5000)), ("b", at(0))], "g string, ts timestamp")
+    right = spark.createDataFrame([("a", at(90)), ("a", at(110)), ("a", at(400)), ("b", at(2000))], "g string, rts timestamp")
+    near = nearest_within(left, right, ["g"], "ts", "rts", 1000, ["g", "ts"]).select("g", "ts", "rts")
+    assert sorted(map(tuple, near.collect())) == [("a", at(100), at(90)), ("a", at(100), at(110))]
+    near.explain()  # the plan as it ran
+    assert "Broadcast" not in capsys.readouterr().out
