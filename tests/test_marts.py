@@ -136,6 +136,25 @@ def test_outcomes_keep_every_opportunity(marts):
         out.select(F.col("hash").alias("tx_hash")), "tx_hash", "left_semi").count()
 
 
+def test_loss_breakdown_works_the_outcomes_out_once(spark, capsys):
+    # Made-up outcomes: a traded one and one that doesn't stand for its market don't count.
+    rows = [("2024-03-01", "ETH", "no profit left", True, 10.0, None), ("2024-03-01", "ETH", "no profit left", True, 20.0, 5.0),
+            ("2024-03-01", "ETH", "worse price", True, 10.0, 8.0), ("2024-03-01", "ETH", "worse price", False, 99.0, 99.0),
+            ("2024-03-01", "ETH", "traded", True, 99.0, 99.0), ("2024-03-02", "BSC", "not sent", True, None, None)]
+    out = spark.createDataFrame(rows, "day string, chain string, outcome string, representative boolean, size_usd double, rival_size_usd double")
+    losses = trading.loss_breakdown(out.withColumns({"timestamp": F.to_timestamp("day"), "traded": F.col("outcome") == "traded"}))
+    got = {(str(r["day"]), r["chain"], r["reason"]): (r["opportunities"], r["volume_usd"], r["rival_volume_usd"], r["share_pct"]) for r in losses.collect()}
+    assert got == {
+        ("2024-03-01", "ETH", "no profit left"): (2, 30.0, 5.0, 75.0), ("2024-03-01", "ETH", "worse price"): (1, 10.0, 8.0, 25.0),
+        ("2024-03-01", "ETH", "total"): (3, 40.0, 13.0, 100.0),
+        ("2024-03-02", "BSC", "not sent"): (1, 0.0, 0.0, 0.0), ("2024-03-02", "BSC", "total"): (1, 0.0, 0.0, 0.0),
+    }
+    capsys.readouterr()
+    losses.explain("simple")
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 def test_funnel_stages_shrink(spark, marts):
     f = trading.trading_funnel(marts["market"], marts["opps"], marts["deals"])
     rows = f.orderBy("day", "chain", "stage").collect()

@@ -34,6 +34,8 @@ def test_nearest_asof_matches_brute_force_with_repeated_times(spark):
     rdf = spark.createDataFrame(right, "g string, pts timestamp, price double")
     got = {r["id"]: (r["price"], r["pts"]) for r in nearest_asof(ldf, rdf, ["g"], "ts", "pts", ["price"]).collect()}
     assert len(got) == len(left)
+    listed = nearest_asof(ldf, rdf, ["g"], "ts", "pts", ["price"], times=ldf.select("g", "ts").union(ldf.selectExpr("g", "ts + interval 1 hour")))
+    assert {r["id"]: (r["price"], r["pts"]) for r in listed.collect()} == got
     for i, g, ts in left:
         cands = [(abs((p - ts).total_seconds()), p, v) for gg, p, v in right if gg == g]
         if not cands:
