block_fee_summary: count transactions without multiplying rows

Symptom: the summary shuffled several times what it read: 122 MB for 27 MB of transactions and mempool sightings.
Evidence: four distinct counts of hashes made Spark copy each transaction several times and shuffle the copies, although repeats were already dropped; senders were shuffled only to compare them with the miner.
Fix: rows are counted after repeats are dropped, and the comparison with the miner and the fee are worked out before the first shuffle.
Effect: at 1 GB of input CPU 277 -> 217 s, shuffle 1.12 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 312 -> 147 MB; at 6 GB of input CPU 598 -> 418 s, shuffle 6.45 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 461 -> 281 MB; with hot keys, at 1 GB of input CPU 273 -> 213 s, shuffle 1.10 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 312 -> 147 MB.

@@ -67,22 +67,29 @@ def tx_inclusion_delay(txs: DataFrame, first_seen: DataFrame) -> DataFrame:
 
 
 def block_fee_summary(txs: DataFrame, mempool_log: DataFrame) -> DataFrame:
-    """Per block: transaction mix, fees, burnt base fee, bribes and public visibility."""
-    t = txs.dropDuplicates(["block_number", "tx_hash"])
+    """Per block: transaction mix, fees, burnt base fee, bribes and public visibility.
+
+    Each transaction of a block is one row once repeats are dropped, so rows
+    are counted, not distinct hashes, which would shuffle every row several times.
+    """
+    by_miner = F.lower("sender") == F.lower("miner")
+    t = txs.select(
+        "block_number", "miner", "tx_hash", "gas_used", "base_fee", "bribe",
+        by_miner.alias("_by_miner"), (F.col("gas_price") * F.col("gas_used")).alias("_fee"),
+    ).dropDuplicates(["block_number", "tx_hash"])
     seen = mempool_log.where(~is_epoch("received_at")).select(F.col("hash").alias("tx_hash")).distinct().withColumn(
         "_seen", F.lit(True)
     )
     t = t.join(seen, "tx_hash", "left").withColumn("_seen", F.coalesce("_seen", F.lit(False)))
-    by_miner = F.lower("sender") == F.lower("miner")
     h = F.col("tx_hash")
     return t.groupBy("block_number", "miner").agg(
-        F.count_distinct(h).alias("txs"),
-        F.count_distinct(F.when(by_miner, h)).alias("miner_txs"),
-        F.sum(F.col("gas_price") * F.col("gas_used")).alias("fees_eth"),
+        F.count(h).alias("txs"),
+        F.count(F.when(F.col("_by_miner"), h)).alias("miner_txs"),
+        F.sum("_fee").alias("fees_eth"),
         (F.max("base_fee") * F.sum("gas_used")).alias("burnt_eth"),
         F.sum("bribe").alias("bribes_eth"),
-        F.count_distinct(F.when(F.col("_seen"), h)).alias("seen_txs"),
-        F.count_distinct(F.when(~by_miner & ~F.col("_seen"), h)).alias("private_txs"),
+        F.count(F.when(F.col("_seen"), h)).alias("seen_txs"),
+        F.count(F.when(~F.col("_by_miner") & ~F.col("_seen"), h)).alias("private_txs"),
     )
 
 

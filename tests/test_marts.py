@@ -242,6 +242,22 @@ def test_repeated_blocks_and_transactions_count_once(spark):
     assert (fees["txs"], fees["miner_txs"], fees["fees_eth"], fees["bribes_eth"], fees["seen_txs"]) == (2, 1, 40.0, 6.0, 1)
 
 
+def test_block_fees_count_transactions_without_multiplying_rows(spark, capsys):
+    # Made-up transactions: a repeat, one hash in two blocks, no sender, no hash, and a block with two miners.
+    rows = [(7, "0xM", "0xa", "0xm", 2.0), (7, "0xM", "0xa", "0xm", 2.0), (7, "0xM", "0xb", "0xs", 1.0), (7, "0xM", "0xc", None, 1.0),
+            (7, "0xM", None, "0xs", 4.0), (7, "0xN", "0xd", "0xs", None), (8, "0xM", "0xa", "0xs", 3.0)]
+    txs = spark.createDataFrame(rows, "block_number long, miner string, tx_hash string, sender string, gas_price double").selectExpr(
+        "*", "10L as gas_used", "0.5d as base_fee", "1d as bribe")
+    seen = spark.createDataFrame([("0xa", datetime(2024, 3, 1)), ("0xa", datetime(2024, 3, 2)), ("0xb", datetime(1970, 1, 1))],
+                                 "hash string, received_at timestamp")
+    fees = chain.block_fee_summary(txs, seen)
+    assert {tuple(r) for r in fees.collect()} == {
+        (7, "0xM", 3, 1, 80.0, 20.0, 4.0, 1, 1), (7, "0xN", 1, 0, None, 5.0, 1.0, 0, 1), (8, "0xM", 1, 0, 30.0, 5.0, 1.0, 1, 0),
+    }
+    fees.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_rival_of_the_next_block(spark):
     # Made-up opportunity in block 7 and swaps around it; only the larger one on the same market in block 8 counts.
     opps = spark.createDataFrame([("ETH", "UniswapV3", 7, "ETHUSDT"), ("BSC", "UniswapV3", 7, "ETHUSDT")],
