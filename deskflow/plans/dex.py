dex_volume_hourly: drop other pools before looking for repeated rows

Symptom: the hourly volume shuffled 62 MB for 19 MB of swaps, most of it to find repeated rows.
Evidence: every swap was shuffled with all its columns, and only then were those outside the enabled configured pools dropped.
Fix: a semi-join with the addresses of the enabled pools comes first; the pools are broadcast only after a check of their number, as before.
Effect: at 1 GB of input CPU 226 -> 258 s, shuffle 0.62 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 145 -> 109 MB; at 6 GB of input CPU 435 -> 376 s, shuffle 3.68 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 217 -> 214 s, shuffle 0.62 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 145 -> 109 MB.

@@ -228,8 +228,14 @@ def swap_strategies(flows: DataFrame, sandwiches: DataFrame) -> DataFrame:
 
 
 def dex_volume_hourly(swaps: DataFrame, config: DataFrame) -> DataFrame:
-    """Hourly transactions and USD volume on enabled configured pools."""
-    legs = swaps_by_config(swaps.distinct(), config).where(F.col("trading_is_enabled"))
+    """Hourly transactions and USD volume on enabled configured pools.
+
+    Legs in other pools are dropped first, so that the search for repeated
+    rows shuffles only the pools that count.
+    """
+    enabled = config_pools(config).cache().where("trading_is_enabled").select(F.col("pool_id").alias("c_pool"))
+    traded = swaps.join(broadcast_if_small(enabled), F.lower("pool_id") == F.col("c_pool"), "left_semi")
+    legs = swaps_by_config(traded.distinct(), config).where(F.col("trading_is_enabled"))
     return legs.groupBy(F.date_trunc("hour", "block_timestamp").alias("hour"), "chain", "pair", "size_match").agg(
         F.count_distinct("tx_hash").alias("txs"), F.coalesce(F.sum("amountUSD"), F.lit(0.0)).alias("volume_usd")
     )

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from deskflow.plans import blocks, chain, refresh, sales, trading
+from deskflow.plans import blocks, chain, dex, refresh, sales, trading
 from tests.conftest import data_root
 from tests.oracle import duck, spark_rows
 
@@ -258,6 +258,28 @@ def test_block_fees_count_transactions_without_multiplying_rows(spark, capsys):
     assert "Expand" not in capsys.readouterr().out
 
 
+def test_hourly_dex_volume_drops_other_pools_before_its_shuffles(spark, capsys):
+    # Made-up pools: one enabled by a second host only, one for both token orders, one disabled, one without an address.
+    pools = [("WETHUSDC", "0xA", False), ("WETHUSDC", "0xa", True), ("WETHDAI", "0xB", True), ("DAIWETH", "0xb", False), ("WETHUSDT", "0xC", None),
+             ("WETHUSDC", None, True)]
+    config = spark.createDataFrame(pools, "pair string, pair_address string, trading_is_enabled boolean").selectExpr(
+        "*", "'ETH' as chain", "5d as min_order_size_in_quote", "50d as max_order_size_in_quote")
+    # Swaps: a repeated row, two legs of one transaction, a leg without a value, and legs that don't count.
+    legs = [("t1", "0xA", "USDC", 10.0), ("t1", "0xA", "USDC", 10.0), ("t1", "0xa", "USDC", 20.0), ("t2", "0xa", "USDC", None), ("t3", "0xb", "DAI", None),
+            ("t4", "0xc", "USDT", 9.0), ("t5", "0xd", "USDC", 9.0), ("t6", None, "USDC", 9.0), ("t7", "0xa", "DAI", 9.0)]
+    swaps = spark.createDataFrame(legs, "tx_hash string, pool_id string, token1 string, amountUSD double").selectExpr(
+        "*", "'WETH' as token0", "'univ3' as dex", "1L as block", "timestamp'2024-03-01 10:20:00' as block_timestamp",
+        "1d as amount0In", "0d as amount0Out", "0d as amount1In", "10d as amount1Out")
+    volume = dex.dex_volume_hourly(swaps, config)
+    hour = datetime(2024, 3, 1, 10)
+    assert {tuple(r) for r in volume.collect()} == {
+        (hour, "ETH", "WETHUSDC", "between", 2, 30.0), (hour, "ETH", "WETHDAI", "between", 1, 0.0),
+    }
+    volume.explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan[plan.rindex("Exchange hashpartitioning(", 0, plan.index("Scan")):]
+
+
 def test_rival_of_the_next_block(spark):
     # Made-up opportunity in block 7 and swaps around it; only the larger one on the same market in block 8 counts.
     opps = spark.createDataFrame([("ETH", "UniswapV3", 7, "ETHUSDT"), ("BSC", "UniswapV3", 7, "ETHUSDT")],
