premiums_hourly_lookback: read the recomputed hours once

Symptom: each scheduled refresh read its hours of quotes twice, once for trade quotes and once for market quotes.
Evidence: 144 refreshes over 88,968 quotes read 25.9 million rows in all; keeping the quotes without filling them first still read 21.2 million, since both sides start together.
Fix: a refresh reads the quotes of the hours it recomputes once, keeps them for the run (on disk where memory is short) and releases them at the end.
Effect: at 1 GB of input CPU 1510 -> 1406 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 8.07 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4534 -> 4052 s, shuffle 5.33 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 73.50 -> 48.10 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 1525 -> 1200 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 12.34 -> 8.07 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -124,21 +124,28 @@ def refresh_premium_hours(
 
     Quotes loaded after ``as_of`` are not seen, so a run is reproducible.
     The table is partitioned by hour (``hour_s``, epoch seconds); only the
-    recomputed hours are written.
+    recomputed hours are written. Trade and market quotes both come from
+    these hours, so their quotes are read from the source once and kept for
+    the run, on disk where memory is short.
     """
     spark = quotes.sparkSession
     start = (as_of - span).replace(minute=0, second=0, microsecond=0)
     if as_of - span > start:
         start = start + timedelta(hours=1)
-    seen = quotes.where((F.col("inserted_at") <= F.lit(as_of)) & (F.col("timestamp") >= F.lit(start)))
-    hourly = premiums_hourly(algo_premiums(seen))
+    seen = quotes.where((F.col("inserted_at") <= F.lit(as_of)) & (F.col("timestamp") >= F.lit(start))).select(
+        "timestamp", "host", "ticker", "side", "price", "size_quote"
+    )
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    seen.persist()
     try:
+        seen.count()  # fills it; both sides of the match, which start together, would each read the source otherwise
+        hourly = premiums_hourly(algo_premiums(seen))
         hourly.withColumn("hour_s", F.unix_seconds("hour")).repartition("hour_s").write.mode(
             "overwrite"
         ).partitionBy("hour_s").parquet(table)
     finally:
+        seen.unpersist()
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 

@@ -90,6 +90,22 @@ def test_lookback_replaces_recent_hours_only(spark):
     assert got == spark_rows(want)
 
 
+def test_lookback_reads_each_quote_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(price):
+        reads.add(1)
+        return price
+
+    quotes = _quotes(spark)
+    # Not deterministic, so that Spark runs it for every row that the refresh reads.
+    counted = quotes.withColumn("price", F.udf(read, "double").asNondeterministic()("price"))
+    table = os.path.join(tempfile.mkdtemp(prefix="lookback-"), "t")
+    refresh_premium_hours(counted, table, T0 + timedelta(hours=4))
+    assert reads.value == quotes.count()
+    assert spark_rows(read_premium_hours(spark, table)) == spark_rows(premiums_hourly(algo_premiums(quotes)))
+
+
 def test_first_seen_stream_in_any_order(spark):
     epoch = datetime(1970, 1, 1)
     rows = [
